@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.plans import marts, staging
+from carelake.operators.components import bipartite_components
+from carelake.plans import clinic, data_quality, linkage, marts, staging, substance, utilisation
 from carelake.session import apply_job_settings
-from carelake.sources.sinks import store_table
+from carelake.sources.schemas import SUBSTANCE_USE_TABLES
+from carelake.sources.sinks import materialize_view, store_table
 from carelake.sources.tables import read_source
 
 
@@ -108,3 +111,294 @@ def run_ed_visit_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_enrollment_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_job_settings(spark)
     return marts.enrollment_current_status(_src(spark, source_dir, "bridge_enrollment"))
+
+
+# --- linkage --------------------------------------------------------------------
+
+def run_best_death_match_per_mrn(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return linkage.best_death_match_per_mrn(_src(spark, source_dir, "death_manifest"))
+
+
+def run_registry_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return linkage.registry_crosswalk(_src(spark, source_dir, "registry_members"))
+
+
+def run_link_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link the death manifest (read with its declared types) and write the linked table."""
+    apply_job_settings(spark)
+    linked = linkage.link_death_records(_src(spark, source_dir, "death_manifest"),
+                                        _src(spark, source_dir, "registry_members"))
+    return store_table(spark, linked, "linkage", "link_death_records")
+
+
+def run_link_death_records_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return linkage.link_death_records_per_patient(_src(spark, source_dir, "death_manifest"),
+                                                  _src(spark, source_dir, "registry_members"))
+
+
+def run_patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients grouped by chart numbers they share, transitively."""
+    apply_job_settings(spark)
+    pairs = linkage.registry_crosswalk(_src(spark, source_dir, "registry_members"))
+    comps = bipartite_components(pairs, "pat_id", "pat_mrn_id", name="patient_identity_clusters")
+    return comps.select("pat_id", F.col("component").alias("cluster_id"),
+                        F.col("n_left").alias("n_patients"), F.col("n_right").alias("n_mrns"))
+
+
+# --- clinic visits -----------------------------------------------------------------
+
+def prepared_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clinic.prepare_clinic_visits(_src(spark, source_dir, "clinic_visits"))
+
+
+def run_prepare_clinic_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the visit file with its declared types and write the prepared visits table."""
+    apply_job_settings(spark)
+    return store_table(spark, prepared_visits(spark, source_dir), "clinic", "prepared_clinic_visits")
+
+
+def run_clinic_count_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The count cube, exposed as the view ``clinic_count_cube``."""
+    apply_job_settings(spark)
+    return materialize_view(clinic.clinic_count_cube(prepared_visits(spark, source_dir)),
+                            "clinic_count_cube")
+
+
+def run_clinic_unique_patient_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return clinic.clinic_unique_patient_cube(prepared_visits(spark, source_dir))
+
+
+def run_clinic_monthly_patient_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return clinic.clinic_monthly_patient_counts(prepared_visits(spark, source_dir))
+
+
+# --- data quality ------------------------------------------------------------------
+
+def _linked_and_staged(spark: SparkSession, source_dir: str, as_of=None) -> tuple[DataFrame, DataFrame]:
+    staged = staging.stage_patients(_src(spark, source_dir, "patients"), as_of)
+    linked = linkage.link_death_records(_src(spark, source_dir, "death_manifest"),
+                                        _src(spark, source_dir, "registry_members"))
+    return staged, linked
+
+
+def run_check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.check_unique_keys(*_linked_and_staged(spark, source_dir))
+
+
+def run_check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.check_not_null_keys(*_linked_and_staged(spark, source_dir))
+
+
+def run_check_enrollment_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.check_enrollment_status_values(_src(spark, source_dir, "bridge_enrollment"))
+
+
+def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """The five declared data tests; with ``raise_on_failure`` a failing test stops the run."""
+    apply_job_settings(spark)
+    staged, linked = _linked_and_staged(spark, source_dir)
+    results = data_quality.run_data_tests(staged, linked, _src(spark, source_dir, "bridge_enrollment"))
+    return data_quality.raise_on_failures(results) if raise_on_failure else results
+
+
+def run_check_source_freshness(spark: SparkSession, source_dir: str,
+                               as_of: dt.date | str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    tables = {name: _src(spark, source_dir, name) for name in SUBSTANCE_USE_TABLES}
+    return data_quality.check_source_freshness(tables, as_of)
+
+
+def run_orphan_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.orphan_reference_check(lambda name: _src(spark, source_dir, name))
+
+
+def run_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.null_profile({n: _src(spark, source_dir, n) for n in data_quality.PROFILED_TABLES})
+
+
+def run_duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.duplicate_row_report(
+        {n: _src(spark, source_dir, n) for n in data_quality.PROFILED_TABLES})
+
+
+def run_quarantine_invalid_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean encounter rows and quarantined rows with reasons; return the quarantined ones."""
+    apply_job_settings(spark)
+    clean, bad = data_quality.split_invalid_encounters(_src(spark, source_dir, "encounters"))
+    store_table(spark, clean, "staging", "encounters_clean")
+    stored = store_table(spark, bad, "quarantine", "encounters")
+    return stored.select("pat_enc_csn_id", "pat_id", "reasons")
+
+
+def run_encounter_coverage_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return data_quality.encounter_coverage_conflicts(_src(spark, source_dir, "encounters"))
+
+
+def run_late_arrival_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                            backfill_date: dt.date | str = data_quality.BACKFILL_DATE) -> DataFrame:
+    apply_job_settings(spark)
+    tables = {n: _src(spark, source_dir, n) for n in ("encounters", "diagnoses", "medications", "flowsheets")}
+    return data_quality.late_arrival_report(tables, as_of, backfill_date)
+
+
+# --- utilisation --------------------------------------------------------------------
+
+def run_encounter_counts_by_department_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.encounter_counts_by_department_year(_src(spark, source_dir, "encounters"))
+
+
+def run_patient_encounter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.patient_encounter_summary(_src(spark, source_dir, "encounters"))
+
+
+def _staged_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stage_encounters(_src(spark, source_dir, "encounters"))
+
+
+def run_payer_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.payer_mix_by_year(_staged_encounters(spark, source_dir))
+
+
+def run_charges_by_insurance_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.charges_by_insurance_year(_staged_encounters(spark, source_dir))
+
+
+def run_provider_encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.provider_encounter_volume(_src(spark, source_dir, "encounters"),
+                                                 _src(spark, source_dir, "providers"))
+
+
+def run_ed_arrivals_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.ed_arrivals_by_weekday_hour(_src(spark, source_dir, "encounters"))
+
+
+def run_telehealth_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.telehealth_share_by_month(_staged_encounters(spark, source_dir))
+
+
+def run_top_visit_reasons_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.top_visit_reasons_by_year(_src(spark, source_dir, "encounters"))
+
+
+def run_department_los_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.department_los_percentiles(_staged_encounters(spark, source_dir))
+
+
+def run_approx_distinct_patients_by_clinic_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.approx_distinct_patients_by_clinic_month(_staged_encounters(spark, source_dir))
+
+
+# --- substance use ---------------------------------------------------------------------
+
+def _staged_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stage_diagnoses(_src(spark, source_dir, "diagnoses"))
+
+
+def _staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stage_medication_orders(_src(spark, source_dir, "medications"))
+
+
+def run_distinct_diagnosis_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.distinct_diagnosis_rows(_src(spark, source_dir, "diagnoses"))
+
+
+def run_first_substance_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.first_substance_diagnosis(_staged_diagnoses(spark, source_dir))
+
+
+def run_monthly_new_substance_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.monthly_new_substance_patients(
+        substance.first_substance_diagnosis(_staged_diagnoses(spark, source_dir)))
+
+
+def run_polysubstance_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.polysubstance_patients(_staged_diagnoses(spark, source_dir))
+
+
+def run_icd10_code_counts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.icd10_code_counts_by_year(_src(spark, source_dir, "diagnoses"))
+
+
+def run_approx_top_diagnosis_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.approx_top_diagnosis_codes(_src(spark, source_dir, "diagnoses"))
+
+
+def run_ed_revisits_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"))
+
+
+def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.ed_to_buprenorphine_days(_src(spark, source_dir, "encounters"),
+                                              _staged_diagnoses(spark, source_dir),
+                                              _staged_orders(spark, source_dir))
+
+
+def run_mortality_after_opioid_ed_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    deaths = linkage.link_death_records_per_patient(_src(spark, source_dir, "death_manifest"),
+                                                    _src(spark, source_dir, "registry_members"))
+    return substance.mortality_after_opioid_ed_visit(_src(spark, source_dir, "encounters"),
+                                                     _staged_diagnoses(spark, source_dir), deaths)
+
+
+def run_buprenorphine_treatment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir))
+
+
+def run_treatment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.treatment_retention(
+        substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)))
+
+
+def run_patient_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.patient_event_timeline(
+        _src(spark, source_dir, "encounters"), _staged_diagnoses(spark, source_dir),
+        _src(spark, source_dir, "medications"), _src(spark, source_dir, "flowsheets"))
+
+
+def run_flowsheet_score_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse scores; write valid ones and quarantine the rest with their raw text."""
+    apply_job_settings(spark)
+    parsed = substance.flowsheet_score_parse(_src(spark, source_dir, "flowsheets"))
+    valid = store_table(spark, parsed.where(F.col("valid")), "staging", "flowsheet_scores")
+    invalid = store_table(spark, parsed.where(~F.col("valid")), "quarantine", "flowsheet_scores")
+    return valid.unionByName(invalid)
+
+
+def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.latest_withdrawal_score_before_appointment(
+        _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets"))
