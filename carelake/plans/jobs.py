@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carelake.operators.components import bipartite_components
 from carelake.plans import clinic, data_quality, linkage, marts, staging, substance, utilisation
 from carelake.session import apply_job_settings
+from carelake.sources import landing
 from carelake.sources.schemas import SUBSTANCE_USE_TABLES
 from carelake.sources.sinks import materialize_view, store_table
 from carelake.sources.tables import read_source
@@ -402,3 +403,85 @@ def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_d
     apply_job_settings(spark)
     return substance.latest_withdrawal_score_before_appointment(
         _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets"))
+
+
+# --- landing ------------------------------------------------------------------------
+
+def run_land_enrollment(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.land_snapshot(spark, _src(spark, source_dir, "bridge_enrollment"), "bridge_enrollment", as_of)
+
+
+def run_land_patients(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.land_snapshot(spark, _src(spark, source_dir, "patients"), "patients", as_of)
+
+
+def run_land_providers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.land_snapshot(spark, _src(spark, source_dir, "providers"), "providers", as_of)
+
+
+def _land_events(spark: SparkSession, source_dir: str, table: str, as_of, years) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.land_events(spark, _src(spark, source_dir, table), table, as_of, years)
+
+
+def run_land_encounters(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                        years: list[int] | None = None) -> DataFrame:
+    return _land_events(spark, source_dir, "encounters", as_of, years)
+
+
+def run_land_diagnoses(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                       years: list[int] | None = None) -> DataFrame:
+    return _land_events(spark, source_dir, "diagnoses", as_of, years)
+
+
+def run_land_flowsheets(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                        years: list[int] | None = None) -> DataFrame:
+    return _land_events(spark, source_dir, "flowsheets", as_of, years)
+
+
+def run_land_medications(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                         years: list[int] | None = None) -> DataFrame:
+    return _land_events(spark, source_dir, "medications", as_of, years)
+
+
+def run_land_substance_use_registry(spark: SparkSession, source_dir: str,
+                                    as_of: dt.date | str | None = None, mode: str = "current",
+                                    table: str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.land_substance_use_registry(spark, lambda name: _src(spark, source_dir, name),
+                                               as_of, mode, table)
+
+
+def run_refresh_current_year(spark: SparkSession, source_dir: str,
+                             as_of: dt.date | str | None = None) -> DataFrame:
+    apply_job_settings(spark)
+    return landing.refresh_current_year(spark, lambda name: _src(spark, source_dir, name), as_of)
+
+
+# --- the registry models, end to end ------------------------------------------------------
+
+def run_registry_models(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Build the staging tables, the treatment mart and the count view in dependency order.
+
+    Every stored table is replaced as a whole, so a rerun after a stop
+    rebuilds everything and no partial result survives.  The mart is built
+    from the stored staging tables, which also cuts the plan's lineage.
+    Returns the mart's rows.
+    """
+    apply_job_settings(spark)
+    staged_patients = store_table(spark, staging.stage_patients(_src(spark, source_dir, "patients"), as_of),
+                                  "staging", "stage_patients")
+    staged_encounters = store_table(spark, staging.stage_encounters(_src(spark, source_dir, "encounters")),
+                                    "staging", "stage_encounters")
+    store_table(spark, staging.stage_diagnoses(_src(spark, source_dir, "diagnoses")),
+                "staging", "stage_diagnoses")
+    staged_orders = store_table(spark, staging.stage_medication_orders(_src(spark, source_dir, "medications")),
+                                "staging", "stage_medication_orders")
+    mart = store_table(spark, marts.treatment_appointments(
+        staged_encounters, staged_orders, _src(spark, source_dir, "bridge_enrollment"), staged_patients),
+        "marts", "treatment_appointments")
+    materialize_view(clinic.clinic_count_cube(prepared_visits(spark, source_dir)), "clinic_count_cube")
+    return mart
