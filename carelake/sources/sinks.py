@@ -8,9 +8,10 @@ rerun replaces the table or the requested partitions as a whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import table_path
@@ -78,3 +79,61 @@ def read_partitioned(spark: SparkSession, path: str, years: Iterable[int] | None
     if years is not None:
         df = df.where(F.col(column).isin(sorted({int(y) for y in years})))
     return df
+
+
+#: Name of the key-bucket partition column of upsertable tables.
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(key: str, n_buckets: int) -> Column:
+    """Stable bucket of a key value (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+
+
+def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``stored`` after replacing every key present in ``batch`` by the batch's distinct rows.
+
+    Stored rows of other keys stay as they are, repeats included.  Batch rows
+    with a NULL key are appended once per distinct row, unless that row is
+    already stored, so applying the same batch twice changes nothing.
+    """
+    batch_rows = batch.select(*stored.columns).distinct()
+    keys = batch_rows.where(F.col(key).isNotNull()).select(key).distinct()
+    kept = stored.join(keys, key, "left_anti")
+    keyed = batch_rows.where(F.col(key).isNotNull())
+    unkeyed = batch_rows.where(F.col(key).isNull()).subtract(stored.where(F.col(key).isNull()))
+    return kept.select(*stored.columns).unionByName(keyed).unionByName(unkeyed)
+
+
+def write_keyed_table(df: DataFrame, path: str, key: str, n_buckets: int = 64) -> None:
+    """Replace the table at ``path`` with ``df``, partitioned by key bucket for later upserts."""
+    (df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets))
+     .repartition(KEY_BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(KEY_BUCKET).parquet(path))
+
+
+def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
+                       n_buckets: int = 64) -> DataFrame:
+    """Merge ``batch`` into the key-bucketed table at ``path``; return the stored table.
+
+    Only the buckets holding a batch key are read and rewritten.  The merged
+    buckets are first written to a new staging folder beside the table and
+    read back, because Spark cannot overwrite files that the same plan reads;
+    then those buckets are swapped in with a dynamic partition overwrite.
+    """
+    stored = spark.read.parquet(path)
+    columns = [c for c in stored.columns if c != KEY_BUCKET]
+    with_bucket = batch.select(*columns).withColumn(KEY_BUCKET, key_bucket(key, n_buckets))
+    touched = sorted(r[0] for r in with_bucket.select(KEY_BUCKET).distinct().collect())
+    if not touched:
+        return stored.select(*columns)
+    current = stored.where(F.col(KEY_BUCKET).isin(touched)).select(*columns)
+    merged = merge_by_key(current, with_bucket.select(*columns), key).withColumn(
+        KEY_BUCKET, key_bucket(key, n_buckets))
+    staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex}"
+    merged.repartition(KEY_BUCKET).write.partitionBy(KEY_BUCKET).parquet(staging)
+    (spark.read.parquet(staging)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(KEY_BUCKET).parquet(path))
+    return spark.read.parquet(path).select(*columns)
