@@ -9,8 +9,10 @@ rerun replaces the table or the requested partitions as a whole.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,27 +87,33 @@ def read_partitioned(spark: SparkSession, path: str, years: Iterable[int] | None
 KEY_BUCKET = "key_bucket"
 
 
-def key_bucket(key: str, n_buckets: int) -> Column:
-    """Stable bucket of a key value (NULL keys share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def key_bucket(key: str | Sequence[str], n_buckets: int) -> Column:
+    """Stable bucket of a key (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
+
+
+def merge_by_key(stored: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """``stored`` after replacing every key present in ``batch`` by the batch's distinct rows.
 
     Stored rows of other keys stay as they are, repeats included.  Batch rows
-    with a NULL key are appended once per distinct row, unless that row is
-    already stored, so applying the same batch twice changes nothing.
+    with a NULL key part are appended once per distinct row, unless that row
+    is already stored, so applying the same batch twice changes nothing.
     """
+    keys = _keys(key)
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     batch_rows = batch.select(*stored.columns).distinct()
-    keys = batch_rows.where(F.col(key).isNotNull()).select(key).distinct()
-    kept = stored.join(keys, key, "left_anti")
-    keyed = batch_rows.where(F.col(key).isNotNull())
-    unkeyed = batch_rows.where(F.col(key).isNull()).subtract(stored.where(F.col(key).isNull()))
+    batch_keys = batch_rows.where(has_key).select(*keys).distinct()
+    kept = stored.join(batch_keys, keys, "left_anti")
+    keyed = batch_rows.where(has_key)
+    unkeyed = batch_rows.where(~has_key).subtract(stored.where(~has_key))
     return kept.select(*stored.columns).unionByName(keyed).unionByName(unkeyed)
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, n_buckets: int = 64) -> None:
+def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buckets: int = 64) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by key bucket for later upserts."""
     (df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets))
      .repartition(KEY_BUCKET)
@@ -113,7 +121,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str, n_buckets: int = 64) -
      .partitionBy(KEY_BUCKET).parquet(path))
 
 
-def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
+def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str | Sequence[str],
                        n_buckets: int = 64) -> DataFrame:
     """Merge ``batch`` into the key-bucketed table at ``path``; return the stored table.
 
@@ -122,7 +130,11 @@ def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: st
     read back, because Spark cannot overwrite files that the same plan reads;
     then those buckets are swapped in with a dynamic partition overwrite.
     """
-    stored = spark.read.parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        # First write: there is no stored table yet, so the batch alone is merged.
+        stored = spark.createDataFrame([], batch.schema).withColumn(KEY_BUCKET, F.lit(0))
     columns = [c for c in stored.columns if c != KEY_BUCKET]
     with_bucket = batch.select(*columns).withColumn(KEY_BUCKET, key_bucket(key, n_buckets))
     touched = sorted(r[0] for r in with_bucket.select(KEY_BUCKET).distinct().collect())
