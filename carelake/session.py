@@ -7,7 +7,6 @@ UTC session time, ANSI mode, adaptive execution with skew-join splitting.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,14 +51,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carel
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carelake-shared-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="carelake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-    if not os.environ.get("PYSPARK_PYTHON"):
-        os.environ["PYSPARK_PYTHON"] = "python"
     return apply_job_settings(spark)
 
 
