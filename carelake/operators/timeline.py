@@ -57,15 +57,19 @@ def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequenc
     end = Window.currentRow if include_current else -1
     local_w = (Window.partitionBy(*key, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
-    framed = framed.withColumn("_local", fn("_value").over(local_w))
+    local = framed.withColumn("_local", fn("_value").over(local_w))
 
-    summary = framed.groupBy(*key, "_bucket").agg(fn("_value").alias("_total"))
+    # The summary and the join both read ``local``, which is hash-partitioned
+    # on (key, bucket): the input is shuffled once (Spark reuses the
+    # exchange), the summary needs no shuffle of its own and the join only
+    # moves the small carry table.
+    summary = local.groupBy(*key, "_bucket").agg(fn("_value").alias("_total"))
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     carry_w = (Window.partitionBy(*key).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(*key, "_bucket", fn("_total").over(carry_w).alias("_carry"))
 
-    joined = framed.join(carry, on=[*key, "_bucket"], how="left")
+    joined = local.join(carry, on=[*key, "_bucket"], how="left")
     return (joined.withColumn(out, _combine(agg, F.col("_local"), F.col("_carry")))
             .drop("_bucket", "_value", "_local", "_carry"))
 
