@@ -82,3 +82,18 @@ def union_by_name(frames: Iterable[DataFrame], schema: T.StructType) -> DataFram
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def year_predicates(column: str, years: Iterable[int]) -> list[str]:
+    """One half-open date-range predicate per year, for a partitioned JDBC read.
+
+    Ranges on the raw column (rather than ``YEAR(column) = y``) let the source
+    database use an index; each predicate becomes one Spark task.
+    """
+    return [f"{column} >= '{y:04d}-01-01' AND {column} < '{y + 1:04d}-01-01'" for y in sorted(set(years))]
+
+
+def scan_year_slices(spark: SparkSession, url: str, table: str, column: str, years: Iterable[int],
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table as one parallel slice per year through Spark's JDBC source."""
+    return spark.read.jdbc(url, table, predicates=year_predicates(column, years), properties=properties or {})
