@@ -87,12 +87,17 @@ def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
 
 def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
                       table_name: str) -> DataFrame:
-    """One row: child rows and distinct values whose non-NULL ``column`` has no parent row."""
+    """One row: child rows and distinct values whose non-NULL ``column`` has no parent row.
+
+    Child rows are first counted per value (partial aggregation), so the
+    anti join sees each value once, however many rows carry it.
+    """
     keys = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    orphans = (child.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull())
-               .join(keys, "_key", "left_anti"))
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"),
-                       F.countDistinct("_key").cast("long").alias("orphan_values")).select(
+    per_value = (child.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull())
+                 .groupBy("_key").agg(F.count(F.lit(1)).alias("_n")))
+    orphans = per_value.join(keys, "_key", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
+                       F.count(F.lit(1)).cast("long").alias("orphan_values")).select(
         F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
         "orphan_rows", "orphan_values")
 

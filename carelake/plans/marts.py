@@ -61,22 +61,35 @@ def buprenorphine_orders(orders: DataFrame, codes: Sequence[str] = BUPRENORPHINE
     return orders.where(F.col("atc_code").isin(*codes))
 
 
+def enrollment_rank() -> Column:
+    """A struct whose minimum is a patient's current enrollment row.
+
+    Fields order by latest start, then latest end, then status ascending,
+    NULLs last in each; the row's own values ride along at the end.
+    """
+    return F.struct(
+        F.col("enroll_start_dt").isNull().alias("_a"),
+        (-F.unix_micros(F.col("enroll_start_dt").cast("timestamp"))).alias("_b"),
+        F.col("enroll_end_dt").isNull().alias("_c"),
+        (-F.unix_micros(F.col("enroll_end_dt").cast("timestamp"))).alias("_d"),
+        F.col("enroll_status_name").isNull().alias("_e"),
+        F.col("enroll_status_name").alias("enroll_status_name"),
+        F.col("enroll_start_dt").alias("enroll_start_dt"),
+        F.col("enroll_end_dt").alias("enroll_end_dt"))
+
+
 def enrollment_current_status(enrollment: DataFrame) -> DataFrame:
     """One row per patient: the latest enrollment by start, then end, then status.
 
-    The snapshot holds one or two rows per patient, so a window per patient
-    is cheap; Spark plans the top-1 filter as a per-partition group limit.
+    A grouped minimum over ``enrollment_rank`` is a partial (map-side)
+    aggregation, so a patient with very many snapshot rows still sends one
+    row per task through the shuffle.
     """
-    w = Window.partitionBy("pat_id").orderBy(
-        F.col("enroll_start_dt").desc_nulls_last(), F.col("enroll_end_dt").desc_nulls_last(),
-        F.col("enroll_status_name").asc_nulls_last())
-    rows = enrollment.where(F.col("pat_id").isNotNull())
-    return (rows
-            .withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("pat_id")))
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select("pat_id", "enroll_status_name", "enroll_start_dt", "enroll_end_dt",
-                    F.col("n_rows").cast("long").alias("n_rows")))
+    return (enrollment.where(F.col("pat_id").isNotNull())
+            .groupBy("pat_id")
+            .agg(F.min(enrollment_rank()).alias("_best"), F.count(F.lit(1)).alias("n_rows"))
+            .select("pat_id", "_best.enroll_status_name", "_best.enroll_start_dt", "_best.enroll_end_dt",
+                    F.col("n_rows").cast("long")))
 
 
 ENROLLMENT_CURRENT_STATUS_SQL = """

@@ -155,19 +155,11 @@ def streaming_enrollment_upsert(spark: SparkSession, landing_dir: str) -> DataFr
     latest end, then status ascending, NULLs last).
     """
     stream_settings(spark)
-    start_us = F.unix_micros(F.col("enroll_start_dt").cast("timestamp"))
-    end_us = F.unix_micros(F.col("enroll_end_dt").cast("timestamp"))
-    rank = F.struct(
-        F.col("enroll_start_dt").isNull().alias("a"), (-start_us).alias("b"),
-        F.col("enroll_end_dt").isNull().alias("c"), (-end_us).alias("d"),
-        F.col("enroll_status_name").isNull().alias("e"), F.col("enroll_status_name").alias("f"),
-        F.col("enroll_start_dt").alias("start"), F.col("enroll_end_dt").alias("end"))
     current = (read_extract_stream(spark, landing_dir, "bridge_enrollment")
                .where(F.col("pat_id").isNotNull())
                .groupBy("pat_id")
-               .agg(F.min(rank).alias("best"), F.count(F.lit(1)).alias("n_rows"))
-               .select("pat_id", F.col("best.f").alias("enroll_status_name"),
-                       F.col("best.start").alias("enroll_start_dt"), F.col("best.end").alias("enroll_end_dt"),
+               .agg(F.min(marts.enrollment_rank()).alias("_best"), F.count(F.lit(1)).alias("n_rows"))
+               .select("pat_id", "_best.enroll_status_name", "_best.enroll_start_dt", "_best.enroll_end_dt",
                        "n_rows"))
     home = stream_home(spark, "enrollment_current_status", landing_dir)
     run_until_caught_up(current.writeStream.outputMode("update")
