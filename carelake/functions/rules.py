@@ -64,9 +64,14 @@ PARENT_CLINIC_RULES = (
 
 
 def parent_clinic(department: str | Column = "department_name",
-                  rules: tuple[tuple[str, str], ...] = PARENT_CLINIC_RULES) -> Column:
-    """Parent clinic of a department by the first name fragment it contains."""
-    return first_match([(contains(department, frag), label) for frag, label in rules])
+                  rules: tuple[tuple[str, str], ...] = PARENT_CLINIC_RULES,
+                  ignore_case: bool = False) -> Column:
+    """Parent clinic of a department by the first name fragment it contains.
+
+    Matching is case-sensitive by default, so upper-case department names
+    map to NULL; ``ignore_case`` matches them too.
+    """
+    return first_match([(contains(department, frag, ignore_case), label) for frag, label in rules])
 
 
 # --- insurance class ----------------------------------------------------------
@@ -89,13 +94,18 @@ SELF_PAY_FRAGMENT = "self"
 
 
 def insurance_class(product: str | Column = "product_type_nm",
-                    payor: str | Column = "payor_name") -> Column:
+                    payor: str | Column = "payor_name", ignore_case: bool = False) -> Column:
+    """Insurance class by ordered rules: exact products, then inmate, then self-pay.
+
+    Product names are compared exactly; the payor and self-pay fragments are
+    case-sensitive unless ``ignore_case``.
+    """
     rules = [(col(product).isin(*values), label) for values, label in INSURANCE_PRODUCT_RULES]
     inmate = col(product).isin(*INMATE_PRODUCTS)
     for frag in INMATE_PAYOR_FRAGMENTS:
-        inmate = inmate | contains(payor, frag)
+        inmate = inmate | contains(payor, frag, ignore_case)
     rules.append((inmate, "inmate"))
-    rules.append((contains(product, SELF_PAY_FRAGMENT), "self-pay"))
+    rules.append((contains(product, SELF_PAY_FRAGMENT, ignore_case), "self-pay"))
     return first_match(rules, "unknown")
 
 

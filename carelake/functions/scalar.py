@@ -91,8 +91,10 @@ def replace_value(c: str | Column, old: str, new: str) -> Column:
     return F.when(col(c) == F.lit(old), F.lit(new)).otherwise(col(c))
 
 
-def contains(c: str | Column, fragment: str) -> Column:
-    """Case-sensitive substring test; NULL input gives NULL (treated as no match)."""
+def contains(c: str | Column, fragment: str, ignore_case: bool = False) -> Column:
+    """Substring test, case-sensitive unless ``ignore_case``; NULL input gives NULL (no match)."""
+    if ignore_case:
+        return F.lower(col(c)).contains(fragment.lower())
     return col(c).contains(fragment)
 
 

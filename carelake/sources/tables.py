@@ -97,3 +97,12 @@ def scan_year_slices(spark: SparkSession, url: str, table: str, column: str, yea
                      properties: dict[str, str] | None = None) -> DataFrame:
     """Read a database table as one parallel slice per year through Spark's JDBC source."""
     return spark.read.jdbc(url, table, predicates=year_predicates(column, years), properties=properties or {})
+
+
+def scan_database(spark: SparkSession, url: str, query: str,
+                  properties: dict[str, str] | None = None) -> DataFrame:
+    """Run ``query`` on a relational source through Spark's JDBC source (one task)."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
