@@ -37,41 +37,58 @@ def _combine(agg: str, local: Column, carry: Column) -> Column:
     return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
 
 
-def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
-                      value: Column, agg: str, out: str, *, descending: bool = False,
-                      include_current: bool = True, bucket: str = "day") -> DataFrame:
-    """Add ``out`` = ``agg`` of ``value`` over the key's rows up to this one.
+def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
+                       specs: Sequence[tuple[str, Column, str]], *, descending: bool = False,
+                       include_current: bool = True, bucket: str = "day") -> DataFrame:
+    """Add one column per ``(out, value, agg)`` spec: ``agg`` of ``value`` over the key's rows so far.
 
-    Rows are taken in ``order`` within a key; ``order`` must start with ``ts``
+    All specs share one window pass, one summary and one carry join.  Rows
+    are taken in ``order`` within a key; ``order`` must start with ``ts``
     (descending when ``descending``) and should be total, or ties fall in an
     arbitrary order.  ``include_current`` includes the row itself.  Rows with
     a NULL ``ts`` only see rows with a NULL ``ts`` of the same key.
     """
-    if agg not in _AGGS:
-        raise ValueError(f"unsupported aggregate {agg!r}")
     if bucket not in BUCKET_UNITS:
         raise ValueError(f"unsupported bucket {bucket!r}")
+    for _, _, agg in specs:
+        if agg not in _AGGS:
+            raise ValueError(f"unsupported aggregate {agg!r}")
     key = list(key)
-    fn = _AGGS[agg]
-    framed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts))).withColumn("_value", value)
+    framed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    for i, (_, value, _) in enumerate(specs):
+        framed = framed.withColumn(f"_value{i}", value)
     end = Window.currentRow if include_current else -1
     local_w = (Window.partitionBy(*key, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
-    local = framed.withColumn("_local", fn("_value").over(local_w))
+    local = framed.select("*", *[_AGGS[agg](f"_value{i}").over(local_w).alias(f"_local{i}")
+                                 for i, (_, _, agg) in enumerate(specs)])
 
     # The summary and the join both read ``local``, which is hash-partitioned
     # on (key, bucket): the input is shuffled once (Spark reuses the
     # exchange), the summary needs no shuffle of its own and the join only
     # moves the small carry table.
-    summary = local.groupBy(*key, "_bucket").agg(fn("_value").alias("_total"))
+    summary = local.groupBy(*key, "_bucket").agg(
+        *[_AGGS[agg](f"_value{i}").alias(f"_total{i}") for i, (_, _, agg) in enumerate(specs)])
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     carry_w = (Window.partitionBy(*key).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*key, "_bucket", fn("_total").over(carry_w).alias("_carry"))
+    carry = summary.select(*key, "_bucket", *[_AGGS[agg](f"_total{i}").over(carry_w).alias(f"_carry{i}")
+                                              for i, (_, _, agg) in enumerate(specs)])
 
     joined = local.join(carry, on=[*key, "_bucket"], how="left")
-    return (joined.withColumn(out, _combine(agg, F.col("_local"), F.col("_carry")))
-            .drop("_bucket", "_value", "_local", "_carry"))
+    temp = ["_bucket"]
+    for i, (out, _, agg) in enumerate(specs):
+        joined = joined.withColumn(out, _combine(agg, F.col(f"_local{i}"), F.col(f"_carry{i}")))
+        temp += [f"_value{i}", f"_local{i}", f"_carry{i}"]
+    return joined.drop(*temp)
+
+
+def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
+                      value: Column, agg: str, out: str, *, descending: bool = False,
+                      include_current: bool = True, bucket: str = "day") -> DataFrame:
+    """Add ``out`` = ``agg`` of ``value`` over the key's rows up to this one (see ``running_aggregates``)."""
+    return running_aggregates(df, key, ts, order, [(out, value, agg)], descending=descending,
+                              include_current=include_current, bucket=bucket)
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_ts: str, right_ts: str,
@@ -92,30 +109,48 @@ def asof_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_ts: st
     per-bucket summary, instead of pairing every left row with every right
     row of the key.
     """
+    return asof_lookups(left, key, left_ts, [(right, right_ts, value, out)], direction=direction,
+                        strict=strict, bucket=bucket)
+
+
+def asof_lookups(left: DataFrame, key: Sequence[str], left_ts: str,
+                 lookups: Sequence[tuple[DataFrame, str, Column, str]], *, direction: str = "backward",
+                 strict: bool = True, bucket: str = "day") -> DataFrame:
+    """Several as-of lookups of the same left rows in one pass (see ``asof_join``).
+
+    Each lookup is ``(right, right_ts, value, out)``.  All right sides are
+    stacked under the left rows, so one shuffle and one window serve every
+    lookup.
+    """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
     key = list(key)
     left_cols = left.columns
-    r = right.where(F.col(right_ts).isNotNull())
-    for k in key:
-        r = r.where(F.col(k).isNotNull())
-    lhs = left.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(key)],
-                      F.col(left_ts).cast("timestamp_ntz").alias("_ts"),
-                      F.lit(0 if strict else 1).alias("_side"),
-                      F.struct(*[F.col(f"`{c}`") for c in left_cols]).alias("_left"))
-    rhs = r.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(key)],
-                   F.col(right_ts).cast("timestamp_ntz").alias("_ts"),
-                   F.lit(1 if strict else 0).alias("_side"),
-                   value.alias("_right"))
-    both = lhs.unionByName(rhs, allowMissingColumns=True)
     keys = [f"_k_{i}" for i in range(len(key))]
+    parts = [left.select(*[F.col(k).alias(keys[i]) for i, k in enumerate(key)],
+                         F.col(left_ts).cast("timestamp_ntz").alias("_ts"),
+                         F.lit(0 if strict else 1).alias("_side"),
+                         F.struct(*[F.col(f"`{c}`") for c in left_cols]).alias("_left"))]
+    for j, (right, right_ts, value, _) in enumerate(lookups):
+        r = right.where(F.col(right_ts).isNotNull())
+        for k in key:
+            r = r.where(F.col(k).isNotNull())
+        parts.append(r.select(*[F.col(k).alias(keys[i]) for i, k in enumerate(key)],
+                              F.col(right_ts).cast("timestamp_ntz").alias("_ts"),
+                              F.lit(1 if strict else 0).alias("_side"),
+                              value.alias(f"_right{j}")))
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p, allowMissingColumns=True)
     backward = direction == "backward"
     ts_order = F.col("_ts").asc() if backward else F.col("_ts").desc()
-    result = running_aggregate(
-        both, keys, "_ts", [ts_order, F.col("_side").asc()], F.col("_right"),
-        "max" if backward else "min", "_found", descending=not backward, bucket=bucket)
+    agg = "max" if backward else "min"
+    specs = [(f"_found{j}", F.col(f"_right{j}"), agg) for j in range(len(lookups))]
+    result = running_aggregates(both, keys, "_ts", [ts_order, F.col("_side").asc()], specs,
+                                descending=not backward, bucket=bucket)
     return (result.where(F.col("_left").isNotNull())
-            .select(*[F.col("_left").getField(c).alias(c) for c in left_cols], F.col("_found").alias(out)))
+            .select(*[F.col("_left").getField(c).alias(c) for c in left_cols],
+                    *[F.col(f"_found{j}").alias(out) for j, (_, _, _, out) in enumerate(lookups)]))
 
 
 def sequence_number(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column], out: str,

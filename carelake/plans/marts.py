@@ -2,9 +2,9 @@
 
 For every treatment-clinic appointment the mart finds the patient's latest
 emergency visit and latest buprenorphine order strictly before it.  Both are
-as-of lookups (``operators.timeline.asof_join``), which cost one shuffle on
-(patient, day) each instead of pairing every appointment with every visit
-and order of the patient.
+as-of lookups done in one pass (``operators.timeline.asof_lookups``): one
+shuffle on (patient, day) and one sort serve both, instead of pairing every
+appointment with every visit and order of the patient.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.timeline import asof_join, sequence_number
+from carelake.operators.timeline import asof_join, asof_lookups, sequence_number
 from carelake.plans.staging import STAGE_ENCOUNTERS_SQL, STAGE_MEDICATION_ORDERS_SQL, STAGE_PATIENTS_SQL
 
 #: Department of the outpatient treatment clinic.
@@ -213,20 +213,16 @@ def treatment_appointments(staged_encounters: DataFrame, staged_orders: DataFram
     """
     appts = clinic_appointments(staged_encounters, clinic, APPOINTMENT_COLUMNS)
     bup = buprenorphine_orders(staged_orders, codes)
-    with_order = asof_join(appts, bup, ["pat_id"], "appt_time", "order_inst", F.col("order_inst"),
-                           "bup_previous_time", bucket=bucket)
-    if not keep_unmatched:
-        with_order = with_order.where(F.col("bup_previous_time").isNotNull())
-
     ed = emergency_visits(staged_encounters, departments)
     ed_value = F.struct(
         F.col("emer_adm_date"), F.col("pat_enc_csn_id"), F.col("hosp_disch_time"),
         F.when(F.col("inp_adm_date").isNotNull(), F.lit("y")).otherwise(F.lit("n")).alias("hosp_yn"),
         F.col("rsn_for_visit_list"), F.col("other_rsn_list"))
-    with_ed = asof_join(with_order, ed, ["pat_id"], "appt_time", "emer_adm_date", ed_value, "_ed",
-                        bucket=bucket)
+    with_ed = asof_lookups(appts, ["pat_id"], "appt_time",
+                           [(bup, "order_inst", F.col("order_inst"), "bup_previous_time"),
+                            (ed, "emer_adm_date", ed_value, "_ed")], bucket=bucket)
     if not keep_unmatched:
-        with_ed = with_ed.where(F.col("_ed").isNotNull())
+        with_ed = with_ed.where(F.col("bup_previous_time").isNotNull() & F.col("_ed").isNotNull())
 
     flat = with_ed.select(
         *APPOINTMENT_COLUMNS, "bup_previous_time", "_ed",
