@@ -485,3 +485,14 @@ def run_registry_models(spark: SparkSession, source_dir: str, as_of: dt.date | s
         "marts", "treatment_appointments")
     materialize_view(clinic.clinic_count_cube(prepared_visits(spark, source_dir)), "clinic_count_cube")
     return mart
+
+
+def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.ed_visit_followup_gap(_src(spark, source_dir, "encounters"),
+                                           _staged_diagnoses(spark, source_dir))
+
+
+def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir))

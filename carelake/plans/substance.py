@@ -422,3 +422,80 @@ r AS (SELECT a.*, s.recorded_time AS cows_time, s.score AS cows_score,
       FROM a LEFT JOIN s ON s.pat_id = a.pat_id AND s.recorded_time < a.appt_time)
 SELECT pat_enc_csn_id, pat_id, appt_time, cows_time, cows_score FROM r WHERE rn = 1
 """
+
+
+# --- follow-up and coverage ------------------------------------------------------------
+
+def ed_visit_followup_gap(encounters: DataFrame, staged_diagnoses: DataFrame, days: int = 30,
+                          clinic: str = TREATMENT_CLINIC, bucket: str = "day") -> DataFrame:
+    """Each opioid-related emergency visit with the patient's next treatment-clinic appointment.
+
+    ``next_appt_time`` is the earliest appointment at or after the visit;
+    ``followed_up_30d`` is true when it falls within ``days`` calendar days
+    of the visit date.  Visits without a later appointment are kept with
+    NULLs, which is the gap the report is for.
+    """
+    visits = opioid_ed_visits(encounters, staged_diagnoses)
+    appts = clinic_appointments(encounters, clinic)
+    found = asof_join(visits, appts, ["pat_id"], "emer_adm_date", "appt_time", F.col("appt_time"),
+                      "next_appt_time", direction="forward", strict=False, bucket=bucket)
+    gap = F.datediff(to_day("next_appt_time"), to_day("emer_adm_date")).cast("long")
+    return found.select("pat_id", "pat_enc_csn_id", "emer_adm_date", "next_appt_time",
+                        gap.alias("days_to_appt"),
+                        F.coalesce(gap <= days, F.lit(False)).alias("followed_up_30d"))
+
+
+ED_VISIT_FOLLOWUP_GAP_SQL = f"""
+WITH v AS ({_OPIOID_VISITS_SQL}),
+a AS (SELECT pat_id, appt_time FROM encounters
+      WHERE department_name = 'HARBOR START' AND pat_id IS NOT NULL AND appt_time IS NOT NULL),
+n AS (SELECT v.*, (SELECT min(a.appt_time) FROM a WHERE a.pat_id = v.pat_id
+                   AND a.appt_time >= v.emer_adm_date) AS next_appt_time FROM v)
+SELECT pat_id, pat_enc_csn_id, emer_adm_date, next_appt_time,
+       CAST(date_diff('day', CAST(emer_adm_date AS DATE), CAST(next_appt_time AS DATE)) AS BIGINT) AS days_to_appt,
+       coalesce(date_diff('day', CAST(emer_adm_date AS DATE), CAST(next_appt_time AS DATE)) <= 30, false)
+           AS followed_up_30d
+FROM n
+"""
+
+
+def buprenorphine_days_covered(staged_orders: DataFrame, bucket: str = "month") -> DataFrame:
+    """Calendar days covered by buprenorphine orders per patient and year, overlaps counted once.
+
+    Order intervals (start to end, as in the treatment episodes) are merged
+    into islands with a bucketed running maximum of the end date, so a patient
+    with decades of orders is spread over many tasks; each island is then
+    split at year boundaries, which yields at most one row per year it spans.
+    """
+    start = F.coalesce(F.col("start_date"), to_day("order_inst"))
+    orders = (buprenorphine_orders(staged_orders)
+              .select("pat_id", "order_inst", start.alias("o_start"), "end_date")
+              .withColumn("o_end", F.when(F.col("end_date").isNull() | (F.col("end_date") < F.col("o_start")),
+                                          F.col("o_start")).otherwise(F.col("end_date")))
+              .withColumn("_ts", F.col("o_start").cast("timestamp_ntz")))
+    order = [F.col("_ts").asc(), F.col("o_end").asc(), F.col("order_inst").asc()]
+    with_prev = running_aggregate(orders, ["pat_id"], "_ts", order, F.col("o_end"), "max", "_prev_end",
+                                  include_current=False, bucket=bucket)
+    flagged = with_prev.withColumn(
+        "_new", F.when(F.col("_prev_end").isNull() | (F.col("o_start") > F.col("_prev_end")), 1).otherwise(0))
+    islands = (running_aggregate(flagged, ["pat_id"], "_ts", order, F.col("_new"), "sum", "_island",
+                                 bucket=bucket)
+               .groupBy("pat_id", "_island")
+               .agg(F.min("o_start").alias("s"), F.max("o_end").alias("e")))
+    per_year = islands.select("pat_id", "s", "e", F.explode(F.sequence(F.year("s"), F.year("e"))).alias("year"))
+    lo = F.greatest(F.col("s"), F.make_date(F.col("year"), F.lit(1), F.lit(1)))
+    hi = F.least(F.col("e"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    return (per_year.groupBy("pat_id", F.col("year").cast("int").alias("year"))
+            .agg(F.sum(F.datediff(hi, lo) + 1).cast("long").alias("days_covered")))
+
+
+BUPRENORPHINE_DAYS_COVERED_SQL = f"""
+WITH o AS (
+  SELECT pat_id, coalesce(start_date, CAST(order_inst AS DATE)) AS s, end_date FROM ({_BUP_ORDERS_SQL})
+), o2 AS (
+  SELECT pat_id, s, CASE WHEN end_date IS NULL OR end_date < s THEN s ELSE end_date END AS e FROM o
+), d AS (
+  SELECT DISTINCT pat_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM o2
+)
+SELECT pat_id, CAST(year(day) AS INTEGER) AS year, count(*) AS days_covered FROM d GROUP BY ALL
+"""
