@@ -36,6 +36,9 @@ from carelake.sources.tables import read_source
 
 #: Number of patient buckets the streaming mart is partitioned by.
 MART_BUCKETS = 32
+#: Version of the streams' state layout; a change to a stream's query or
+#: state starts it from a fresh checkpoint instead of an incompatible one.
+STATE_VERSION = 2
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,7 +52,7 @@ def stream_settings(spark: SparkSession) -> None:
 def stream_home(spark: SparkSession, name: str, source_dir: str) -> str:
     """Stable folder for one stream's sink and checkpoint, distinct per landing folder."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return table_path(spark, "streams", f"{name}-{tag}")
+    return table_path(spark, "streams", f"v{STATE_VERSION}", f"{name}-{tag}")
 
 
 def read_extract_stream(spark: SparkSession, landing_dir: str, table: str,
