@@ -7,8 +7,6 @@ UTC session time, ANSI mode, adaptive execution with skew-join splitting.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on.  On a cluster they belong in the cluster's
@@ -37,8 +35,8 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carelake") -> SparkSession:
     """A local session for development and tests.
 
-    The checkpoint folder is a fresh temporary directory, which is only right
-    on one machine; on a cluster ``spark.checkpoint.dir`` names shared storage.
+    ``spark.checkpoint.dir`` is taken from the Spark defaults when they set it;
+    otherwise stored tables fall back to the session's warehouse folder.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -51,8 +49,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carel
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
-    if SparkSession.getActiveSession() is None:
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carelake-shared-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return apply_job_settings(spark)
