@@ -65,12 +65,15 @@ SNAPSHOT_TABLES = {
 
 
 def land_snapshot(spark: SparkSession, extract: DataFrame, table: str,
-                  as_of: dt.date | str | None = None) -> DataFrame:
-    """Replace snapshot ``table`` with the extract, stamped with ``as_of``; return it stored."""
+                  as_of: dt.date | str | None = None, path: str | None = None) -> DataFrame:
+    """Replace snapshot ``table`` with the extract, stamped with ``as_of``; return it stored.
+
+    ``path`` defaults to the table's folder under the shared folder.
+    """
     as_of = as_of_date(as_of)
     schema = SNAPSHOT_TABLES[table]
     rows = stamp_load_date(conform(extract, schema), as_of).select(*schema.fieldNames())
-    path = landed_path(spark, table)
+    path = path or landed_path(spark, table)
     sink_parquet(rows, path)
     return spark.read.parquet(path).select(*schema.fieldNames())
 
@@ -117,24 +120,27 @@ def event_rows(extract: DataFrame, table: str, as_of: dt.date) -> DataFrame:
 
 
 def land_events(spark: SparkSession, extract: DataFrame, table: str, as_of: dt.date | str | None = None,
-                years: Iterable[int] | None = None, first_year: int = FIRST_YEAR) -> DataFrame:
+                years: Iterable[int] | None = None, first_year: int = FIRST_YEAR,
+                path: str | None = None) -> DataFrame:
     """Rewrite the requested years of event ``table``; return the stored rows of those years.
 
     ``years`` defaults to a full backfill from ``first_year`` to the run year.
     Rows outside the requested years are not written, other stored years
     stay as they are, and a requested year with no rows becomes empty.
+    ``path`` defaults to the table's folder under the shared folder.
     """
     as_of = as_of_date(as_of)
     years = sorted(set(years)) if years is not None else backfill_years(as_of, first_year)
     rows = event_rows(extract, table, as_of)
-    path = landed_path(spark, table)
+    path = path or landed_path(spark, table)
     refresh_partitions(rows, path, years)
     return read_partitioned(spark, path, years).select(*EVENT_TABLES[table][3])
 
 
-def landed_counts(spark: SparkSession, table: str, years: Sequence[int] | None) -> DataFrame:
+def landed_counts(spark: SparkSession, table: str, years: Sequence[int] | None,
+                  path: str | None = None) -> DataFrame:
     """Rows stored per requested year (0 for an empty year); one NULL-year row for a snapshot."""
-    path = landed_path(spark, table)
+    path = path or landed_path(spark, table)
     if years is None:
         return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), F.lit(None).cast("int").alias("year"), "row_count")
@@ -151,12 +157,14 @@ SUBSTANCE_USE_EVENTS = ("diagnoses", "encounters", "flowsheets", "medications")
 
 def land_substance_use_registry(spark: SparkSession, read_extract: Callable[[str], DataFrame],
                                 as_of: dt.date | str | None = None, mode: str = "current",
-                                table: str | None = None, first_year: int = FIRST_YEAR) -> DataFrame:
+                                table: str | None = None, first_year: int = FIRST_YEAR,
+                                root: str | None = None) -> DataFrame:
     """Land the six substance-use tables (or one) and report rows stored per table and year.
 
     ``mode='backfill'`` rewrites every year from ``first_year``; ``'current'``
     only the run year.  Snapshots are always reloaded whole.  An unknown
-    ``table`` lands nothing and reports no rows.
+    ``table`` lands nothing and reports no rows.  Tables are stored under
+    ``root`` (one folder each) or, by default, under the shared folder.
     """
     if mode not in ("backfill", "current"):
         raise ValueError("mode must be 'backfill' or 'current'")
@@ -165,21 +173,22 @@ def land_substance_use_registry(spark: SparkSession, read_extract: Callable[[str
     selected = [t for t in (*SUBSTANCE_USE_SNAPSHOTS, *SUBSTANCE_USE_EVENTS) if table in (None, t)]
     reports = []
     for name in selected:
+        path = f"{root.rstrip('/')}/{name}" if root else None
         if name in SUBSTANCE_USE_SNAPSHOTS:
-            land_snapshot(spark, read_extract(name), name, as_of)
-            reports.append(landed_counts(spark, name, None))
+            land_snapshot(spark, read_extract(name), name, as_of, path=path)
+            reports.append(landed_counts(spark, name, None, path))
         else:
-            land_events(spark, read_extract(name), name, as_of, years)
-            reports.append(landed_counts(spark, name, years))
+            land_events(spark, read_extract(name), name, as_of, years, path=path)
+            reports.append(landed_counts(spark, name, years, path))
     if not reports:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
 def refresh_current_year(spark: SparkSession, read_extract: Callable[[str], DataFrame],
-                         as_of: dt.date | str | None = None) -> DataFrame:
+                         as_of: dt.date | str | None = None, root: str | None = None) -> DataFrame:
     """Daily refresh: current-year partitions of the event tables and whole snapshots."""
-    return land_substance_use_registry(spark, read_extract, as_of, mode="current")
+    return land_substance_use_registry(spark, read_extract, as_of, mode="current", root=root)
 
 
 # --- reading stored years whose files differ in columns ------------------------------

@@ -28,17 +28,18 @@ def _years(df):
 def test_refresh_rewrites_only_requested_years(spark, tmp_path):
     first = _enc(spark, [{"pat_enc_csn_id": i, "contact_date": dt.datetime(y, 3, 1), "year": 1999}
                          for i, y in enumerate([2022, 2022, 2023, 2024])] + [{"pat_enc_csn_id": 9}])
-    out = landing.land_events(spark, first, "encounters", AS_OF, years=[2022, 2023, 2024])
+    path = str(tmp_path / "encounters")
+    out = landing.land_events(spark, first, "encounters", AS_OF, years=[2022, 2023, 2024], path=path)
     assert _years(out) == [(2022, 2), (2023, 1), (2024, 1)]
     assert out.where(F.col("loaded_at") != F.lit(AS_OF)).count() == 0
 
-    again = landing.land_events(spark, first, "encounters", AS_OF, years=[2022, 2023, 2024])
+    again = landing.land_events(spark, first, "encounters", AS_OF, years=[2022, 2023, 2024], path=path)
     assert _years(again) == [(2022, 2), (2023, 1), (2024, 1)]
 
     later = _enc(spark, [{"pat_enc_csn_id": 5, "contact_date": dt.datetime(2022, 5, 1)},
                          {"pat_enc_csn_id": 6, "contact_date": dt.datetime(2023, 5, 1)}])
-    landing.land_events(spark, later, "encounters", AS_OF, years=[2024])
-    stored = spark.read.parquet(landing.landed_path(spark, "encounters"))
+    landing.land_events(spark, later, "encounters", AS_OF, years=[2024], path=path)
+    stored = spark.read.parquet(path)
     assert _years(stored) == [(2022, 2), (2023, 1)]
 
 
@@ -47,16 +48,18 @@ def test_medication_year_rule(spark, tmp_path):
             ("P", 2, dt.datetime(2021, 2, 1), None, None, None, None, None, None, None, None, None),
             ("P", 3, None, dt.date(2019, 5, 1), None, None, None, None, None, None, None, None)]
     meds = spark.createDataFrame(rows, schemas.MEDICATIONS)
-    out = landing.land_events(spark, meds, "medications", AS_OF, years=range(2018, 2025))
+    out = landing.land_events(spark, meds, "medications", AS_OF, years=range(2018, 2025),
+                              path=str(tmp_path / "medications"))
     assert sorted((r.pat_enc_csn_id, r.year) for r in out.collect()) == [(1, 2019), (2, 2021)]
 
 
 def test_snapshot_is_replaced_and_stamped(spark, tmp_path):
     enr = spark.createDataFrame([("P", "Paused", None, None, dt.date(2000, 1, 1))] * 2,
                                 schemas.BRIDGE_ENROLLMENT)
-    out = landing.land_snapshot(spark, enr, "bridge_enrollment", AS_OF).collect()
+    path = str(tmp_path / "bridge_enrollment")
+    out = landing.land_snapshot(spark, enr, "bridge_enrollment", AS_OF, path=path).collect()
     assert len(out) == 2 and {r.loaded_at for r in out} == {AS_OF}
-    out = landing.land_snapshot(spark, enr.limit(1), "bridge_enrollment", AS_OF).collect()
+    out = landing.land_snapshot(spark, enr.limit(1), "bridge_enrollment", AS_OF, path=path).collect()
     assert len(out) == 1
 
 
@@ -101,8 +104,10 @@ def test_registry_report_counts_requested_years(spark, tmp_path):
                                             schemas.FLOWSHEETS),
         "medications": spark.createDataFrame([], schemas.MEDICATIONS),
     }
-    report = landing.land_substance_use_registry(spark, extracts.__getitem__, AS_OF, mode="current")
+    root = str(tmp_path / "landed")
+    report = landing.land_substance_use_registry(spark, extracts.__getitem__, AS_OF, mode="current", root=root)
     got = {(r.table_name, r.year): r.row_count for r in report.collect()}
     assert got == {("bridge_enrollment", None): 1, ("patients", None): 0, ("encounters", 2024): 1,
                    ("diagnoses", 2024): 0, ("flowsheets", 2024): 1, ("medications", 2024): 0}
-    assert landing.land_substance_use_registry(spark, extracts.__getitem__, AS_OF, table="nope").count() == 0
+    assert landing.land_substance_use_registry(spark, extracts.__getitem__, AS_OF, table="nope",
+                                               root=root).count() == 0

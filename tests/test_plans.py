@@ -31,10 +31,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "adt_arrival_time" in schema and "rsn_for_visit_list" not in schema
 
 
-def test_year_filter_prunes_partitions(spark, small_dir):
+def test_year_filter_prunes_partitions(spark, small_dir, tmp_path):
+    path = str(tmp_path / "diagnoses")
     landing.land_events(spark, read_source(spark, small_dir, "diagnoses"), "diagnoses",
-                        dt.date(2026, 12, 31), years=[2020, 2021])
-    df = read_partitioned(spark, landing.landed_path(spark, "diagnoses"), [2021])
+                        dt.date(2026, 12, 31), years=[2020, 2021], path=path)
+    df = read_partitioned(spark, path, [2021])
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(year" in plan and "year" in plan
     assert df.where(F.col("year") != 2021).count() == 0
