@@ -166,10 +166,43 @@ REFERENCE_CHECKS = (
 )
 
 
-def orphan_reference_check(read: Callable[[str], DataFrame]) -> DataFrame:
-    """Rows and distinct values of each reference that are missing from the parent table."""
-    return _union([quality.orphan_references(read(child), ccol, read(parent), pcol, child)
-                   for child, ccol, parent, pcol in REFERENCE_CHECKS])
+def orphan_reference_check(read: Callable[[str], DataFrame],
+                           checks: tuple[tuple[str, str, str, str], ...] = REFERENCE_CHECKS) -> DataFrame:
+    """Rows and distinct values of each reference that are missing from the parent table.
+
+    Per parent table, every child table is scanned once with all of its
+    referencing columns stacked into (column, value) rows, counted per value
+    (partial aggregation), and one anti join against the parent's keys finds
+    the orphans.  Every check gets a row, with zeros when it is clean.
+    """
+    spark = None
+    reports = []
+    for parent, pcol in sorted({(p, pc) for _, _, p, pc in checks}):
+        children: dict[str, list[str]] = {}
+        for child, ccol, p, pc in checks:
+            if (p, pc) == (parent, pcol):
+                children.setdefault(child, []).append(ccol)
+        stacked = []
+        for child, columns in children.items():
+            df = read(child)
+            spark = df.sparkSession
+            pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                 F.col(c).cast("string").alias("_key")) for c in columns]))
+            stacked.append(df.select(F.lit(child).alias("table_name"), pairs.alias("_p"))
+                           .select("table_name", "_p.column_name", "_p._key"))
+        refs = (_union(stacked).where(F.col("_key").isNotNull())
+                .groupBy("table_name", "column_name", "_key").agg(F.count(F.lit(1)).alias("_n")))
+        keys = (read(parent).select(F.col(pcol).cast("string").alias("_key"))
+                .where(F.col("_key").isNotNull()).distinct())
+        reports.append(refs.join(keys, "_key", "left_anti")
+                       .groupBy("table_name", "column_name")
+                       .agg(F.sum("_n").cast("long").alias("orphan_rows"),
+                            F.count(F.lit(1)).cast("long").alias("orphan_values")))
+    expected = spark.createDataFrame([(c, cc) for c, cc, _, _ in checks], "table_name string, column_name string")
+    return (expected.join(_union(reports), ["table_name", "column_name"], "left")
+            .select("table_name", "column_name",
+                    F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+                    F.coalesce("orphan_values", F.lit(0)).cast("long").alias("orphan_values")))
 
 
 ORPHAN_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
