@@ -11,6 +11,7 @@ def _visits(spark, rows):
 
 
 def test_prepare_collapses_race_flags_by_priority(spark):
+    # Made-up visits for the test.
     rows = [("P1", 1, "2019-08-22 00:00:00", "A", 1, None, 1, None),
             ("P2", 2, "2019-08-22", "A", None, None, None, None),
             ("P3", 3, None, None, 1, 1, 0, 1)]

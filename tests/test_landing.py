@@ -15,6 +15,9 @@ from carelake.sources.tables import read_delimited
 AS_OF = dt.date(2024, 6, 1)
 
 
+# Extract rows below are made up for the test.
+
+
 def _enc(spark, rows):
     full = [dict({f: None for f in schemas.ENCOUNTERS.fieldNames()}, **r) for r in rows]
     return spark.createDataFrame([tuple(r[f] for f in schemas.ENCOUNTERS.fieldNames()) for r in full],

@@ -14,6 +14,7 @@ def _manifest(spark, rows):
 
 
 def test_best_match_per_chart_number(spark):
+    # Made-up death-index candidates for the test.
     rows = [(12, "2020", "1", "5", "*", 40, 1), (12, "2021", "2", "6", None, 90, 1),
             (12, "2022", "3", "7", "x", None, 1), (12, "2023", "4", "8", "*", 99, 0),
             (123456789, "2019", None, "1", None, 10, 1)]

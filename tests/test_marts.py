@@ -10,6 +10,9 @@ from carelake.sources.schemas import BRIDGE_ENROLLMENT, ENCOUNTERS, MEDICATIONS,
 DAY = dt.datetime(2022, 3, 1)
 
 
+# Every history below is made up for the test.
+
+
 def _enc(spark, rows):
     full = [dict({f: None for f in ENCOUNTERS.fieldNames()}, **r) for r in rows]
     return spark.createDataFrame([tuple(r[f] for f in ENCOUNTERS.fieldNames()) for r in full], ENCOUNTERS)

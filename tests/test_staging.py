@@ -15,6 +15,7 @@ def _patients(spark, rows):
 
 
 def test_stage_patients_rules(spark):
+    # Made-up patients for the test.
     rows = [
         {"birth_date": dt.datetime(2000, 12, 31), "patient_race": "caucasian", "language_nm": None,
          "marital_status_nm": "Widowed"},
@@ -42,6 +43,7 @@ def _encounters(spark, rows):
 
 
 def test_stage_encounters_rules(spark):
+    # Made-up encounters for the test.
     rows = [
         {"contact_date": dt.datetime(2024, 1, 1), "hosp_admsn_time": dt.datetime(2020, 12, 31, 23, 59, 59),
          "hosp_disch_time": dt.datetime(2021, 1, 1, 0, 0, 1)},
@@ -76,6 +78,7 @@ def _diagnoses(spark, rows):
 
 
 def test_stage_diagnoses_labels(spark):
+    # Made-up diagnoses for the test, including a malformed code list.
     rows = [
         {"current_icd10_list": "F10.20, F11.20"},
         {"current_icd10_list": "F15.10", "dx_name": "methamphetamine use"},

@@ -8,6 +8,9 @@ from carelake.plans import substance
 from carelake.sources.schemas import MEDICATIONS
 
 
+# The orders below are made up for the test.
+
+
 def _orders(spark, rows):
     data = [(pat, None, dt.datetime.combine(start, dt.time(9)), start, end, None, None, "Sent", None, code, None,
              dt.date(2024, 1, 1)) for pat, start, end, code in rows]
