@@ -37,9 +37,13 @@ def _combine(agg: str, local: Column, carry: Column) -> Column:
     return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
 
 
+BUCKET_COLUMN = "_bucket"
+
+
 def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
                        specs: Sequence[tuple[str, Column, str]], *, descending: bool = False,
-                       include_current: bool = True, bucket: str = "day") -> DataFrame:
+                       include_current: bool = True, bucket: str = "day",
+                       keep_bucket: bool = False) -> DataFrame:
     """Add one column per ``(out, value, agg)`` spec: ``agg`` of ``value`` over the key's rows so far.
 
     All specs share one window pass, one summary and one carry join.  Rows
@@ -47,6 +51,10 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
     (descending when ``descending``) and should be total, or ties fall in an
     arbitrary order.  ``include_current`` includes the row itself.  Rows with
     a NULL ``ts`` only see rows with a NULL ``ts`` of the same key.
+
+    With ``keep_bucket`` the bucket column stays in the output; a following
+    call on the same key and time reuses it, and with it the existing
+    partitioning, so chained running aggregates shuffle the rows only once.
     """
     if bucket not in BUCKET_UNITS:
         raise ValueError(f"unsupported bucket {bucket!r}")
@@ -54,7 +62,7 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
         if agg not in _AGGS:
             raise ValueError(f"unsupported aggregate {agg!r}")
     key = list(key)
-    framed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    framed = df if BUCKET_COLUMN in df.columns else df.withColumn(BUCKET_COLUMN, F.date_trunc(bucket, F.col(ts)))
     for i, (_, value, _) in enumerate(specs):
         framed = framed.withColumn(f"_value{i}", value)
     end = Window.currentRow if include_current else -1
@@ -76,7 +84,7 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
                                               for i, (_, _, agg) in enumerate(specs)])
 
     joined = local.join(carry, on=[*key, "_bucket"], how="left")
-    temp = ["_bucket"]
+    temp = [] if keep_bucket else [BUCKET_COLUMN]
     for i, (out, _, agg) in enumerate(specs):
         joined = joined.withColumn(out, _combine(agg, F.col(f"_local{i}"), F.col(f"_carry{i}")))
         temp += [f"_value{i}", f"_local{i}", f"_carry{i}"]
@@ -85,10 +93,11 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
 
 def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
                       value: Column, agg: str, out: str, *, descending: bool = False,
-                      include_current: bool = True, bucket: str = "day") -> DataFrame:
+                      include_current: bool = True, bucket: str = "day",
+                      keep_bucket: bool = False) -> DataFrame:
     """Add ``out`` = ``agg`` of ``value`` over the key's rows up to this one (see ``running_aggregates``)."""
     return running_aggregates(df, key, ts, order, [(out, value, agg)], descending=descending,
-                              include_current=include_current, bucket=bucket)
+                              include_current=include_current, bucket=bucket, keep_bucket=keep_bucket)
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_ts: str, right_ts: str,

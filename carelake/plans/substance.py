@@ -265,7 +265,7 @@ def buprenorphine_treatment_episodes(staged_orders: DataFrame, gap_days: int = 3
               .withColumn("_ts", F.col("o_start").cast("timestamp_ntz")))
     order = [F.col("_ts").asc(), F.col("o_end").asc(), F.col("order_inst").asc()]
     with_prev = running_aggregate(orders, ["pat_id"], "_ts", order, F.col("o_end"), "max", "_prev_end",
-                                  include_current=False, bucket=bucket)
+                                  include_current=False, bucket=bucket, keep_bucket=True)
     flagged = with_prev.withColumn(
         "_new", F.when(F.col("_prev_end").isNull()
                        | (F.col("o_start") > F.date_add("_prev_end", gap_days)), 1).otherwise(0))
@@ -475,7 +475,7 @@ def buprenorphine_days_covered(staged_orders: DataFrame, bucket: str = "month")
               .withColumn("_ts", F.col("o_start").cast("timestamp_ntz")))
     order = [F.col("_ts").asc(), F.col("o_end").asc(), F.col("order_inst").asc()]
     with_prev = running_aggregate(orders, ["pat_id"], "_ts", order, F.col("o_end"), "max", "_prev_end",
-                                  include_current=False, bucket=bucket)
+                                  include_current=False, bucket=bucket, keep_bucket=True)
     flagged = with_prev.withColumn(
         "_new", F.when(F.col("_prev_end").isNull() | (F.col("o_start") > F.col("_prev_end")), 1).otherwise(0))
     islands = (running_aggregate(flagged, ["pat_id"], "_ts", order, F.col("_new"), "sum", "_island",
