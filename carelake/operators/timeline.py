@@ -62,11 +62,11 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
         if agg not in _AGGS:
             raise ValueError(f"unsupported aggregate {agg!r}")
     key = list(key)
-    framed = df if BUCKET_COLUMN in df.columns else df.withColumn(BUCKET_COLUMN, F.date_trunc(bucket, F.col(ts)))
-    for i, (_, value, _) in enumerate(specs):
-        framed = framed.withColumn(f"_value{i}", value)
+    has_bucket = BUCKET_COLUMN in df.columns
+    bucket_col = [] if has_bucket else [F.date_trunc(bucket, F.col(ts)).alias(BUCKET_COLUMN)]
+    framed = df.select("*", *bucket_col, *[value.alias(f"_value{i}") for i, (_, value, _) in enumerate(specs)])
     end = Window.currentRow if include_current else -1
-    local_w = (Window.partitionBy(*key, "_bucket").orderBy(*order)
+    local_w = (Window.partitionBy(*key, BUCKET_COLUMN).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, end))
     local = framed.select("*", *[_AGGS[agg](f"_value{i}").over(local_w).alias(f"_local{i}")
                                  for i, (_, _, agg) in enumerate(specs)])
@@ -75,20 +75,22 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
     # on (key, bucket): the input is shuffled once (Spark reuses the
     # exchange), the summary needs no shuffle of its own and the join only
     # moves the small carry table.
-    summary = local.groupBy(*key, "_bucket").agg(
+    summary = local.groupBy(*key, BUCKET_COLUMN).agg(
         *[_AGGS[agg](f"_value{i}").alias(f"_total{i}") for i, (_, _, agg) in enumerate(specs)])
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    bucket_order = F.col(BUCKET_COLUMN).desc() if descending else F.col(BUCKET_COLUMN).asc()
     carry_w = (Window.partitionBy(*key).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*key, "_bucket", *[_AGGS[agg](f"_total{i}").over(carry_w).alias(f"_carry{i}")
-                                              for i, (_, _, agg) in enumerate(specs)])
-
-    joined = local.join(carry, on=[*key, "_bucket"], how="left")
-    temp = [] if keep_bucket else [BUCKET_COLUMN]
-    for i, (out, _, agg) in enumerate(specs):
-        joined = joined.withColumn(out, _combine(agg, F.col(f"_local{i}"), F.col(f"_carry{i}")))
-        temp += [f"_value{i}", f"_local{i}", f"_carry{i}"]
-    return joined.drop(*temp)
+    carry = summary.select(*key, BUCKET_COLUMN,
+                           *[_AGGS[agg](f"_total{i}").over(carry_w).alias(f"_carry{i}")
+                             for i, (_, _, agg) in enumerate(specs)])
+
+    joined = local.join(carry, on=[*key, BUCKET_COLUMN], how="left")
+    kept = [c for c in df.columns if c != BUCKET_COLUMN or keep_bucket]
+    if keep_bucket and not has_bucket:
+        kept.append(BUCKET_COLUMN)
+    return joined.select(*[F.col(f"`{c}`") for c in kept],
+                         *[_combine(agg, F.col(f"_local{i}"), F.col(f"_carry{i}")).alias(out)
+                           for i, (out, _, agg) in enumerate(specs)])
 
 
 def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
