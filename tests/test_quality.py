@@ -51,3 +51,20 @@ def test_quarantine_reasons_in_rule_order(spark):
         "null_pat_id,null_contact_date,discharge_before_admission", "year_mismatch"]
     assert clean.count() == 1
     assert bad.where(F.col("reasons") == "").count() == 0
+
+
+def test_data_tests_report_and_fail_mode(spark):
+    import pytest
+
+    staged = spark.createDataFrame([("a",), ("a",), (None,)], "pat_id string")
+    linked = spark.createDataFrame([("b",)], "pat_id string")
+    enrollment = spark.createDataFrame([("Paused",), ("Enrolled",), (None,)], "enroll_status_name string")
+    out = {(r.test_name, r.table_name): (r.failures, r.status)
+           for r in data_quality.run_data_tests(staged, linked, enrollment).collect()}
+    assert out == {("unique", "stage_patients"): (1, "fail"), ("not_null", "stage_patients"): (1, "fail"),
+                   ("unique", "link_death_records"): (0, "pass"), ("not_null", "link_death_records"): (0, "pass"),
+                   ("accepted_values", "bridge_enrollment"): (1, "fail")}
+    with pytest.raises(quality.DataTestFailure):
+        data_quality.raise_on_failures(data_quality.run_data_tests(staged, linked, enrollment))
+    clean = data_quality.run_data_tests(linked, linked, enrollment.where("enroll_status_name <> 'Paused'"))
+    assert data_quality.raise_on_failures(clean).count() == 5
