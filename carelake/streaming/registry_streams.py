@@ -113,20 +113,24 @@ def streaming_diagnosis_substances(spark: SparkSession, landing_dir: str) -> Dat
 # --- aggregating streams ------------------------------------------------------------------
 
 def streaming_ed_arrivals_hourly(spark: SparkSession, landing_dir: str,
-                                 departments=marts.ED_DEPARTMENTS) -> DataFrame:
+                                 departments=marts.ED_DEPARTMENTS, watermark: str | None = None) -> DataFrame:
     """Distinct emergency arrivals per department and hour, kept up to date by upsert.
 
     Arrivals are de-duplicated on (department, hour, encounter) in the state
-    store, with no watermark, so late rows are never dropped; each batch
-    emits the changed hourly counts, which replace the stored ones.
+    store; each batch emits the changed hourly counts, which replace the
+    stored ones.  With no ``watermark`` (the default) late rows are never
+    dropped and the de-duplication state keeps every hour; a watermark such
+    as ``"30 days"`` bounds that state but drops rows arriving later than it.
     """
     stream_settings(spark)
     arrivals = (read_extract_stream(spark, landing_dir, "encounters")
                 .where(F.col("adt_arrival_time").isNotNull() & F.col("department_name").isin(*departments))
                 .select("department_name",
                         F.date_trunc("hour", "adt_arrival_time").cast("timestamp_ntz").alias("window_start"),
-                        "pat_enc_csn_id")
-                .dropDuplicates(["department_name", "window_start", "pat_enc_csn_id"]))
+                        "pat_enc_csn_id"))
+    if watermark:
+        arrivals = arrivals.withWatermark("window_start", watermark)
+    arrivals = arrivals.dropDuplicates(["department_name", "window_start", "pat_enc_csn_id"])
     counts = (arrivals.groupBy("department_name", "window_start")
               .agg(F.count("pat_enc_csn_id").alias("n_arrivals"))
               .select("department_name", "window_start",
