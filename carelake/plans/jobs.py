@@ -17,9 +17,9 @@ from carelake.operators.components import bipartite_components
 from carelake.plans import clinic, data_quality, linkage, marts, staging, substance, utilisation
 from carelake.session import apply_job_settings
 from carelake.sources import landing
-from carelake.sources.schemas import SUBSTANCE_USE_TABLES
+from carelake.sources.schemas import CLINIC_VISITS, DEATH_MANIFEST, SUBSTANCE_USE_TABLES
 from carelake.sources.sinks import materialize_view, store_table
-from carelake.sources.tables import read_source
+from carelake.sources.tables import read_delimited, read_source
 
 
 def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -126,11 +126,16 @@ def run_registry_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     return linkage.registry_crosswalk(_src(spark, source_dir, "registry_members"))
 
 
-def run_link_death_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Link the death manifest (read with its declared types) and write the linked table."""
+def run_link_death_records(spark: SparkSession, source_dir: str, manifest_file: str | None = None) -> DataFrame:
+    """Link the death manifest (read with its declared types) and write the linked table.
+
+    ``manifest_file`` reads the manifest as delivered, tab-separated text;
+    otherwise the ``death_manifest`` extract of ``source_dir`` is used.
+    """
     apply_job_settings(spark)
-    linked = linkage.link_death_records(_src(spark, source_dir, "death_manifest"),
-                                        _src(spark, source_dir, "registry_members"))
+    manifest = (read_delimited(spark, manifest_file, DEATH_MANIFEST) if manifest_file
+                else _src(spark, source_dir, "death_manifest"))
+    linked = linkage.link_death_records(manifest, _src(spark, source_dir, "registry_members"))
     return store_table(spark, linked, "linkage", "link_death_records")
 
 
@@ -151,14 +156,20 @@ def run_patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataF
 
 # --- clinic visits -----------------------------------------------------------------
 
-def prepared_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clinic.prepare_clinic_visits(_src(spark, source_dir, "clinic_visits"))
+def prepared_visits(spark: SparkSession, source_dir: str, visit_file: str | None = None) -> DataFrame:
+    visits = (read_delimited(spark, visit_file, CLINIC_VISITS) if visit_file
+              else _src(spark, source_dir, "clinic_visits"))
+    return clinic.prepare_clinic_visits(visits)
+
 
+def run_prepare_clinic_visits(spark: SparkSession, source_dir: str, visit_file: str | None = None) -> DataFrame:
+    """Read the visit file with its declared types and write the prepared visits table.
 
-def run_prepare_clinic_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Read the visit file with its declared types and write the prepared visits table."""
+    ``visit_file`` reads the file as delivered, tab-separated text; otherwise
+    the ``clinic_visits`` extract of ``source_dir`` is used.
+    """
     apply_job_settings(spark)
-    return store_table(spark, prepared_visits(spark, source_dir), "clinic", "prepared_clinic_visits")
+    return store_table(spark, prepared_visits(spark, source_dir, visit_file), "clinic", "prepared_clinic_visits")
 
 
 def run_clinic_count_cube(spark: SparkSession, source_dir: str) -> DataFrame:

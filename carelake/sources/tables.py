@@ -44,12 +44,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform(df, SOURCE_SCHEMAS[name])
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
+                   enforce_not_null: bool = True) -> DataFrame:
     """Read delimited text with a header and bind typed columns by name.
 
     Every field is read as text first, the usual missing-value tokens become
     NULL, and only then is each declared column cast, so a file whose column
-    order differs from the schema still reads right.
+    order differs from the schema still reads right.  With
+    ``enforce_not_null`` a missing value in a column declared not-null stops
+    the read with an error, as a malformed delivery should.
     """
     raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
@@ -57,7 +60,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         F.when(F.array_contains(tokens, F.col(f"`{c}`")), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
         for c in raw.columns
     ])
-    return conform(cleaned, schema)
+    typed = conform(cleaned, schema)
+    if enforce_not_null:
+        typed = typed.select(*[
+            F.when(F.col(f.name).isNull(),
+                   F.raise_error(F.lit(f"{path}: column {f.name} is declared not null but has a missing value")))
+            .otherwise(F.col(f.name)).alias(f.name) if not f.nullable else F.col(f.name)
+            for f in schema.fields])
+    return typed
 
 
 def read_year_partitions(spark: SparkSession, root: str, schema: T.StructType,

@@ -114,3 +114,17 @@ def test_registry_report_counts_requested_years(spark, tmp_path):
                    ("diagnoses", 2024): 0, ("flowsheets", 2024): 1, ("medications", 2024): 0}
     assert landing.land_substance_use_registry(spark, extracts.__getitem__, AS_OF, table="nope",
                                                root=root).count() == 0
+
+
+def test_delimited_extract_rejects_missing_required_value(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="carelake-tsv-")
+    path = os.path.join(folder, "visits.txt")
+    # Made-up visit rows for the test; the second lacks its required encounter id.
+    with open(path, "w") as fh:
+        fh.write("PAT_ID\tPAT_ENC_CSN_ID\n")
+        fh.write("Z1\t11\n")
+        fh.write("Z2\t\n")
+    with pytest.raises(Exception, match="declared not null"):
+        read_delimited(spark, path, schemas.CLINIC_VISITS).collect()

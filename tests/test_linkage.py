@@ -68,3 +68,15 @@ def test_components_match_union_find(spark):
     got = {r.p: r.component for r in bipartite_components(df, "p", "m", name="test").collect()}
     assert got == want
     assert got["c9"] == "c0"
+
+
+def test_manifest_text_round_trip_links_like_parquet(spark, sf_dir, tmp_path):
+    from carelake.plans import jobs
+    from carelake.sources.tables import read_source
+
+    text = str(tmp_path / "manifest")
+    (read_source(spark, sf_dir, "death_manifest").coalesce(2)
+     .write.option("header", True).option("sep", "\t").csv(text))
+    from_text = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir, manifest_file=text).collect()), key=repr)
+    from_parquet = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir).collect()), key=repr)
+    assert from_text == from_parquet and len(from_text) > 0
