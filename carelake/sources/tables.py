@@ -54,7 +54,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     ``enforce_not_null`` a missing value in a column declared not-null stops
     the read with an error, as a malformed delivery should.
     """
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     cleaned = raw.select(*[
         F.when(F.array_contains(tokens, F.col(f"`{c}`")), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)

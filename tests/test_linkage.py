@@ -76,7 +76,8 @@ def test_manifest_text_round_trip_links_like_parquet(spark, sf_dir, tmp_path):
 
     text = str(tmp_path / "manifest")
     (read_source(spark, sf_dir, "death_manifest").coalesce(2)
-     .write.option("header", True).option("sep", "\t").csv(text))
+     .write.option("header", True).option("sep", "\t")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(text))
     from_text = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir, manifest_file=text).collect()), key=repr)
     from_parquet = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir).collect()), key=repr)
     assert from_text == from_parquet and len(from_text) > 0
