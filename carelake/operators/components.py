@@ -1,11 +1,17 @@
-"""Connected components of a bipartite graph, by iterated minimum-label propagation.
-
-Each round sends every left node's label to its right neighbours and back
-(two joins and two grouped minimums), so labels flow along one edge per
-half-round until nothing changes; the number of rounds is the graph's
-diameter.  Each round's labels are written to a new folder of this run under
-the shared folder and read back, which keeps the plan short however many
-rounds run and lets a lost executor recompute only the current round.
+"""Connected components of a bipartite graph, by minimum-label propagation with pointer jumping.
+
+Every left node carries a label, the smallest left node known to share its
+component.  Each round
+
+1. hooks: sends labels to the right neighbours and back (two joins and two
+   grouped minimums), so each node takes the smallest label two hops away;
+2. jumps: replaces each label by the label of that label (one join), which
+   halves the remaining distance along a chain.
+
+So a chain of n patients settles in about log2(n) rounds rather than n.
+Each round's labels are written to a new folder of this run under the shared
+folder and read back, which keeps the plan short however many rounds run and
+lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -37,9 +43,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str, *, max_rounds:
     for rnd in range(max_rounds):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         proposed = (e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "l", "left")
-                   .select("l", F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
+        hooked = (labels.join(proposed, "l", "left")
+                  .select("l", F.col("label").alias("old"), F.least("label", "proposed").alias("label")))
+        targets = hooked.select(F.col("l").alias("label"), F.col("label").alias("jumped"))
+        new_label = F.least("label", "jumped")
+        updated = (hooked.join(targets, "label", "left")
+                   .select("l", new_label.alias("label"), (new_label < F.col("old")).alias("changed")))
         path = f"{work}/labels_{rnd}"
         updated.write.parquet(path)
         stored = spark.read.parquet(path)

@@ -81,3 +81,12 @@ def test_manifest_text_round_trip_links_like_parquet(spark, sf_dir, tmp_path):
     from_text = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir, manifest_file=text).collect()), key=repr)
     from_parquet = sorted(map(tuple, jobs.run_link_death_records(spark, sf_dir).collect()), key=repr)
     assert from_text == from_parquet and len(from_text) > 0
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    n = 300
+    edges = [(f"p{i:04d}", f"m{i:04d}") for i in range(n)] + [(f"p{i + 1:04d}", f"m{i:04d}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "p string, m string")
+    got = bipartite_components(df, "p", "m", name="chain", max_rounds=25).collect()
+    assert {r.component for r in got} == {"p0000"}
+    assert {(r.n_left, r.n_right) for r in got} == {(n, n)}
