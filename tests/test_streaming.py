@@ -68,3 +68,22 @@ def test_mart_stream_updates_earlier_appointment(spark, tmp_path):
                    [enc(2, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=6))], schemas.ENCOUNTERS)
     rows = registry_streams.streaming_treatment_alerts(spark, landing).collect()
     assert [r.emer_adm_date for r in rows] == [base + dt.timedelta(days=6)]
+
+
+def test_staging_stream_appends_each_file_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+
+    def enc(csn):
+        row = {f: None for f in schemas.ENCOUNTERS.fieldNames()}
+        row.update(pat_id="A", pat_enc_csn_id=csn, contact_date=dt.datetime(2024, 1, csn), loaded_at=dt.date(2024, 2, 1))
+        return tuple(row[f] for f in schemas.ENCOUNTERS.fieldNames())
+
+    # Made-up encounter extracts for the test; the first holds a repeated row.
+    _write_extract(spark, landing, "encounters-1.parquet", [enc(1), enc(1), enc(2)], schemas.ENCOUNTERS)
+    assert registry_streams.streaming_encounter_staging(spark, landing).count() == 3
+    assert registry_streams.streaming_encounter_staging(spark, landing).count() == 3
+    _write_extract(spark, landing, "encounters-2.parquet", [enc(3)], schemas.ENCOUNTERS)
+    out = registry_streams.streaming_encounter_staging(spark, landing)
+    assert sorted(r.pat_enc_csn_id for r in out.collect()) == [1, 1, 2, 3]
+    assert out.where("day_of_week IS NULL").count() == 0
