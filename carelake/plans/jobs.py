@@ -507,3 +507,13 @@ def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str) -> DataFrame
 def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_job_settings(spark)
     return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir))
+
+
+def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.inpatient_readmissions_30d(_src(spark, source_dir, "encounters"))
+
+
+def run_appointment_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return utilisation.appointment_status_mix_by_month(_src(spark, source_dir, "encounters"))

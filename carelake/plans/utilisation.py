@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.scalar import day_name, month_start, to_day
-from carelake.plans.marts import ED_DEPARTMENTS
+from carelake.operators.timeline import asof_join
+from carelake.plans.marts import ED_DEPARTMENTS, TREATMENT_CLINIC
 from carelake.plans.staging import STAGE_ENCOUNTERS_SQL
 
 
@@ -203,3 +204,66 @@ def approx_distinct_patients_by_clinic_month(staged_encounters: DataFrame, rsd:
                                    & F.col("contact_date").isNotNull())
     return (rows.groupBy("pcmh_parent", month_start("contact_date").alias("month_start"))
             .agg(F.approx_count_distinct("pat_id", rsd).alias("n_patients_est")))
+
+
+def inpatient_stays(encounters: DataFrame) -> DataFrame:
+    """Distinct inpatient stays: (patient, encounter, admission, discharge) with an admission date."""
+    return (encounters.where(F.col("pat_id").isNotNull() & F.col("inp_adm_date").isNotNull())
+            .select("pat_id", "pat_enc_csn_id", F.col("inp_adm_date").alias("admission"),
+                    F.col("hosp_disch_time").alias("discharge"))
+            .distinct())
+
+
+def inpatient_readmissions_30d(encounters: DataFrame, days: int = 30, bucket: str = "day") -> DataFrame:
+    """Each inpatient stay with the patient's next admission after its discharge.
+
+    ``next_admission`` is the earliest inpatient admission of the same patient
+    strictly after the discharge time (a stay without a discharge time has
+    none); ``readmitted_30d`` is true when it falls within ``days`` days
+    (24-hour periods) of the discharge.  The lookup is the bucketed forward
+    as-of join, so a patient with many stays is spread over many tasks.
+    """
+    stays = inpatient_stays(encounters)
+    admissions = stays.select("pat_id", "admission")
+    found = asof_join(stays, admissions, ["pat_id"], "discharge", "admission", F.col("admission"),
+                      "next_admission", direction="forward", strict=True, bucket=bucket)
+    limit = F.col("discharge") + F.expr(f"INTERVAL {int(days)} DAYS")
+    return found.withColumn("readmitted_30d", F.coalesce(F.col("next_admission") <= limit, F.lit(False)))
+
+
+INPATIENT_READMISSIONS_30D_SQL = """
+WITH s AS (SELECT DISTINCT pat_id, pat_enc_csn_id, inp_adm_date AS admission, hosp_disch_time AS discharge
+           FROM encounters WHERE pat_id IS NOT NULL AND inp_adm_date IS NOT NULL),
+n AS (SELECT s.*, (SELECT min(b.admission) FROM s b WHERE b.pat_id = s.pat_id AND b.admission > s.discharge)
+             AS next_admission FROM s)
+SELECT *, coalesce(next_admission <= discharge + INTERVAL 30 DAY, false) AS readmitted_30d FROM n
+"""
+
+
+def appointment_status_mix_by_month(encounters: DataFrame, clinic: str = TREATMENT_CLINIC) -> DataFrame:
+    """Treatment-clinic appointments per month and appointment status, with each status's share.
+
+    Appointments are distinct encounter ids with an appointment time; an
+    encounter carried by several coverage rows counts once per status it
+    shows.  ``share`` divides by the month's distinct appointments.
+    """
+    rows = (encounters.where((F.col("department_name") == F.lit(clinic)) & F.col("appt_time").isNotNull()
+                             & F.col("pat_enc_csn_id").isNotNull())
+            .select(month_start("appt_time").alias("month_start"), "appt_status_nm", "pat_enc_csn_id"))
+    by_status = rows.groupBy("month_start", "appt_status_nm").agg(
+        F.countDistinct("pat_enc_csn_id").alias("n_appointments"))
+    by_month = rows.groupBy("month_start").agg(F.countDistinct("pat_enc_csn_id").alias("_month_total"))
+    return (by_status.join(by_month, "month_start")
+            .select("month_start", "appt_status_nm", "n_appointments",
+                    (F.col("n_appointments") / F.col("_month_total")).cast("double").alias("share")))
+
+
+APPOINTMENT_STATUS_MIX_BY_MONTH_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', appt_time) AS DATE) AS month_start, appt_status_nm, pat_enc_csn_id
+           FROM encounters WHERE department_name = 'HARBOR START' AND appt_time IS NOT NULL
+             AND pat_enc_csn_id IS NOT NULL),
+s AS (SELECT month_start, appt_status_nm, count(DISTINCT pat_enc_csn_id) AS n_appointments FROM r GROUP BY ALL),
+m AS (SELECT month_start, count(DISTINCT pat_enc_csn_id) AS total FROM r GROUP BY ALL)
+SELECT s.month_start, s.appt_status_nm, s.n_appointments, CAST(s.n_appointments AS DOUBLE) / m.total AS share
+FROM s JOIN m USING (month_start)
+"""
