@@ -45,19 +45,20 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def spread_by(df: DataFrame, partition: Column, files_per_partition: int) -> DataFrame:
-    """Shuffle so each output partition value is written by ``files_per_partition`` tasks.
-
-    A deterministic hash of the whole row picks the task within a value, so a
-    large year is spread over many writers (one file each) and a retried task
-    gets the same rows.
+def spread_by(df: DataFrame, partition: Column) -> DataFrame:
+    """Arrange rows for a partitioned write: each partition value in few files, none in one task.
+
+    Rows are range-partitioned on the partition value and then a
+    deterministic hash of the whole row.  Spark samples the data to cut the
+    ranges, so a large year is split over as many writer tasks as its size
+    needs, while small values share a task; adaptive execution merges ranges
+    that come out small.  The hash keeps a retried task's rows the same.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(partition, salt)
+    salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(partition, salt)
 
 
-def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: str = "year",
-                       files_per_partition: int = 16) -> None:
+def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: str = "year") -> None:
     """Rewrite only the requested ``years`` of a year-partitioned table.
 
     Rows of ``df`` outside ``years`` are ignored and other stored years are
@@ -71,7 +72,7 @@ def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: s
     if not years:
         return
     rows = df.where(F.col(column).isin(years))
-    (spread_by(rows, F.col(column), files_per_partition)
+    (spread_by(rows, F.col(column))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
@@ -127,7 +128,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key: str | Sequence[str])
 
 def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buckets: int = 64) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by key bucket for later upserts."""
-    (spread_by(df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets)), F.col(KEY_BUCKET), 4)
+    (spread_by(df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets)), F.col(KEY_BUCKET))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(KEY_BUCKET).parquet(path))
 
@@ -155,7 +156,7 @@ def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: st
     merged = merge_by_key(current, with_bucket.select(*columns), key).withColumn(
         KEY_BUCKET, key_bucket(key, n_buckets))
     staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-    spread_by(merged, F.col(KEY_BUCKET), 4).write.partitionBy(KEY_BUCKET).parquet(staging)
+    spread_by(merged, F.col(KEY_BUCKET)).write.partitionBy(KEY_BUCKET).parquet(staging)
     (spark.read.parquet(staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(KEY_BUCKET).parquet(path))
