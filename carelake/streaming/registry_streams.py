@@ -31,7 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from carelake.plans import marts, staging
 from carelake.session import apply_job_settings, table_path
 from carelake.sources.schemas import SOURCE_SCHEMAS
-from carelake.sources.sinks import upsert_keyed_table
+from carelake.sources.sinks import spread_by, upsert_keyed_table
 from carelake.sources.tables import read_source
 
 #: Number of patient buckets the streaming mart is partitioned by.
@@ -189,7 +189,7 @@ def _mart_batch(home: str, static_dir: str) -> Callable[[DataFrame, int], None]:
         for kind in ("encounters", "medications"):
             part = rows.where(F.col("_kind") == kind).drop("_kind")
             columns = SOURCE_SCHEMAS[kind].fieldNames()
-            (part.select(*columns, "pat_bucket", "batch_id")
+            (spread_by(part.select(*columns, "pat_bucket", "batch_id"), F.col("pat_bucket"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pat_bucket", "batch_id").parquet(f"{home}/history/{kind}"))
         touched = sorted(r[0] for r in rows.select("pat_bucket").distinct().collect())
@@ -210,7 +210,7 @@ def _mart_batch(home: str, static_dir: str) -> Callable[[DataFrame, int], None]:
             staging.stage_encounters(history("encounters")),
             staging.stage_medication_orders(history("medications")),
             static("bridge_enrollment"), staging.stage_patients(static("patients")))
-        (mart.withColumn("pat_bucket", _patient_bucket())
+        (spread_by(mart.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pat_bucket").parquet(f"{home}/mart"))
     return apply
