@@ -232,10 +232,13 @@ def substance_conditions(codes: str | Column = "current_icd10_list",
 
 def substance_labels(codes: str | Column = "current_icd10_list",
                      name: str | Column = "dx_name") -> Column:
-    """Array of the substance labels a diagnosis row matches, in label order."""
-    items = [F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for label, cond in
-             substance_conditions(codes, name)]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    """Array with one slot per substance label: the label when the row matches it, else NULL.
+
+    Exploding it and dropping the NULLs gives one row per matching label,
+    all inside generated code.
+    """
+    return F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label))
+                     for label, cond in substance_conditions(codes, name)])
 
 
 def overdose_yn(codes: str | Column = "current_icd10_list") -> Column:

@@ -254,9 +254,7 @@ def quarantine_reasons() -> F.Column:
          | (F.col("contact_date").isNotNull() & (F.col("year") != F.year("contact_date")))),
         ("discharge_before_admission", F.col("hosp_disch_time") < F.col("hosp_admsn_time")),
     ]
-    return F.concat_ws(",", F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-        lambda x: x.isNotNull()))
+    return F.concat_ws(",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
 
 
 def split_invalid_encounters(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -209,8 +209,9 @@ FROM encounters
 def stage_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """One row per diagnosis row and matching substance label, with an overdose flag.
 
-    The labels are computed as an array in one projection and exploded, so
-    the table is read once; rows without a contact date give no row.
+    The labels are computed as a fixed array in one projection, exploded and
+    the non-matching slots dropped, so the table is read once and the whole
+    step stays in generated code; rows without a contact date give no row.
     """
     return (diagnoses
             .where(F.col("contact_date").isNotNull())
@@ -218,7 +219,8 @@ def stage_diagnoses(diagnoses: DataFrame) -> DataFrame:
                     F.explode(rules.substance_labels()).alias("substance_type"),
                     F.col("current_icd10_list").alias("icd10"),
                     to_day("contact_date").alias("dx_date"),
-                    rules.overdose_yn().alias("overdose_yn")))
+                    rules.overdose_yn().alias("overdose_yn"))
+            .where(F.col("substance_type").isNotNull()))
 
 
 _OPIOID_WORD_SQL = ("(contains(dx_name, 'opiate') OR contains(dx_name, 'opioid') OR contains(dx_name, 'methadone')"
