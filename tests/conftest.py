@@ -46,10 +46,3 @@ def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     return con
-
-
-def same_rows(df, con, sql) -> tuple[bool, list, list]:
-    """Compare a DataFrame with a DuckDB statement as multisets of rows."""
-    got = sorted((tuple(r) for r in df.collect()), key=repr)
-    want = sorted((tuple(r) for r in con.sql(sql).fetchall()), key=repr)
-    return got == want, got, want
