@@ -71,11 +71,9 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
     local = framed.select("*", *[_AGGS[agg](f"_value{i}").over(local_w).alias(f"_local{i}")
                                  for i, (_, _, agg) in enumerate(specs)])
 
-    # The summary and the join both read ``local``, which is hash-partitioned
-    # on (key, bucket): the input is shuffled once (Spark reuses the
-    # exchange), the summary needs no shuffle of its own and the join only
-    # moves the small carry table.
-    summary = local.groupBy(*key, BUCKET_COLUMN).agg(
+    # The summary aggregates the input rows map-side before its shuffle, so it
+    # moves about one row per (key, bucket) and task, not the rows themselves.
+    summary = framed.groupBy(*key, BUCKET_COLUMN).agg(
         *[_AGGS[agg](f"_value{i}").alias(f"_total{i}") for i, (_, _, agg) in enumerate(specs)])
     bucket_order = F.col(BUCKET_COLUMN).desc() if descending else F.col(BUCKET_COLUMN).asc()
     carry_w = (Window.partitionBy(*key).orderBy(bucket_order)
