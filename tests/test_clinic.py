@@ -39,3 +39,19 @@ def test_unique_patient_cube_marks_rollups(spark):
     assert levels == list(range(8))
     total = [r for r in out if r.grouping_level == 7][0]
     assert (total.n_patients, total.n_visits) == (1, 2)
+
+
+def test_monthly_counts_skip_dates_not_in_the_exact_form(spark):
+    # Made-up visits for the test, with malformed date text.
+    rows = [("P1", 1, "2020-01-05 00:00:00", "A", None, None, 1, None),
+            ("P1", 2, "2020-01-20", "A", None, None, 1, None),
+            ("P2", 3, "2020-1-5", "A", None, None, 1, None),
+            ("P3", 4, "2020-02-30", "A", None, None, 1, None),
+            (None, 5, "2020-01-07", "A", None, None, 1, None),
+            ("P4", 6, None, "A", None, None, 1, None)]
+    prepared = clinic.prepare_clinic_visits(_visits(spark, rows))
+    out = [tuple(r) for r in clinic.clinic_monthly_patient_counts(prepared).collect()]
+    import datetime as dt
+    assert out == [("A", "NH White", dt.date(2020, 1, 1), 3, 1)]
+    years = {r.contact_year for r in clinic.clinic_count_cube(prepared).collect()}
+    assert years == {2020, None}
