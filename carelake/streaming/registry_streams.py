@@ -186,36 +186,41 @@ def _mart_batch(home: str, static_dir: str) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("pat_bucket", _patient_bucket()).withColumn("batch_id", F.lit(batch_id))
-        for kind in ("encounters", "medications"):
-            part = rows.where(F.col("_kind") == kind).drop("_kind")
-            columns = SOURCE_SCHEMAS[kind].fieldNames()
-            (spread_by(part.select(*columns, "pat_bucket", "batch_id"), F.col("pat_bucket"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pat_bucket", "batch_id").parquet(f"{home}/history/{kind}"))
-        touched = sorted(r[0] for r in rows.select("pat_bucket").distinct().collect())
-        if not touched:
-            return
-
-        def history(kind: str) -> DataFrame:
-            path = f"{home}/history/{kind}"
-            if not _table_exists(spark, path):
-                return spark.createDataFrame([], SOURCE_SCHEMAS[kind])
-            return (spark.read.parquet(path).where(F.col("pat_bucket").isin(touched))
-                    .select(*SOURCE_SCHEMAS[kind].fieldNames()))
-
-        def static(name: str) -> DataFrame:
-            return read_source(spark, static_dir, name).where(_patient_bucket().isin(touched))
-
-        mart = marts.treatment_appointments(
-            staging.stage_encounters(history("encounters")),
-            staging.stage_medication_orders(history("medications")),
-            static("bridge_enrollment"), staging.stage_patients(static("patients")))
-        (spread_by(mart.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pat_bucket").parquet(f"{home}/mart"))
+        _store_and_rebuild(spark, rows, home, static_dir)
     return apply
 
 
+def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_dir: str) -> None:
+    """Append a micro-batch to the history tables and rebuild the mart of its patient buckets."""
+    for kind in ("encounters", "medications"):
+        part = rows.where(F.col("_kind") == kind).drop("_kind")
+        columns = SOURCE_SCHEMAS[kind].fieldNames()
+        (spread_by(part.select(*columns, "pat_bucket", "batch_id"), F.col("pat_bucket"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pat_bucket", "batch_id").parquet(f"{home}/history/{kind}"))
+    touched = sorted(r[0] for r in rows.select("pat_bucket").distinct().collect())
+    if not touched:
+        return
+
+    def history(kind: str) -> DataFrame:
+        path = f"{home}/history/{kind}"
+        if not _table_exists(spark, path):
+            return spark.createDataFrame([], SOURCE_SCHEMAS[kind])
+        return (spark.read.parquet(path).where(F.col("pat_bucket").isin(touched))
+                .select(*SOURCE_SCHEMAS[kind].fieldNames()))
+
+    def static(name: str) -> DataFrame:
+        return read_source(spark, static_dir, name).where(_patient_bucket().isin(touched))
+
+    mart = marts.treatment_appointments(
+        staging.stage_encounters(history("encounters")),
+        staging.stage_medication_orders(history("medications")),
+        static("bridge_enrollment"), staging.stage_patients(static("patients")))
+    (spread_by(mart.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pat_bucket").parquet(f"{home}/mart"))
+
+
 def streaming_treatment_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The treatment mart kept current as encounter and order extracts arrive.
 
