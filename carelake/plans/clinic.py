@@ -33,11 +33,15 @@ FROM clinic_visits
 """
 
 
-def visit_day(text: str = "contact_date"):
-    """The visit date text read strictly as 'yyyy-MM-dd'; NULL otherwise."""
+#: How visit dates are written in the prepared visit file: the text pattern and its shape.
+VISIT_DATE_FORMAT = "yyyy-MM-dd"
+VISIT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def visit_day(text: str = "contact_date", fmt: str = VISIT_DATE_FORMAT, shape: str = VISIT_DATE_SHAPE):
+    """The visit date text read strictly in ``fmt``; NULL when it has another shape or is no real date."""
     c = F.col(text)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(fmt)).cast("date"))
 
 
 def _with_year(prepared: DataFrame) -> DataFrame:
