@@ -35,11 +35,13 @@ def left_before_roomed_flag(arrival: str | Column = "adt_arrival_time",
 
 def face_to_face_flag(enc_type: str | Column = "enc_type_nm",
                       types: tuple[str, ...] = FACE_TO_FACE_TYPES) -> Column:
+    """1 for face-to-face encounter types (exact match), else NULL."""
     return flag(col(enc_type).isin(*types))
 
 
 def telehealth_flag(enc_type: str | Column = "enc_type_nm",
                     types: tuple[str, ...] = TELEHEALTH_TYPES) -> Column:
+    """1 for telehealth encounter types (exact match), else NULL."""
     return flag(col(enc_type).isin(*types))
 
 
@@ -141,6 +143,7 @@ LANGUAGE_RULES = (
 
 
 def primary_language(language: str | Column = "language_nm") -> Column:
+    """Language class: listed names, NULL as unknown, anything else other."""
     c = col(language)
     rules = [(c.isNull(), "unknown")] + [(c.isin(*values), label) for values, label in LANGUAGE_RULES]
     return first_match(rules, "other")
@@ -156,6 +159,7 @@ RELATIONSHIP_RULES = (
 
 
 def relationship_status(status: str | Column = "marital_status_nm") -> Column:
+    """Relationship class from the exact marital status; NULL and unlisted are unknown."""
     return first_match([(col(status).isin(*values), label) for values, label in RELATIONSHIP_RULES],
                        "unknown")
 
@@ -242,4 +246,5 @@ def substance_labels(codes: str | Column = "current_icd10_list",
 
 
 def overdose_yn(codes: str | Column = "current_icd10_list") -> Column:
+    """'y' when the code list contains the overdose fragment, else 'n'."""
     return F.when(contains(codes, OVERDOSE_FRAGMENT), F.lit("y")).otherwise(F.lit("n"))

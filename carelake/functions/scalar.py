@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

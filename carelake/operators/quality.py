@@ -103,6 +103,7 @@ def orphan_references(child: DataFrame, column: str, parent: DataFrame, parent_c
 
 
 def as_date(value: dt.date | str | None) -> Column:
+    """A date literal, or today when no date is given."""
     if value is None:
         return F.current_date()
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))

@@ -66,6 +66,7 @@ SELECT 'link_death_records', count(*) FILTER (WHERE pat_id IS NULL) FROM ({LINK_
 
 
 def check_enrollment_status_values(enrollment: DataFrame) -> DataFrame:
+    """Enrollment statuses outside the accepted list, with their row counts; NULL passes."""
     return quality.check_accepted_values(enrollment, "enroll_status_name", ACCEPTED_ENROLLMENT_STATUSES)
 
 
@@ -219,10 +220,12 @@ PROFILED_TABLES = ("patients", "encounters", "diagnoses", "medications", "flowsh
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NULL and blank counts for every column of every given table, one scan per table."""
     return _union([quality.null_profile(df, name) for name, df in tables.items()])
 
 
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, distinct rows and repeats of every given table."""
     return _union([quality.duplicate_rows(df, name) for name, df in tables.items()])
 
 

@@ -29,45 +29,53 @@ def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 # --- staging ------------------------------------------------------------------
 
 def run_stage_patients(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Store the staged patients (age, sex, race and ethnicity, language, relationship status)."""
     apply_job_settings(spark)
     return store_table(spark, staging.stage_patients(_src(spark, source_dir, "patients"), as_of),
                        "staging", "stage_patients")
 
 
 def run_stage_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staged encounters (weekday, stay lengths, visit flags, parent clinic, insurance class)."""
     apply_job_settings(spark)
     return store_table(spark, staging.stage_encounters(_src(spark, source_dir, "encounters")),
                        "staging", "stage_encounters")
 
 
 def run_stage_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staged diagnoses: one row per diagnosis and matching substance label."""
     apply_job_settings(spark)
     return store_table(spark, staging.stage_diagnoses(_src(spark, source_dir, "diagnoses")),
                        "staging", "stage_diagnoses")
 
 
 def run_stage_medication_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staged medication orders (canceled and status-less orders dropped)."""
     apply_job_settings(spark)
     return store_table(spark, staging.stage_medication_orders(_src(spark, source_dir, "medications")),
                        "staging", "stage_medication_orders")
 
 
 def run_encounter_length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekday and stay length in minute, hour and day boundaries for every encounter row."""
     apply_job_settings(spark)
     return staging.encounter_length_of_stay(_src(spark, source_dir, "encounters"))
 
 
 def run_flag_encounter_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Left-before-roomed, face-to-face and telehealth flags for every encounter row."""
     apply_job_settings(spark)
     return staging.flag_encounter_visits(_src(spark, source_dir, "encounters"))
 
 
 def run_map_parent_clinic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parent primary-care clinic of every encounter row's department."""
     apply_job_settings(spark)
     return staging.map_parent_clinic(_src(spark, source_dir, "encounters"))
 
 
 def run_classify_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insurance class of every encounter row's coverage."""
     apply_job_settings(spark)
     return staging.classify_insurance(_src(spark, source_dir, "encounters"))
 
@@ -87,17 +95,20 @@ def treatment_appointments_from_sources(spark: SparkSession, source_dir: str,
 
 def run_treatment_appointments(spark: SparkSession, source_dir: str,
                                as_of: dt.date | str | None = None) -> DataFrame:
+    """Build and store the treatment-appointment mart; return it read back."""
     apply_job_settings(spark)
     return store_table(spark, treatment_appointments_from_sources(spark, source_dir, as_of),
                        "marts", "treatment_appointments")
 
 
 def run_latest_prior_ed_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each treatment-clinic appointment with the latest earlier emergency visit, or NULLs."""
     apply_job_settings(spark)
     return marts.latest_prior_ed_visit(_src(spark, source_dir, "encounters"))
 
 
 def run_appointments_with_prior_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Treatment-clinic appointments preceded by a buprenorphine order, with its latest time."""
     apply_job_settings(spark)
     return marts.appointments_with_prior_order(
         _src(spark, source_dir, "encounters"),
@@ -105,11 +116,13 @@ def run_appointments_with_prior_order(spark: SparkSession, source_dir: str) -> D
 
 
 def run_ed_visit_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's emergency visits numbered from the latest backwards."""
     apply_job_settings(spark)
     return marts.ed_visit_sequence(_src(spark, source_dir, "encounters"))
 
 
 def run_enrollment_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current enrollment row and snapshot row count per patient."""
     apply_job_settings(spark)
     return marts.enrollment_current_status(_src(spark, source_dir, "bridge_enrollment"))
 
@@ -117,11 +130,13 @@ def run_enrollment_current_status(spark: SparkSession, source_dir: str) -> DataF
 # --- linkage --------------------------------------------------------------------
 
 def run_best_death_match_per_mrn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best presumed death-index match per zero-padded chart number."""
     apply_job_settings(spark)
     return linkage.best_death_match_per_mrn(_src(spark, source_dir, "death_manifest"))
 
 
 def run_registry_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct patient to padded chart-number pairs over all registries."""
     apply_job_settings(spark)
     return linkage.registry_crosswalk(_src(spark, source_dir, "registry_members"))
 
@@ -140,6 +155,7 @@ def run_link_death_records(spark: SparkSession, source_dir: str, manifest_file:
 
 
 def run_link_death_records_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linked death records reduced to one best row per patient."""
     apply_job_settings(spark)
     return linkage.link_death_records_per_patient(_src(spark, source_dir, "death_manifest"),
                                                   _src(spark, source_dir, "registry_members"))
@@ -157,6 +173,7 @@ def run_patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataF
 # --- clinic visits -----------------------------------------------------------------
 
 def prepared_visits(spark: SparkSession, source_dir: str, visit_file: str | None = None) -> DataFrame:
+    """The visit file prepared for counting (date text without time, collapsed race flags)."""
     visits = (read_delimited(spark, visit_file, CLINIC_VISITS) if visit_file
               else _src(spark, source_dir, "clinic_visits"))
     return clinic.prepare_clinic_visits(visits)
@@ -180,11 +197,13 @@ def run_clinic_count_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_clinic_unique_patient_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct patients and visits by clinic, race and ethnicity and year, every subtotal marked."""
     apply_job_settings(spark)
     return clinic.clinic_unique_patient_cube(prepared_visits(spark, source_dir))
 
 
 def run_clinic_monthly_patient_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and distinct patients per clinic, race and ethnicity and month."""
     apply_job_settings(spark)
     return clinic.clinic_monthly_patient_counts(prepared_visits(spark, source_dir))
 
@@ -199,16 +218,19 @@ def _linked_and_staged(spark: SparkSession, source_dir: str, as_of=None) -> tupl
 
 
 def run_check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient ids repeated in the staged patients or the linked death records."""
     apply_job_settings(spark)
     return data_quality.check_unique_keys(*_linked_and_staged(spark, source_dir))
 
 
 def run_check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL patient-id counts of the staged patients and the linked death records."""
     apply_job_settings(spark)
     return data_quality.check_not_null_keys(*_linked_and_staged(spark, source_dir))
 
 
 def run_check_enrollment_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment statuses outside the accepted list, with their row counts."""
     apply_job_settings(spark)
     return data_quality.check_enrollment_status_values(_src(spark, source_dir, "bridge_enrollment"))
 
@@ -223,22 +245,26 @@ def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool
 
 def run_check_source_freshness(spark: SparkSession, source_dir: str,
                                as_of: dt.date | str | None = None) -> DataFrame:
+    """Newest load stamp, its age and pass/error for each substance-use table."""
     apply_job_settings(spark)
     tables = {name: _src(spark, source_dir, name) for name in SUBSTANCE_USE_TABLES}
     return data_quality.check_source_freshness(tables, as_of)
 
 
 def run_orphan_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and values referring to encounters, patients or providers that do not exist."""
     apply_job_settings(spark)
     return data_quality.orphan_reference_check(lambda name: _src(spark, source_dir, name))
 
 
 def run_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts for every column of every source table."""
     apply_job_settings(spark)
     return data_quality.null_profile({n: _src(spark, source_dir, n) for n in data_quality.PROFILED_TABLES})
 
 
 def run_duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every source table."""
     apply_job_settings(spark)
     return data_quality.duplicate_row_report(
         {n: _src(spark, source_dir, n) for n in data_quality.PROFILED_TABLES})
@@ -254,12 +280,14 @@ def run_quarantine_invalid_encounters(spark: SparkSession, source_dir: str) -> D
 
 
 def run_encounter_coverage_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounter ids carrying more than one distinct row."""
     apply_job_settings(spark)
     return data_quality.encounter_coverage_conflicts(_src(spark, source_dir, "encounters"))
 
 
 def run_late_arrival_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                             backfill_date: dt.date | str = data_quality.BACKFILL_DATE) -> DataFrame:
+    """Rows of past years loaded after the last full backfill, per table and year."""
     apply_job_settings(spark)
     tables = {n: _src(spark, source_dir, n) for n in ("encounters", "diagnoses", "medications", "flowsheets")}
     return data_quality.late_arrival_report(tables, as_of, backfill_date)
@@ -268,11 +296,13 @@ def run_late_arrival_report(spark: SparkSession, source_dir: str, as_of: dt.date
 # --- utilisation --------------------------------------------------------------------
 
 def run_encounter_counts_by_department_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, encounters and patients per department and year, sorted."""
     apply_job_settings(spark)
     return utilisation.encounter_counts_by_department_year(_src(spark, source_dir, "encounters"))
 
 
 def run_patient_encounter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-patient encounters, emergency visits, appointments and first and last contact."""
     apply_job_settings(spark)
     return utilisation.patient_encounter_summary(_src(spark, source_dir, "encounters"))
 
@@ -282,42 +312,50 @@ def _staged_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_payer_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct encounters per year and insurance class and their share of the year."""
     apply_job_settings(spark)
     return utilisation.payer_mix_by_year(_staged_encounters(spark, source_dir))
 
 
 def run_charges_by_insurance_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact charge totals per year and insurance class over distinct staged rows."""
     apply_job_settings(spark)
     return utilisation.charges_by_insurance_year(_staged_encounters(spark, source_dir))
 
 
 def run_provider_encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters and patients per visit provider and year, with provider details."""
     apply_job_settings(spark)
     return utilisation.provider_encounter_volume(_src(spark, source_dir, "encounters"),
                                                  _src(spark, source_dir, "providers"))
 
 
 def run_ed_arrivals_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct emergency arrivals by weekday and hour."""
     apply_job_settings(spark)
     return utilisation.ed_arrivals_by_weekday_hour(_src(spark, source_dir, "encounters"))
 
 
 def run_telehealth_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of face-to-face encounters delivered by telehealth."""
     apply_job_settings(spark)
     return utilisation.telehealth_share_by_month(_staged_encounters(spark, source_dir))
 
 
 def run_top_visit_reasons_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent visit reasons of each year."""
     apply_job_settings(spark)
     return utilisation.top_visit_reasons_by_year(_src(spark, source_dir, "encounters"))
 
 
 def run_department_los_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile stay per department and year."""
     apply_job_settings(spark)
     return utilisation.department_los_percentiles(_staged_encounters(spark, source_dir))
 
 
 def run_approx_distinct_patients_by_clinic_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients per parent clinic and month."""
     apply_job_settings(spark)
     return utilisation.approx_distinct_patients_by_clinic_month(_staged_encounters(spark, source_dir))
 
@@ -333,42 +371,50 @@ def _staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_distinct_diagnosis_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The diagnosis extract without exact repeated rows."""
     apply_job_settings(spark)
     return substance.distinct_diagnosis_rows(_src(spark, source_dir, "diagnoses"))
 
 
 def run_first_substance_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last diagnosis date and counts per patient and substance label."""
     apply_job_settings(spark)
     return substance.first_substance_diagnosis(_staged_diagnoses(spark, source_dir))
 
 
 def run_monthly_new_substance_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients first diagnosed with each substance label, per month."""
     apply_job_settings(spark)
     return substance.monthly_new_substance_patients(
         substance.first_substance_diagnosis(_staged_diagnoses(spark, source_dir)))
 
 
 def run_polysubstance_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with two or more substance labels in one calendar year."""
     apply_job_settings(spark)
     return substance.polysubstance_patients(_staged_diagnoses(spark, source_dir))
 
 
 def run_icd10_code_counts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnosis rows and patients per year and individual code."""
     apply_job_settings(spark)
     return substance.icd10_code_counts_by_year(_src(spark, source_dir, "diagnoses"))
 
 
 def run_approx_top_diagnosis_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes present in at least 1% of their year's diagnosis rows."""
     apply_job_settings(spark)
     return substance.approx_top_diagnosis_codes(_src(spark, source_dir, "diagnoses"))
 
 
 def run_ed_revisits_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each emergency visit with the next one and a 30-day revisit flag."""
     apply_job_settings(spark)
     return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"))
 
 
 def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each opioid-related emergency visit to the next buprenorphine order."""
     apply_job_settings(spark)
     return substance.ed_to_buprenorphine_days(_src(spark, source_dir, "encounters"),
                                               _staged_diagnoses(spark, source_dir),
@@ -376,6 +422,7 @@ def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_mortality_after_opioid_ed_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths within a year of each patient's first opioid-related emergency visit."""
     apply_job_settings(spark)
     deaths = linkage.link_death_records_per_patient(_src(spark, source_dir, "death_manifest"),
                                                     _src(spark, source_dir, "registry_members"))
@@ -384,17 +431,20 @@ def run_mortality_after_opioid_ed_visit(spark: SparkSession, source_dir: str) ->
 
 
 def run_buprenorphine_treatment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous buprenorphine treatment episodes per patient."""
     apply_job_settings(spark)
     return substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir))
 
 
 def run_treatment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each patient's first treatment episode lasted at least 90 days."""
     apply_job_settings(spark)
     return substance.treatment_retention(
         substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)))
 
 
 def run_patient_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One numbered timeline of encounters, diagnoses, orders and scores per patient."""
     apply_job_settings(spark)
     return substance.patient_event_timeline(
         _src(spark, source_dir, "encounters"), _staged_diagnoses(spark, source_dir),
@@ -411,6 +461,7 @@ def run_flowsheet_score_parse(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each appointment with the latest valid withdrawal score before it."""
     apply_job_settings(spark)
     return substance.latest_withdrawal_score_before_appointment(
         _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets"))
@@ -419,16 +470,19 @@ def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_d
 # --- landing ------------------------------------------------------------------------
 
 def run_land_enrollment(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Replace the stored enrollment snapshot, stamped with the run date."""
     apply_job_settings(spark)
     return landing.land_snapshot(spark, _src(spark, source_dir, "bridge_enrollment"), "bridge_enrollment", as_of)
 
 
 def run_land_patients(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Replace the stored patient snapshot, stamped with the run date."""
     apply_job_settings(spark)
     return landing.land_snapshot(spark, _src(spark, source_dir, "patients"), "patients", as_of)
 
 
 def run_land_providers(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Replace the stored provider list, stamped with the run date."""
     apply_job_settings(spark)
     return landing.land_snapshot(spark, _src(spark, source_dir, "providers"), "providers", as_of)
 
@@ -440,27 +494,32 @@ def _land_events(spark: SparkSession, source_dir: str, table: str, as_of, years)
 
 def run_land_encounters(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                         years: list[int] | None = None) -> DataFrame:
+    """Rewrite the requested years of the stored encounters (a backfill by default)."""
     return _land_events(spark, source_dir, "encounters", as_of, years)
 
 
 def run_land_diagnoses(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                        years: list[int] | None = None) -> DataFrame:
+    """Rewrite the requested years of the stored diagnoses (a backfill by default)."""
     return _land_events(spark, source_dir, "diagnoses", as_of, years)
 
 
 def run_land_flowsheets(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                         years: list[int] | None = None) -> DataFrame:
+    """Rewrite the requested years of the stored score flowsheets (a backfill by default)."""
     return _land_events(spark, source_dir, "flowsheets", as_of, years)
 
 
 def run_land_medications(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
                          years: list[int] | None = None) -> DataFrame:
+    """Rewrite the requested years of the stored medication orders (a backfill by default)."""
     return _land_events(spark, source_dir, "medications", as_of, years)
 
 
 def run_land_substance_use_registry(spark: SparkSession, source_dir: str,
                                     as_of: dt.date | str | None = None, mode: str = "current",
                                     table: str | None = None) -> DataFrame:
+    """Land the six substance-use tables and report rows stored per table and year."""
     apply_job_settings(spark)
     return landing.land_substance_use_registry(spark, lambda name: _src(spark, source_dir, name),
                                                as_of, mode, table)
@@ -468,6 +527,7 @@ def run_land_substance_use_registry(spark: SparkSession, source_dir: str,
 
 def run_refresh_current_year(spark: SparkSession, source_dir: str,
                              as_of: dt.date | str | None = None) -> DataFrame:
+    """Daily refresh: the run year of the event tables and both snapshots."""
     apply_job_settings(spark)
     return landing.refresh_current_year(spark, lambda name: _src(spark, source_dir, name), as_of)
 
@@ -499,21 +559,25 @@ def run_registry_models(spark: SparkSession, source_dir: str, as_of: dt.date | s
 
 
 def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opioid-related emergency visits with the next treatment-clinic appointment."""
     apply_job_settings(spark)
     return substance.ed_visit_followup_gap(_src(spark, source_dir, "encounters"),
                                            _staged_diagnoses(spark, source_dir))
 
 
 def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days covered by buprenorphine orders per patient and year."""
     apply_job_settings(spark)
     return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir))
 
 
 def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient stays with the next admission and a 30-day readmission flag."""
     apply_job_settings(spark)
     return utilisation.inpatient_readmissions_30d(_src(spark, source_dir, "encounters"))
 
 
 def run_appointment_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Treatment-clinic appointments per month and status, with shares."""
     apply_job_settings(spark)
     return utilisation.appointment_status_mix_by_month(_src(spark, source_dir, "encounters"))

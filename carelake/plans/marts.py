@@ -58,6 +58,7 @@ def emergency_visits(encounters: DataFrame, departments: Sequence[str] = ED_DEPA
 
 
 def buprenorphine_orders(orders: DataFrame, codes: Sequence[str] = BUPRENORPHINE_CODES) -> DataFrame:
+    """Orders of buprenorphine products (by exact ATC code)."""
     return orders.where(F.col("atc_code").isin(*codes))
 
 

@@ -67,6 +67,7 @@ FROM patients
 # --- encounters ---------------------------------------------------------------
 
 def length_of_stay_columns() -> list[Column]:
+    """Weekday of the contact date and the three stay lengths of an encounter row."""
     return [
         day_name(to_day("contact_date")).alias("day_of_week"),
         boundary_diff("minute", "hosp_admsn_time", "hosp_disch_time").alias("hosp_los_mins"),
@@ -76,6 +77,7 @@ def length_of_stay_columns() -> list[Column]:
 
 
 def visit_flag_columns() -> list[Column]:
+    """The three visit flags of an encounter row."""
     return [
         rules.left_before_roomed_flag().alias("left_before_roomed_flag"),
         rules.face_to_face_flag().alias("face_to_face_flag"),

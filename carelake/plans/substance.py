@@ -171,6 +171,7 @@ def opioid_ed_visits(encounters: DataFrame, staged_diagnoses: DataFrame) -> Data
 
 
 def buprenorphine_orders(staged_orders: DataFrame, codes: Sequence[str] = BUPRENORPHINE_CODES) -> DataFrame:
+    """Buprenorphine orders with a patient and an order time."""
     return staged_orders.where(F.col("atc_code").isin(*codes) & F.col("pat_id").isNotNull()
                                & F.col("order_inst").isNotNull())
 
@@ -229,6 +230,7 @@ def mortality_after_opioid_ed_visit(encounters: DataFrame, staged_diagnoses: Dat
 
 
 def mortality_after_opioid_ed_visit_sql(deaths_per_patient_sql: str) -> str:
+    """DuckDB statement of the mortality report over a statement of the per-patient deaths."""
     return f"""
 WITH f AS (SELECT pat_id, min(CAST(emer_adm_date AS DATE)) AS first_visit_date
            FROM ({_OPIOID_VISITS_SQL}) GROUP BY pat_id),

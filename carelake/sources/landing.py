@@ -37,12 +37,14 @@ REPORT_SCHEMA = T.StructType([
 
 
 def as_of_date(as_of: dt.date | str | None) -> dt.date:
+    """The run date: the given date (or ISO text), else today."""
     if as_of is None:
         return dt.date.today()
     return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
 
 
 def backfill_years(as_of: dt.date, first_year: int = FIRST_YEAR) -> list[int]:
+    """Every year from ``first_year`` to the run year."""
     return list(range(first_year, as_of.year + 1))
 
 
@@ -52,6 +54,7 @@ def stamp_load_date(df: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def landed_path(spark: SparkSession, table: str) -> str:
+    """Default location of a landed table under the shared folder."""
     return table_path(spark, "landed", table)
 
 

@@ -35,6 +35,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def source_path(source_dir: str, name: str) -> str:
+    """Location of extract ``name`` in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -66,6 +66,7 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, table: str,
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Start the query with the available-now trigger, wait for it, and raise its failure."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
