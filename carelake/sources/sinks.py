@@ -58,6 +58,16 @@ def spread_by(df: DataFrame, partition: Column) -> DataFrame:
     return df.repartitionByRange(partition, salt)
 
 
+def sink_year_partitioned(df: DataFrame, path: str, column: str = "year") -> None:
+    """Replace the whole table at ``path`` with one folder per value of ``column``.
+
+    Use ``refresh_partitions`` to rewrite some years and keep the others.
+    """
+    (spread_by(df, F.col(column))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", "snappy").partitionBy(column).parquet(path))
+
+
 def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: str = "year") -> None:
     """Rewrite only the requested ``years`` of a year-partitioned table.
 

@@ -21,3 +21,12 @@ def test_merge_keeps_repeats_of_untouched_keys(spark):
     stored = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
     batch = spark.createDataFrame([(2, "z")], "k long, v string")
     assert sorted(map(tuple, merge_by_key(stored, batch, "k").collect())) == [(1, "a"), (1, "a"), (2, "z")]
+
+
+def test_year_partitioned_sink_replaces_every_year(spark, tmp_path):
+    from carelake.sources.sinks import read_partitioned, sink_year_partitioned
+
+    path = str(tmp_path / "t")
+    sink_year_partitioned(spark.createDataFrame([(1, 2020), (2, 2021)], "k long, year int"), path)
+    sink_year_partitioned(spark.createDataFrame([(3, 2021)], "k long, year int"), path)
+    assert sorted(map(tuple, read_partitioned(spark, path).select("k", "year").collect())) == [(3, 2021)]
