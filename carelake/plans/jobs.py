@@ -83,42 +83,43 @@ def run_classify_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- treatment mart -----------------------------------------------------------
 
 def treatment_appointments_from_sources(spark: SparkSession, source_dir: str,
-                                        as_of: dt.date | str | None = None) -> DataFrame:
+                                        as_of: dt.date | str | None = None, bucket: str = "day") -> DataFrame:
     """The mart as one plan over the source tables (staging inlined)."""
     return marts.treatment_appointments(
         staging.stage_encounters(_src(spark, source_dir, "encounters")),
         staging.stage_medication_orders(_src(spark, source_dir, "medications")),
         _src(spark, source_dir, "bridge_enrollment"),
         staging.stage_patients(_src(spark, source_dir, "patients"), as_of),
+        bucket=bucket,
     )
 
 
 def run_treatment_appointments(spark: SparkSession, source_dir: str,
-                               as_of: dt.date | str | None = None) -> DataFrame:
+                               as_of: dt.date | str | None = None, bucket: str = "day") -> DataFrame:
     """Build and store the treatment-appointment mart; return it read back."""
     apply_job_settings(spark)
-    return store_table(spark, treatment_appointments_from_sources(spark, source_dir, as_of),
+    return store_table(spark, treatment_appointments_from_sources(spark, source_dir, as_of, bucket),
                        "marts", "treatment_appointments")
 
 
-def run_latest_prior_ed_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_latest_prior_ed_visit(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Each treatment-clinic appointment with the latest earlier emergency visit, or NULLs."""
     apply_job_settings(spark)
-    return marts.latest_prior_ed_visit(_src(spark, source_dir, "encounters"))
+    return marts.latest_prior_ed_visit(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
-def run_appointments_with_prior_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_appointments_with_prior_order(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Treatment-clinic appointments preceded by a buprenorphine order, with its latest time."""
     apply_job_settings(spark)
     return marts.appointments_with_prior_order(
         _src(spark, source_dir, "encounters"),
-        staging.stage_medication_orders(_src(spark, source_dir, "medications")))
+        staging.stage_medication_orders(_src(spark, source_dir, "medications")), bucket=bucket)
 
 
-def run_ed_visit_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ed_visit_sequence(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Each patient's emergency visits numbered from the latest backwards."""
     apply_job_settings(spark)
-    return marts.ed_visit_sequence(_src(spark, source_dir, "encounters"))
+    return marts.ed_visit_sequence(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
 def run_enrollment_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -407,18 +408,18 @@ def run_approx_top_diagnosis_codes(spark: SparkSession, source_dir: str) -> Data
     return substance.approx_top_diagnosis_codes(_src(spark, source_dir, "diagnoses"))
 
 
-def run_ed_revisits_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ed_revisits_30d(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Each emergency visit with the next one and a 30-day revisit flag."""
     apply_job_settings(spark)
-    return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"))
+    return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
-def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Days from each opioid-related emergency visit to the next buprenorphine order."""
     apply_job_settings(spark)
     return substance.ed_to_buprenorphine_days(_src(spark, source_dir, "encounters"),
                                               _staged_diagnoses(spark, source_dir),
-                                              _staged_orders(spark, source_dir))
+                                              _staged_orders(spark, source_dir), bucket=bucket)
 
 
 def run_mortality_after_opioid_ed_visit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,10 +431,10 @@ def run_mortality_after_opioid_ed_visit(spark: SparkSession, source_dir: str) ->
                                                      _staged_diagnoses(spark, source_dir), deaths)
 
 
-def run_buprenorphine_treatment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_buprenorphine_treatment_episodes(spark: SparkSession, source_dir: str, bucket: str = "month") -> DataFrame:
     """Continuous buprenorphine treatment episodes per patient."""
     apply_job_settings(spark)
-    return substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir))
+    return substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir), bucket=bucket)
 
 
 def run_treatment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,12 +444,12 @@ def run_treatment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)))
 
 
-def run_patient_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_patient_event_timeline(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """One numbered timeline of encounters, diagnoses, orders and scores per patient."""
     apply_job_settings(spark)
     return substance.patient_event_timeline(
         _src(spark, source_dir, "encounters"), _staged_diagnoses(spark, source_dir),
-        _src(spark, source_dir, "medications"), _src(spark, source_dir, "flowsheets"))
+        _src(spark, source_dir, "medications"), _src(spark, source_dir, "flowsheets"), bucket=bucket)
 
 
 def run_flowsheet_score_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,11 +461,11 @@ def run_flowsheet_score_parse(spark: SparkSession, source_dir: str) -> DataFrame
     return valid.unionByName(invalid)
 
 
-def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Each appointment with the latest valid withdrawal score before it."""
     apply_job_settings(spark)
     return substance.latest_withdrawal_score_before_appointment(
-        _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets"))
+        _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets"), bucket=bucket)
 
 
 # --- landing ------------------------------------------------------------------------
@@ -558,23 +559,23 @@ def run_registry_models(spark: SparkSession, source_dir: str, as_of: dt.date | s
     return mart
 
 
-def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Opioid-related emergency visits with the next treatment-clinic appointment."""
     apply_job_settings(spark)
     return substance.ed_visit_followup_gap(_src(spark, source_dir, "encounters"),
-                                           _staged_diagnoses(spark, source_dir))
+                                           _staged_diagnoses(spark, source_dir), bucket=bucket)
 
 
-def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str, bucket: str = "month") -> DataFrame:
     """Days covered by buprenorphine orders per patient and year."""
     apply_job_settings(spark)
-    return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir))
+    return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir), bucket=bucket)
 
 
-def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
     """Inpatient stays with the next admission and a 30-day readmission flag."""
     apply_job_settings(spark)
-    return utilisation.inpatient_readmissions_30d(_src(spark, source_dir, "encounters"))
+    return utilisation.inpatient_readmissions_30d(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
 def run_appointment_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,3 +78,11 @@ def test_tied_visits_take_highest_encounter_id_and_one_row_per_appointment(spark
     assert len(out) == 1
     assert out[100].emer_rsn_visit == "high"
     assert out[100].bridge_status == "Enrolled"
+
+
+def test_mart_does_not_depend_on_bucket_width(spark, sf_dir):
+    from carelake.plans import jobs
+
+    results = [sorted(map(tuple, jobs.treatment_appointments_from_sources(
+        spark, sf_dir, dt.date(2026, 12, 31), bucket=b).collect()), key=repr) for b in ("hour", "day", "year")]
+    assert results[0] == results[1] == results[2] and len(results[0]) > 0
