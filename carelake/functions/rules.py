@@ -245,6 +245,11 @@ def substance_labels(codes: str | Column = "current_icd10_list",
                      for label, cond in substance_conditions(codes, name)])
 
 
-def overdose_yn(codes: str | Column = "current_icd10_list") -> Column:
-    """'y' when the code list contains the overdose fragment, else 'n'."""
-    return F.when(contains(codes, OVERDOSE_FRAGMENT), F.lit("y")).otherwise(F.lit("n"))
+def overdose_yn(codes: str | Column = "current_icd10_list", fragment: str = OVERDOSE_FRAGMENT) -> Column:
+    """'y' when the code list contains ``fragment``, else 'n'.
+
+    The default fragment is a literal 'T.', so a code written without the dot
+    after the letter (such as 'T40.1X1A') does not count; pass another
+    fragment, such as 'T40', to flag those.
+    """
+    return F.when(contains(codes, fragment), F.lit("y")).otherwise(F.lit("n"))

@@ -208,7 +208,7 @@ FROM encounters
 
 # --- diagnoses ----------------------------------------------------------------
 
-def stage_diagnoses(diagnoses: DataFrame) -> DataFrame:
+def stage_diagnoses(diagnoses: DataFrame, overdose_fragment: str = rules.OVERDOSE_FRAGMENT) -> DataFrame:
     """One row per diagnosis row and matching substance label, with an overdose flag.
 
     The labels are computed as a fixed array in one projection, exploded and
@@ -221,7 +221,7 @@ def stage_diagnoses(diagnoses: DataFrame) -> DataFrame:
                     F.explode(rules.substance_labels()).alias("substance_type"),
                     F.col("current_icd10_list").alias("icd10"),
                     to_day("contact_date").alias("dx_date"),
-                    rules.overdose_yn().alias("overdose_yn"))
+                    rules.overdose_yn(fragment=overdose_fragment).alias("overdose_yn"))
             .where(F.col("substance_type").isNotNull()))
 
 

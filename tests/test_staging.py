@@ -107,3 +107,10 @@ def test_stage_medication_orders_drops_canceled_and_null(spark):
     out = staging.stage_medication_orders(spark.createDataFrame(rows, MEDICATIONS)).collect()
     assert sorted(r.order_status_nm for r in out) == ["Sent", "canceled"]
     assert len(out[0]) == 11
+
+
+def test_overdose_fragment_is_a_parameter(spark):
+    # Made-up diagnosis for the test.
+    df = _diagnoses(spark, [{"current_icd10_list": "T40.1X1A", "dx_name": "heroin poisoning"}])
+    assert [r.overdose_yn for r in staging.stage_diagnoses(df).collect()] == ["n"]
+    assert [r.overdose_yn for r in staging.stage_diagnoses(df, overdose_fragment="T40").collect()] == ["y"]
