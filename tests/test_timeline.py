@@ -115,3 +115,35 @@ def test_running_max_exclusive(spark):
         for r in ordered:
             assert got[r[2]] == best
             best = r[2] if best is None else max(best, r[2])
+
+
+def test_hot_day_is_split_and_results_do_not_change(spark):
+    from carelake.operators.timeline import bucket_column
+
+    rnd = random.Random(21)
+    day = dt.datetime(2021, 6, 1)
+    left = [("hot", day + dt.timedelta(minutes=rnd.randrange(0, 600)), i) for i in range(200)]
+    left += [("cold", day + dt.timedelta(days=rnd.randrange(0, 5)), 200 + i) for i in range(20)]
+    right = [("hot", day + dt.timedelta(minutes=rnd.randrange(0, 600)), 1000 + j, rnd.choice(["x", None]))
+             for j in range(200)]
+    right += [("cold", day + dt.timedelta(days=rnd.randrange(0, 5), hours=3), 2000 + j, "c") for j in range(20)]
+    ldf = spark.createDataFrame(left, "k string, ts timestamp_ntz, i long")
+    rdf = spark.createDataFrame(right, "k string, rts timestamp_ntz, j long, p string")
+
+    marked = bucket_column(ldf, ["k"], "ts", "day", hot_bucket_rows=50)
+    hot_buckets = marked.where("k = 'hot'").select("_bucket").distinct().count()
+    cold_buckets = marked.where("k = 'cold'").select("_bucket").distinct().count()
+    assert hot_buckets > 50 and cold_buckets <= 5
+
+    split = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found", hot_bucket_rows=50)
+    whole = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found", hot_bucket_rows=None)
+    as_map = lambda df: {r.i: (None if r.found is None else tuple(r.found)) for r in df.collect()}
+    got = as_map(split)
+    assert got == as_map(whole)
+    want = _brute_backward(left, right, True)
+    assert got == want
+    numbered = sequence_number(ldf, ["k"], "ts", [F.col("ts"), F.col("i")], "seq", hot_bucket_rows=50)
+    for key in ("hot", "cold"):
+        ordered = sorted((r for r in left if r[0] == key), key=lambda r: (r[1], r[2]))
+        seqs = {r.i: r.seq for r in numbered.where(F.col("k") == key).collect()}
+        assert [seqs[r[2]] for r in ordered] == list(range(1, len(ordered) + 1))
