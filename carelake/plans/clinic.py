@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.rules import collapse_race_flags
-from carelake.functions.scalar import first_token, month_start
+from carelake.functions.scalar import first_token, month_start, parse_date
 
 CUBE_KEYS = ("department_name", "raceth", "contact_year")
 
@@ -41,7 +41,7 @@ VISIT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def visit_day(text: str = "contact_date", fmt: str = VISIT_DATE_FORMAT, shape: str = VISIT_DATE_SHAPE):
     """The visit date text read strictly in ``fmt``; NULL when it has another shape or is no real date."""
     c = F.col(text)
-    return F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(fmt)).cast("date"))
+    return F.when(c.rlike(shape), parse_date(c, fmt))
 
 
 def _with_year(prepared: DataFrame) -> DataFrame:
