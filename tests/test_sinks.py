@@ -30,3 +30,30 @@ def test_year_partitioned_sink_replaces_every_year(spark, tmp_path):
     sink_year_partitioned(spark.createDataFrame([(1, 2020), (2, 2021)], "k long, year int"), path)
     sink_year_partitioned(spark.createDataFrame([(3, 2021)], "k long, year int"), path)
     assert sorted(map(tuple, read_partitioned(spark, path).select("k", "year").collect())) == [(3, 2021)]
+
+
+def _model_merge(stored, batch):
+    """Plain-Python statement of the upsert rules."""
+    batch_rows = sorted(set(batch), key=repr)
+    batch_keys = {k for k, _ in batch_rows if k is not None}
+    kept = [r for r in stored if r[0] is None or r[0] not in batch_keys]
+    stored_unkeyed = {r for r in stored if r[0] is None}
+    added = [r for r in batch_rows if r[0] is not None]
+    added += [r for r in batch_rows if r[0] is None and r not in stored_unkeyed]
+    return sorted(kept + added, key=repr)
+
+
+def test_merge_matches_model_on_random_rows(spark):
+    import random
+
+    rnd = random.Random(17)
+    for trial in range(4):
+        stored = [(rnd.choice([1, 2, 3, 4, None]), rnd.choice(["a", "b", None])) for _ in range(25)]
+        batch = [(rnd.choice([2, 4, 5, None]), rnd.choice(["a", "c", None])) for _ in range(12)]
+        s_df = spark.createDataFrame(stored, "k long, v string")
+        b_df = spark.createDataFrame(batch, "k long, v string")
+        merged = merge_by_key(s_df, b_df, "k")
+        got = sorted(map(tuple, merged.collect()), key=repr)
+        assert got == _model_merge(stored, batch), trial
+        again = sorted(map(tuple, merge_by_key(merged, b_df, "k").collect()), key=repr)
+        assert again == got, trial
