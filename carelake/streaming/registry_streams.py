@@ -10,8 +10,8 @@ progress in a checkpoint under the shared folder and writes exactly once:
   key inside ``foreachBatch``, so a replayed micro-batch rewrites the same
   rows;
 * the treatment mart appends each batch to per-patient-bucket history
-  tables (a replay overwrites its own batch folder) and rebuilds the mart
-  only for the patient buckets the batch touched.
+  tables (a replay overwrites its own batch folder) and recomputes the mart
+  rows of the batch's patients only, reading just their buckets.
 
 ``run_until_caught_up`` runs a query with the available-now trigger and
 waits for it, which is how a scheduled job drains its backlog; a long-lived
@@ -21,6 +21,7 @@ deployment would use a processing-time trigger instead.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -35,10 +36,10 @@ from carelake.sources.sinks import spread_by, upsert_keyed_table
 from carelake.sources.tables import read_source
 
 #: Number of patient buckets the streaming mart is partitioned by.
-MART_BUCKETS = 32
+MART_BUCKETS = 256
 #: Version of the streams' state layout; a change to a stream's query or
 #: state starts it from a fresh checkpoint instead of an incompatible one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -192,7 +193,14 @@ def _mart_batch(home: str, static_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_dir: str) -> None:
-    """Append a micro-batch to the history tables and rebuild the mart of its patient buckets."""
+    """Append a micro-batch to the history tables and rebuild the mart rows of its patients.
+
+    Every mart row depends on one patient's history only, so only the
+    batch's patients are recomputed: their history is read from the touched
+    patient buckets (partition pruning) and cut to those patients (semi
+    join).  In each touched mart bucket their old rows are replaced by the
+    new ones, through a staging folder because the bucket is also read.
+    """
     for kind in ("encounters", "medications"):
         part = rows.where(F.col("_kind") == kind).drop("_kind")
         columns = SOURCE_SCHEMAS[kind].fieldNames()
@@ -202,24 +210,34 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_d
     touched = sorted(r[0] for r in rows.select("pat_bucket").distinct().collect())
     if not touched:
         return
+    patients = rows.where(F.col("pat_id").isNotNull()).select("pat_id").distinct()
 
     def history(kind: str) -> DataFrame:
         path = f"{home}/history/{kind}"
         if not _table_exists(spark, path):
             return spark.createDataFrame([], SOURCE_SCHEMAS[kind])
         return (spark.read.parquet(path).where(F.col("pat_bucket").isin(touched))
+                .join(patients, "pat_id", "left_semi")
                 .select(*SOURCE_SCHEMAS[kind].fieldNames()))
 
     def static(name: str) -> DataFrame:
-        return read_source(spark, static_dir, name).where(_patient_bucket().isin(touched))
+        return (read_source(spark, static_dir, name).where(_patient_bucket().isin(touched))
+                .join(patients, "pat_id", "left_semi"))
 
-    mart = marts.treatment_appointments(
+    fresh = marts.treatment_appointments(
         staging.stage_encounters(history("encounters")),
         staging.stage_medication_orders(history("medications")),
         static("bridge_enrollment"), staging.stage_patients(static("patients")))
-    (spread_by(mart.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pat_bucket").parquet(f"{home}/mart"))
+    mart_path = f"{home}/mart"
+    if _table_exists(spark, mart_path):
+        kept = (spark.read.parquet(mart_path).where(F.col("pat_bucket").isin(touched))
+                .join(patients, "pat_id", "left_anti").select(*marts.MART_COLUMNS))
+        fresh = kept.unionByName(fresh.select(*marts.MART_COLUMNS))
+    staged = f"{home}/mart_staging/{uuid.uuid4().hex}"
+    (spread_by(fresh.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
+     .write.partitionBy("pat_bucket").parquet(staged))
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pat_bucket").parquet(mart_path))
 
 
 def streaming_treatment_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -87,3 +87,36 @@ def test_staging_stream_appends_each_file_once(spark, tmp_path):
     out = registry_streams.streaming_encounter_staging(spark, landing)
     assert sorted(r.pat_enc_csn_id for r in out.collect()) == [1, 1, 2, 3]
     assert out.where("day_of_week IS NULL").count() == 0
+
+
+def test_mart_stream_keeps_untouched_patients(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    base = dt.datetime(2023, 5, 1)
+
+    def enc(pat, csn, dept, appt=None, ed=None):
+        row = {f: None for f in schemas.ENCOUNTERS.fieldNames()}
+        row.update(pat_id=pat, pat_enc_csn_id=csn, department_name=dept, appt_time=appt, emer_adm_date=ed,
+                   contact_date=appt or ed, loaded_at=dt.date(2023, 6, 1))
+        return tuple(row[f] for f in schemas.ENCOUNTERS.fieldNames())
+
+    def order(pat):
+        return (pat, None, base, None, None, None, None, "Sent", None, "N07BC51", None, dt.date(2023, 6, 1))
+
+    # Made-up histories of two patients for the test; a later file touches only patient A.
+    _write_extract(spark, landing, "encounters-1.parquet",
+                   [enc("A", 10, "HARBOR START", appt=base + dt.timedelta(days=10)),
+                    enc("A", 1, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=2)),
+                    enc("B", 20, "HARBOR START", appt=base + dt.timedelta(days=9)),
+                    enc("B", 2, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=3))], schemas.ENCOUNTERS)
+    _write_extract(spark, landing, "medications-1.parquet", [order("A"), order("B")], schemas.MEDICATIONS)
+    _write_extract(spark, landing, "patients.parquet", [], schemas.PATIENTS)
+    _write_extract(spark, landing, "bridge_enrollment.parquet", [], schemas.BRIDGE_ENROLLMENT)
+    first = {r.pat_id: r.emer_adm_date for r in registry_streams.streaming_treatment_alerts(spark, landing).collect()}
+    assert first == {"A": base + dt.timedelta(days=2), "B": base + dt.timedelta(days=3)}
+
+    _write_extract(spark, landing, "encounters-2.parquet",
+                   [enc("A", 3, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=7))], schemas.ENCOUNTERS)
+    rows = registry_streams.streaming_treatment_alerts(spark, landing).collect()
+    assert sorted((r.pat_id, r.emer_adm_date) for r in rows) == [
+        ("A", base + dt.timedelta(days=7)), ("B", base + dt.timedelta(days=3))]
