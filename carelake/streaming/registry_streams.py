@@ -35,8 +35,10 @@ from carelake.sources.schemas import SOURCE_SCHEMAS
 from carelake.sources.sinks import spread_by, upsert_keyed_table
 from carelake.sources.tables import read_source
 
-#: Number of patient buckets the streaming mart is partitioned by.
-MART_BUCKETS = 256
+#: Default number of patient buckets of the streaming mart's history and mart tables.
+#: More buckets let a small micro-batch read a smaller share of the history; the count
+#: is part of the stream's state folder, so a given history always keeps its own.
+MART_BUCKETS = 64
 #: Version of the streams' state layout; a change to a stream's query or
 #: state starts it from a fresh checkpoint instead of an incompatible one.
 STATE_VERSION = 3
@@ -180,19 +182,19 @@ def streaming_enrollment_upsert(spark: SparkSession, landing_dir: str) -> DataFr
 
 # --- the treatment mart, maintained incrementally ------------------------------------------
 
-def _patient_bucket(n: int = MART_BUCKETS):
+def _patient_bucket(n: int):
     return F.pmod(F.xxhash64(F.col("pat_id")), F.lit(n)).cast("int")
 
 
-def _mart_batch(home: str, static_dir: str) -> Callable[[DataFrame, int], None]:
+def _mart_batch(home: str, static_dir: str, buckets: int) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("pat_bucket", _patient_bucket()).withColumn("batch_id", F.lit(batch_id))
-        _store_and_rebuild(spark, rows, home, static_dir)
+        rows = batch.withColumn("pat_bucket", _patient_bucket(buckets)).withColumn("batch_id", F.lit(batch_id))
+        _store_and_rebuild(spark, rows, home, static_dir, buckets)
     return apply
 
 
-def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_dir: str) -> None:
+def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_dir: str, buckets: int) -> None:
     """Append a micro-batch to the history tables and rebuild the mart rows of its patients.
 
     Every mart row depends on one patient's history only, so only the
@@ -221,7 +223,7 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_d
                 .select(*SOURCE_SCHEMAS[kind].fieldNames()))
 
     def static(name: str) -> DataFrame:
-        return (read_source(spark, static_dir, name).where(_patient_bucket().isin(touched))
+        return (read_source(spark, static_dir, name).where(_patient_bucket(buckets).isin(touched))
                 .join(patients, "pat_id", "left_semi"))
 
     fresh = marts.treatment_appointments(
@@ -234,13 +236,13 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_d
                 .join(patients, "pat_id", "left_anti").select(*marts.MART_COLUMNS))
         fresh = kept.unionByName(fresh.select(*marts.MART_COLUMNS))
     staged = f"{home}/mart_staging/{uuid.uuid4().hex}"
-    (spread_by(fresh.withColumn("pat_bucket", _patient_bucket()), F.col("pat_bucket"))
+    (spread_by(fresh.withColumn("pat_bucket", _patient_bucket(buckets)), F.col("pat_bucket"))
      .write.partitionBy("pat_bucket").parquet(staged))
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pat_bucket").parquet(mart_path))
 
 
-def streaming_treatment_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def streaming_treatment_alerts(spark: SparkSession, landing_dir: str, buckets: int = MART_BUCKETS) -> DataFrame:
     """The treatment mart kept current as encounter and order extracts arrive.
 
     A late emergency visit or order rebuilds the mart rows of its patient's
@@ -251,8 +253,8 @@ def streaming_treatment_alerts(spark: SparkSession, landing_dir: str) -> DataFra
     enc = read_extract_stream(spark, landing_dir, "encounters").withColumn("_kind", F.lit("encounters"))
     med = read_extract_stream(spark, landing_dir, "medications").withColumn("_kind", F.lit("medications"))
     both = enc.unionByName(med, allowMissingColumns=True)
-    home = stream_home(spark, "treatment_appointments", landing_dir)
-    run_until_caught_up(both.writeStream.foreachBatch(_mart_batch(home, landing_dir)),
+    home = stream_home(spark, f"treatment_appointments-b{buckets}", landing_dir)
+    run_until_caught_up(both.writeStream.foreachBatch(_mart_batch(home, landing_dir, buckets)),
                         f"{home}/checkpoint")
     if not _table_exists(spark, f"{home}/mart"):
         return spark.createDataFrame([], marts.treatment_appointments(
