@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
@@ -83,9 +81,8 @@ def test_year_folders_aligned_by_name(spark, tmp_path):
     assert got == [(1, 2015, None), (2, 2016, None), (3, 2017, "c")]
 
 
-def test_delimited_extract_binds_by_name_and_nulls_tokens(spark):
-    folder = tempfile.mkdtemp(prefix="carelake-tsv-")
-    path = os.path.join(folder, "visits.txt")
+def test_delimited_extract_binds_by_name_and_nulls_tokens(spark, tmp_path):
+    path = str(tmp_path / "visits.txt")
     # Made-up visit rows for the test, with columns in a different order than declared.
     with open(path, "w") as fh:
         fh.write("PAT_ENC_CSN_ID\tPAT_ID\tCONTACT_DATE\tDEPARTMENT_NAME\tWHITE_FLAG\n")
@@ -116,11 +113,10 @@ def test_registry_report_counts_requested_years(spark, tmp_path):
                                                root=root).count() == 0
 
 
-def test_delimited_extract_rejects_missing_required_value(spark):
+def test_delimited_extract_rejects_missing_required_value(spark, tmp_path):
     import pytest
 
-    folder = tempfile.mkdtemp(prefix="carelake-tsv-")
-    path = os.path.join(folder, "visits.txt")
+    path = str(tmp_path / "visits.txt")
     # Made-up visit rows for the test; the second lacks its required encounter id.
     with open(path, "w") as fh:
         fh.write("PAT_ID\tPAT_ENC_CSN_ID\n")
