@@ -166,7 +166,7 @@ def run_patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataF
     """Patients grouped by chart numbers they share, transitively."""
     apply_job_settings(spark)
     pairs = linkage.registry_crosswalk(_src(spark, source_dir, "registry_members"))
-    comps = bipartite_components(pairs, "pat_id", "pat_mrn_id", name="patient_identity_clusters")
+    comps = bipartite_components(pairs, "pat_id", "pat_mrn_id")
     return comps.select("pat_id", F.col("component").alias("cluster_id"),
                         F.col("n_left").alias("n_patients"), F.col("n_right").alias("n_mrns"))
 

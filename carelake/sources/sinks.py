@@ -39,6 +39,17 @@ def store_table(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder under the shared folder and return it read back.
+
+    Later steps start from the stored files, so a lost executor never makes
+    them replay the plan that built ``df``, and several steps can share it.
+    """
+    path = table_path(df.sparkSession, "_work", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` as a temporary view; it is recomputed on every read."""
     df.createOrReplaceTempView(name)

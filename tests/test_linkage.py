@@ -65,7 +65,7 @@ def test_components_match_union_find(spark):
         groups.setdefault(find("L" + p), set()).add(p)
     want = {p: min(g) for g in groups.values() for p in g}
     df = spark.createDataFrame(edges, "p string, m string")
-    got = {r.p: r.component for r in bipartite_components(df, "p", "m", name="test").collect()}
+    got = {r.p: r.component for r in bipartite_components(df, "p", "m").collect()}
     assert got == want
     assert got["c9"] == "c0"
 
@@ -87,6 +87,15 @@ def test_long_chain_settles_in_few_rounds(spark):
     n = 300
     edges = [(f"p{i:04d}", f"m{i:04d}") for i in range(n)] + [(f"p{i + 1:04d}", f"m{i:04d}") for i in range(n - 1)]
     df = spark.createDataFrame(edges, "p string, m string")
-    got = bipartite_components(df, "p", "m", name="chain", max_rounds=25).collect()
+    got = bipartite_components(df, "p", "m").collect()
     assert {r.component for r in got} == {"p0000"}
     assert {(r.n_left, r.n_right) for r in got} == {(n, n)}
+
+
+def test_chain_rising_outwards_from_the_middle_settles(spark):
+    # The smallest id sits at one end and the others rise outwards from the middle.
+    n = 221
+    order = [0] + sorted(range(1, n), key=lambda i: (i % 2 == 0, -i if i % 2 else i))
+    edges = [(order[i], i) for i in range(n)] + [(order[i + 1], i) for i in range(n - 1)]
+    got = bipartite_components(spark.createDataFrame(edges, "p long, m long"), "p", "m").collect()
+    assert {(r.component, r.n_left, r.n_right) for r in got} == {(0, n, n)}
