@@ -27,7 +27,7 @@ LABELLED_SAMPLE = 10_000
 #: Words and beginnings of words that tell the labelled documents apart best.
 VOCABULARY = 150
 FOLDS = 4
-RIDGE = 1.0
+RIDGE = 0.1
 #: A document is toxic when the last category's probability reaches this.
 THRESHOLD = 0.5
 

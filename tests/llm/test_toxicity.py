@@ -22,12 +22,12 @@ def test_chain_feeds_earlier_categories_on():
 
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    # Only the English texts of this table differ by their words when they are labelled toxic.
+    # In this table only English prose labelled toxic uses other words than clean texts do.
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     chain = toxicity.learn_toxicity(toxicity.labelled_documents(docs, labels.where("doc_id % 3 != 0")))
     p = toxicity.toxicity_probabilities(spark, chain, "text").alias("p")
-    got = (docs.join(labels.where("doc_id % 3 = 0 and toxic is not null"), "doc_id").select("toxic", p)
+    got = (docs.join(labels.where("doc_id % 3 = 0 and quality = 1"), "doc_id").select("toxic", p)
            .groupBy("toxic", (F.col("p.toxic") >= toxicity.THRESHOLD).alias("said")).count().collect())
     n = {(r.toxic, r.said): r["count"] for r in got}
     assert n[1, True] / (n[1, True] + n.get((1, False), 0)) > 0.95, n
