@@ -17,14 +17,15 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from carelake.sources.sinks import store_work_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 #: Bytes of text in a block.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Added to every piece's count, so that no piece is impossible.
 PIECE_PRIOR = 0.1
 #: The end of a text counts as a word; no other word holds a white-space byte.
@@ -101,18 +102,19 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> D
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            columns = [pa.array([uuid.uuid4().hex]), *(pa.array([x]) for x in (ids, learned, sizes)),
+            columns = [pa.array([next(numbers)]), *(pa.array([x]) for x in (ids, learned, sizes)),
                        pa.array([uses.tobytes()], pa.binary()), pa.array([list(index)], pa.list_(pa.binary())),
                        pa.array([counts.tolist()], pa.list_(pa.int64()))]
             return pa.RecordBatch.from_arrays(
                 [c.cast(t) for c, t in zip(columns, kinds)],
                 ["block", "ids", "learned", "sizes", "uses", "words", "counts"])
 
-        kinds, held = None, 0
+        # Numbers of a task's own, so that no two blocks share one.
+        numbers, kinds, held = count(TaskContext.get().partitionId() << 32), None, 0
         index: dict[bytes, int] = {}
         ids, learned, sizes, uses, counts = [], [], [], array("i"), np.zeros(0, np.int64)
         for batch in batches:
-            kinds = [pa.string(), pa.list_(batch.schema.field(0).type), pa.list_(pa.bool_()), pa.list_(pa.int64()),
+            kinds = [pa.int64(), pa.list_(batch.schema.field(0).type), pa.list_(pa.bool_()), pa.list_(pa.int64()),
                      pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             for doc_id, text, learn_it in zip(*batch.columns):
                 found = words(text.as_py()) + [END]
@@ -138,7 +140,7 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> D
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                          F.coalesce(learn, F.lit(False)).alias("learn"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(gather, f"block string, ids array<{kind}>, learned array<boolean>, sizes array<long>, "
+    return source.mapInArrow(gather, f"block long, ids array<{kind}>, learned array<boolean>, sizes array<long>, "
                                      "uses binary, words array<binary>, counts array<long>")
 
 
