@@ -6,10 +6,10 @@ take effect: rejected documents are gone for all later stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, language, simhash, toxicity
+from carelake.llm import bpe, language, mixing, simhash, toxicity
 from carelake.sources.sinks import store_work_table
 
 #: A language must hold at least this share of the probability.
@@ -31,15 +31,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The document with the smallest id of every near-duplicate group; rows that repeat it or have no id go."""
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    first = Window.partitionBy("doc_id").orderBy("doc_id")
+    return (docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(first))
+            .where("_row = 1").select(*docs.columns))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The documents as often as the mix to the sources' target weights uses them: never, or up to three times."""
+    mixed = mixing.mix_documents(docs.select("doc_id", "text", F.array("source").alias("sources")))
+    uses = mixed.where("uses > 0").groupBy("doc_id").agg(F.max("uses").alias("_uses"))
+    return (docs.join(uses, "doc_id").withColumn("_use", F.explode(F.array_repeat(F.lit(0), F.col("_uses"))))
+            .select(*docs.columns))
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Token ids of every document of the mix."""
+    return bpe.encode_documents(docs, bpe.read_ranks())
 
 
 STAGES = [
     ("toxicity", drop_toxic),
     ("language", keep_known_languages),
     ("near_duplicates", keep_one_of_each_group),
+    ("mix", mix_sources),
+    ("tokens", encode_tokens),
 ]
 
 
