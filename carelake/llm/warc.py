@@ -32,6 +32,8 @@ from carelake.sources.sinks import store_work_table
 ARCHIVE_BYTES = 1 << 30
 #: Ranges at most this far apart are read together, up to so many bytes.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: Bytes of records that a task reads, about.
+TASK_BYTES = 16 << 20
 #: Date of the records: a fixed one keeps repeated runs alike.
 RECORD_DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -148,8 +150,10 @@ def read_archives(records: DataFrame, folder: str) -> DataFrame:
                                                                          pa.string(), pa.binary()))],
                             ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
-    stretch = (F.col("offset") / (8 * READ_BYTES)).cast("long")
-    return (records.select("archive", "offset", "length").repartition("archive", stretch)
+    # Index rows are tiny, what they point to is not: the bytes to read decide the number of tasks.
+    tasks = -(-(records.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    stretch = (F.col("offset") / READ_BYTES).cast("long")
+    return (records.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset")
             .mapInArrow(read, "page_id long, record_type string, refers_to long, payload_bytes long, "
                               "payload_digest string, payload binary"))
