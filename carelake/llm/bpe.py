@@ -35,40 +35,49 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded stretches of text a worker remembers before it starts afresh.
 REMEMBERED = 1_200_000
 
+#: Ranks behind every pair of the vocabulary.
+_NO_PAIR = 1 << 40
+
 #: A single space between two other characters always opens a pre-token, so text may be cut there.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
 class RankQueue:
-    """Positions by merge rank, lowest rank and then leftmost position first."""
+    """Positions by merge rank, lowest rank and then leftmost position first.
+
+    ``top`` marks the words in use, and a word the ranks in use; both are plain integers.
+    """
+
+    __slots__ = ("shift", "mask", "top", "words", "buckets")
 
     def __init__(self, n_ranks: int) -> None:
-        self.width = isqrt(n_ranks) + 1
+        self.shift = (isqrt(n_ranks) + 1).bit_length()
+        self.mask = (1 << self.shift) - 1
         self.top = 0
-        self.words: dict[int, int] = {}
+        self.words = [0] * ((n_ranks >> self.shift) + 1)
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word, bit = divmod(rank, self.width)
-        self.words[word] = self.words.get(word, 0) | 1 << bit
-        self.top |= 1 << word
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
+        else:
+            self.buckets[rank] = [position]
+            word = rank >> self.shift
+            self.words[word] |= 1 << (rank & self.mask)
+            self.top |= 1 << word
 
     def pop(self) -> tuple[int, int]:
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
-        rank = word * self.width + (bits & -bits).bit_length() - 1
+        rank = (word << self.shift) + (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits = bits & (bits - 1)
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.words[word] = bits = bits & (bits - 1)
+        if not bits:
+            self.top &= self.top - 1
+        return rank, bucket[0]
 
 
 class Encoder(dict):
@@ -77,6 +86,7 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.queue = RankQueue(len(ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.merged: dict[str, bytes] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -86,30 +96,42 @@ class Encoder(dict):
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        n = len(piece)
-        after = list(range(1, n + 2))
-        before = list(range(-1, n))
-        queue = RankQueue(len(ranks))
-        pair = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)] + [-1]
-        for i, rank in enumerate(pair):
-            if rank >= 0:
-                queue.push(rank, i)
+        rank_of, n = ranks.get, len(piece)
+        after, before = list(range(1, n + 3)), list(range(-1, n + 2))
+        # Rank of the pair that starts at a position; the last two entries stand for "before the first" and "no pair".
+        pair = [rank_of(piece[i:i + 2], _NO_PAIR) for i in range(n - 1)] + [_NO_PAIR, _NO_PAIR]
+        queue = self.queue  # empty again after every pre-token
+        push, pop = queue.push, queue.pop
+        # Only a pair that ranks before both neighbours can be next; the others wait until a neighbour has merged.
+        left = _NO_PAIR
+        for i in range(n - 1):
+            rank = pair[i]
+            if rank < left and rank <= pair[i + 1]:
+                push(rank, i)
+            left = rank
         while queue.top:
-            rank, i = queue.pop()
+            rank, i = pop()
             if pair[i] != rank:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
             before[end] = i
-            pair[gone] = -1
-            pair[i] = rank = ranks.get(piece[i:after[end]], -1) if end < n else -1
-            if rank >= 0:
-                queue.push(rank, i)
+            pair[gone] = _NO_PAIR
+            own = pair[i] = rank_of(piece[i:after[end]], _NO_PAIR) if end < n else _NO_PAIR
+            right = pair[end] if end < n else _NO_PAIR
+            left = _NO_PAIR
             if i:
-                left = before[i]
-                pair[left] = rank = ranks.get(piece[left:end], -1)
-                if rank >= 0:
-                    queue.push(rank, left)
+                j = before[i]
+                left = pair[j] = rank_of(piece[j:end], _NO_PAIR)
+                further = pair[before[j]] if j else _NO_PAIR
+                if left < further and left <= own:
+                    push(left, j)
+                elif further <= left and further < _NO_PAIR and (before[j] == 0 or further < pair[before[before[j]]]):
+                    push(further, before[j])
+            if own < left and own <= right:
+                push(own, i)
+            elif right < own and right <= pair[after[end]]:
+                push(right, end)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i:after[i]]])
