@@ -13,9 +13,9 @@ operators therefore split each key's history into time buckets:
 
 Every step is a built-in Spark operator; no data reaches the driver.  The
 bucket width (``bucket``) trades the size of the largest task against the
-size of the summary; a day keeps a chart with years of history in thousands
-of small tasks, and a (key, day) with more than ``HOT_BUCKET_ROWS`` rows is
-cut into minutes, so even one key's burst on one day is spread out.
+size of the summary.  It is the same for every key: an hour keeps even a
+chart's burst of rows on one day in many small groups, and no row needs to be
+counted beforehand.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_UNITS = ("year", "quarter", "month", "week", "day", "hour")
+BUCKET_UNITS = ("year", "quarter", "month", "week", "day", "hour", "minute")
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -39,43 +39,17 @@ def _combine(agg: str, local: Column, carry: Column) -> Column:
 
 
 BUCKET_COLUMN = "_bucket"
-#: A (key, bucket) with more rows than this is split into finer buckets.
-HOT_BUCKET_ROWS = 1_000_000
-#: Hot (key, bucket) pairs are broadcast to the split only up to this many entries
-#: (there are at most total rows / HOT_BUCKET_ROWS of them); beyond it they are joined.
-MAX_BROADCAST_HOT_BUCKETS = 200_000
-
-
-def bucket_column(df: DataFrame, key: Sequence[str], ts: str, bucket: str = "day",
-                  hot_bucket_rows: int | None = HOT_BUCKET_ROWS, hot_bucket: str = "minute") -> DataFrame:
-    """Add the bucket column: the start of each row's time bucket.
-
-    A (key, bucket) holding more than ``hot_bucket_rows`` rows is cut into
-    ``hot_bucket`` units instead, so one key's burst of rows on one day is
-    still spread over many tasks.  All of a key's rows in one coarse bucket
-    get the same granularity, so bucket starts keep the rows' time order.
-    Finding hot buckets costs one map-side count per (key, bucket); when none
-    is hot, nothing else changes.
-    """
-    coarse = F.date_trunc(bucket, F.col(ts))
-    if not hot_bucket_rows:
-        return df.withColumn(BUCKET_COLUMN, coarse)
-    hot = (df.select(*key, coarse.alias("_coarse")).groupBy(*key, "_coarse").count()
-           .where(F.col("count") > hot_bucket_rows).select(*key, "_coarse", F.lit(True).alias("_hot")))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df.withColumn(BUCKET_COLUMN, coarse)
-    hot = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_BUCKETS else hot
-    marked = df.withColumn("_coarse", coarse).join(hot, [*key, "_coarse"], "left")
-    return (marked.withColumn(BUCKET_COLUMN, F.when(F.col("_hot"), F.date_trunc(hot_bucket, F.col(ts)))
-                              .otherwise(F.col("_coarse")))
-            .drop("_coarse", "_hot"))
+
+
+def bucket_column(df: DataFrame, ts: str, bucket: str = "hour") -> DataFrame:
+    """Add the bucket column: the start of each row's time bucket."""
+    return df.withColumn(BUCKET_COLUMN, F.date_trunc(bucket, F.col(ts)))
 
 
 def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
                        specs: Sequence[tuple[str, Column, str]], *, descending: bool = False,
-                       include_current: bool = True, bucket: str = "day",
-                       keep_bucket: bool = False, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+                       include_current: bool = True, bucket: str = "hour",
+                       keep_bucket: bool = False) -> DataFrame:
     """Add one column per ``(out, value, agg)`` spec: ``agg`` of ``value`` over the key's rows so far.
 
     All specs share one window pass, one summary and one carry join.  Rows
@@ -87,8 +61,6 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
     With ``keep_bucket`` the bucket column stays in the output; a following
     call on the same key and time reuses it, and with it the existing
     partitioning, so chained running aggregates shuffle the rows only once.
-    Buckets with more than ``hot_bucket_rows`` rows are split finer
-    (see ``bucket_column``).
     """
     if bucket not in BUCKET_UNITS:
         raise ValueError(f"unsupported bucket {bucket!r}")
@@ -97,7 +69,7 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
             raise ValueError(f"unsupported aggregate {agg!r}")
     key = list(key)
     has_bucket = BUCKET_COLUMN in df.columns
-    bucketed = df if has_bucket else bucket_column(df, key, ts, bucket, hot_bucket_rows)
+    bucketed = df if has_bucket else bucket_column(df, ts, bucket)
     framed = bucketed.select("*", *[value.alias(f"_value{i}") for i, (_, value, _) in enumerate(specs)])
     end = Window.currentRow if include_current else -1
     local_w = (Window.partitionBy(*key, BUCKET_COLUMN).orderBy(*order)
@@ -127,17 +99,16 @@ def running_aggregates(df: DataFrame, key: Sequence[str], ts: str, order: Sequen
 
 def running_aggregate(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column],
                       value: Column, agg: str, out: str, *, descending: bool = False,
-                      include_current: bool = True, bucket: str = "day",
-                      keep_bucket: bool = False, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+                      include_current: bool = True, bucket: str = "hour",
+                      keep_bucket: bool = False) -> DataFrame:
     """Add ``out`` = ``agg`` of ``value`` over the key's rows up to this one (see ``running_aggregates``)."""
     return running_aggregates(df, key, ts, order, [(out, value, agg)], descending=descending,
-                              include_current=include_current, bucket=bucket, keep_bucket=keep_bucket,
-                              hot_bucket_rows=hot_bucket_rows)
+                              include_current=include_current, bucket=bucket, keep_bucket=keep_bucket)
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_ts: str, right_ts: str,
               value: Column, out: str, *, direction: str = "backward", strict: bool = True,
-              bucket: str = "day", hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+              bucket: str = "hour") -> DataFrame:
     """For each left row, aggregate the same key's right rows on one side in time.
 
     ``direction='backward'`` takes right rows before the left row and returns
@@ -154,13 +125,12 @@ def asof_join(left: DataFrame, right: DataFrame, key: Sequence[str], left_ts: st
     row of the key.
     """
     return asof_lookups(left, key, left_ts, [(right, right_ts, value, out)], direction=direction,
-                        strict=strict, bucket=bucket, hot_bucket_rows=hot_bucket_rows)
+                        strict=strict, bucket=bucket)
 
 
 def asof_lookups(left: DataFrame, key: Sequence[str], left_ts: str,
                  lookups: Sequence[tuple[DataFrame, str, Column, str]], *, direction: str = "backward",
-                 strict: bool = True, bucket: str = "day",
-                 hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+                 strict: bool = True, bucket: str = "hour") -> DataFrame:
     """Several as-of lookups of the same left rows in one pass (see ``asof_join``).
 
     Each lookup is ``(right, right_ts, value, out)``.  All right sides are
@@ -192,20 +162,19 @@ def asof_lookups(left: DataFrame, key: Sequence[str], left_ts: str,
     agg = "max" if backward else "min"
     specs = [(f"_found{j}", F.col(f"_right{j}"), agg) for j in range(len(lookups))]
     result = running_aggregates(both, keys, "_ts", [ts_order, F.col("_side").asc()], specs,
-                                descending=not backward, bucket=bucket, hot_bucket_rows=hot_bucket_rows)
+                                descending=not backward, bucket=bucket)
     return (result.where(F.col("_left").isNotNull())
             .select(*[F.col("_left").getField(c).alias(c) for c in left_cols],
                     *[F.col(f"_found{j}").alias(out) for j, (_, _, _, out) in enumerate(lookups)]))
 
 
 def sequence_number(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column], out: str,
-                    *, descending: bool = False, bucket: str = "day",
-                    hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+                    *, descending: bool = False, bucket: str = "hour") -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in ``order`` without gaps.
 
     ``order`` must start with ``ts`` (descending when ``descending``) and be
     total for the numbering to be deterministic.
     """
     numbered = running_aggregate(df, key, ts, order, F.lit(1).cast("long"), "sum", out,
-                                 descending=descending, bucket=bucket, hot_bucket_rows=hot_bucket_rows)
+                                 descending=descending, bucket=bucket)
     return numbered.withColumn(out, F.col(out).cast("long"))

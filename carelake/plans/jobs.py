@@ -83,7 +83,7 @@ def run_classify_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- treatment mart -----------------------------------------------------------
 
 def treatment_appointments_from_sources(spark: SparkSession, source_dir: str,
-                                        as_of: dt.date | str | None = None, bucket: str = "day") -> DataFrame:
+                                        as_of: dt.date | str | None = None, bucket: str = "hour") -> DataFrame:
     """The mart as one plan over the source tables (staging inlined)."""
     return marts.treatment_appointments(
         staging.stage_encounters(_src(spark, source_dir, "encounters")),
@@ -95,20 +95,20 @@ def treatment_appointments_from_sources(spark: SparkSession, source_dir: str,
 
 
 def run_treatment_appointments(spark: SparkSession, source_dir: str,
-                               as_of: dt.date | str | None = None, bucket: str = "day") -> DataFrame:
+                               as_of: dt.date | str | None = None, bucket: str = "hour") -> DataFrame:
     """Build and store the treatment-appointment mart; return it read back."""
     apply_job_settings(spark)
     return store_table(spark, treatment_appointments_from_sources(spark, source_dir, as_of, bucket),
                        "marts", "treatment_appointments")
 
 
-def run_latest_prior_ed_visit(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_latest_prior_ed_visit(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Each treatment-clinic appointment with the latest earlier emergency visit, or NULLs."""
     apply_job_settings(spark)
     return marts.latest_prior_ed_visit(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
-def run_appointments_with_prior_order(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_appointments_with_prior_order(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Treatment-clinic appointments preceded by a buprenorphine order, with its latest time."""
     apply_job_settings(spark)
     return marts.appointments_with_prior_order(
@@ -116,7 +116,7 @@ def run_appointments_with_prior_order(spark: SparkSession, source_dir: str, buck
         staging.stage_medication_orders(_src(spark, source_dir, "medications")), bucket=bucket)
 
 
-def run_ed_visit_sequence(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_ed_visit_sequence(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Each patient's emergency visits numbered from the latest backwards."""
     apply_job_settings(spark)
     return marts.ed_visit_sequence(_src(spark, source_dir, "encounters"), bucket=bucket)
@@ -408,13 +408,13 @@ def run_approx_top_diagnosis_codes(spark: SparkSession, source_dir: str) -> Data
     return substance.approx_top_diagnosis_codes(_src(spark, source_dir, "diagnoses"))
 
 
-def run_ed_revisits_30d(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_ed_revisits_30d(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Each emergency visit with the next one and a 30-day revisit flag."""
     apply_job_settings(spark)
     return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
-def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Days from each opioid-related emergency visit to the next buprenorphine order."""
     apply_job_settings(spark)
     return substance.ed_to_buprenorphine_days(_src(spark, source_dir, "encounters"),
@@ -444,7 +444,7 @@ def run_treatment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)))
 
 
-def run_patient_event_timeline(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_patient_event_timeline(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """One numbered timeline of encounters, diagnoses, orders and scores per patient."""
     apply_job_settings(spark)
     return substance.patient_event_timeline(
@@ -461,7 +461,7 @@ def run_flowsheet_score_parse(spark: SparkSession, source_dir: str) -> DataFrame
     return valid.unionByName(invalid)
 
 
-def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_latest_withdrawal_score_before_appointment(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Each appointment with the latest valid withdrawal score before it."""
     apply_job_settings(spark)
     return substance.latest_withdrawal_score_before_appointment(
@@ -559,7 +559,7 @@ def run_registry_models(spark: SparkSession, source_dir: str, as_of: dt.date | s
     return mart
 
 
-def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_ed_visit_followup_gap(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Opioid-related emergency visits with the next treatment-clinic appointment."""
     apply_job_settings(spark)
     return substance.ed_visit_followup_gap(_src(spark, source_dir, "encounters"),
@@ -572,7 +572,7 @@ def run_buprenorphine_days_covered(spark: SparkSession, source_dir: str, bucket:
     return substance.buprenorphine_days_covered(_staged_orders(spark, source_dir), bucket=bucket)
 
 
-def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str, bucket: str = "day") -> DataFrame:
+def run_inpatient_readmissions_30d(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Inpatient stays with the next admission and a 30-day readmission flag."""
     apply_job_settings(spark)
     return utilisation.inpatient_readmissions_30d(_src(spark, source_dir, "encounters"), bucket=bucket)

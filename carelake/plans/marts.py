@@ -105,7 +105,7 @@ FROM (
 
 
 def latest_prior_ed_visit(encounters: DataFrame, clinic: str = TREATMENT_CLINIC,
-                          departments: Sequence[str] = ED_DEPARTMENTS, bucket: str = "day") -> DataFrame:
+                          departments: Sequence[str] = ED_DEPARTMENTS, bucket: str = "hour") -> DataFrame:
     """Each appointment with the patient's latest emergency visit strictly before it, or NULLs."""
     appts = clinic_appointments(encounters, clinic).distinct()
     ed = emergency_visits(encounters, departments)
@@ -136,7 +136,7 @@ SELECT pat_enc_csn_id, pat_id, appt_time, ed_pat_enc_csn_id, emer_adm_date FROM
 def appointments_with_prior_order(encounters: DataFrame, orders: DataFrame,
                                   clinic: str = TREATMENT_CLINIC,
                                   codes: Sequence[str] = BUPRENORPHINE_CODES,
-                                  bucket: str = "day") -> DataFrame:
+                                  bucket: str = "hour") -> DataFrame:
     """Appointments with the latest earlier buprenorphine order; others are dropped.
 
     ``orders`` are staged medication orders (canceled ones already removed).
@@ -163,7 +163,7 @@ GROUP BY ALL
 """
 
 
-def ed_visit_sequence(encounters: DataFrame, bucket: str = "day") -> DataFrame:
+def ed_visit_sequence(encounters: DataFrame, bucket: str = "hour") -> DataFrame:
     """Number each patient's emergency visits from the latest (1) backwards."""
     visits = (encounters
               .where(F.col("pat_id").isNotNull() & F.col("emer_adm_date").isNotNull())
@@ -202,7 +202,7 @@ def treatment_appointments(staged_encounters: DataFrame, staged_orders: DataFram
                            enrollment: DataFrame, staged_patients: DataFrame, *,
                            clinic: str = TREATMENT_CLINIC, departments: Sequence[str] = ED_DEPARTMENTS,
                            codes: Sequence[str] = BUPRENORPHINE_CODES, keep_unmatched: bool = False,
-                           bucket: str = "day") -> DataFrame:
+                           bucket: str = "hour") -> DataFrame:
     """The flagship mart: one row per treatment-clinic appointment encounter id.
 
     An appointment is kept when its patient has an emergency visit and a

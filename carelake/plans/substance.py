@@ -143,7 +143,7 @@ def _ed_visits(encounters: DataFrame) -> DataFrame:
             .select("pat_id", "pat_enc_csn_id", "emer_adm_date").distinct())
 
 
-def ed_revisits_30d(encounters: DataFrame, days: int = 30, bucket: str = "day") -> DataFrame:
+def ed_revisits_30d(encounters: DataFrame, days: int = 30, bucket: str = "hour") -> DataFrame:
     """Each emergency visit with the patient's next later visit and a 30-day revisit flag."""
     visits = _ed_visits(encounters)
     found = asof_join(visits, visits, ["pat_id"], "emer_adm_date", "emer_adm_date",
@@ -177,7 +177,7 @@ def buprenorphine_orders(staged_orders: DataFrame, codes: Sequence[str] = BUPREN
 
 
 def ed_to_buprenorphine_days(encounters: DataFrame, staged_diagnoses: DataFrame,
-                             staged_orders: DataFrame, bucket: str = "day") -> DataFrame:
+                             staged_orders: DataFrame, bucket: str = "hour") -> DataFrame:
     """Days from each opioid-related emergency visit to the next buprenorphine order."""
     visits = opioid_ed_visits(encounters, staged_diagnoses)
     found = asof_join(visits, buprenorphine_orders(staged_orders), ["pat_id"], "emer_adm_date",
@@ -317,7 +317,7 @@ FROM ({BUPRENORPHINE_TREATMENT_EPISODES_SQL}) WHERE episode_no = 1
 # --- timeline ------------------------------------------------------------------------
 
 def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, medications: DataFrame,
-                           flowsheets: DataFrame, bucket: str = "day") -> DataFrame:
+                           flowsheets: DataFrame, bucket: str = "hour") -> DataFrame:
     """One numbered, ordered timeline of encounters, diagnoses, orders and scores per patient."""
     cols = ["pat_id", "event_type", "event_time", "pat_enc_csn_id", "detail"]
     events = (
@@ -401,7 +401,7 @@ SELECT *, coalesce({_RANGE_SQL}, false) AS valid FROM (
 
 def latest_withdrawal_score_before_appointment(encounters: DataFrame, flowsheets: DataFrame,
                                                clinic: str = TREATMENT_CLINIC,
-                                               bucket: str = "day") -> DataFrame:
+                                               bucket: str = "hour") -> DataFrame:
     """Each appointment with the patient's latest valid withdrawal score recorded before it."""
     appts = clinic_appointments(encounters, clinic).distinct()
     scores = (flowsheet_score_parse(flowsheets)
@@ -429,7 +429,7 @@ SELECT pat_enc_csn_id, pat_id, appt_time, cows_time, cows_score FROM r WHERE rn
 # --- follow-up and coverage ------------------------------------------------------------
 
 def ed_visit_followup_gap(encounters: DataFrame, staged_diagnoses: DataFrame, days: int = 30,
-                          clinic: str = TREATMENT_CLINIC, bucket: str = "day") -> DataFrame:
+                          clinic: str = TREATMENT_CLINIC, bucket: str = "hour") -> DataFrame:
     """Each opioid-related emergency visit with the patient's next treatment-clinic appointment.
 
     ``next_appt_time`` is the earliest appointment at or after the visit;

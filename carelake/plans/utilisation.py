@@ -214,7 +214,7 @@ def inpatient_stays(encounters: DataFrame) -> DataFrame:
             .distinct())
 
 
-def inpatient_readmissions_30d(encounters: DataFrame, days: int = 30, bucket: str = "day") -> DataFrame:
+def inpatient_readmissions_30d(encounters: DataFrame, days: int = 30, bucket: str = "hour") -> DataFrame:
     """Each inpatient stay with the patient's next admission after its discharge.
 
     ``next_admission`` is the earliest inpatient admission of the same patient

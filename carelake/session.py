@@ -26,7 +26,7 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
-    # Time zone and ANSI mode change results, so they are always pinned.
+    # The time zone changes results, so it is always pinned.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
@@ -56,15 +56,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carel
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables, checkpoints and stream state.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one, otherwise the
-    session's warehouse folder.
+    This is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise it is
+    the session's warehouse folder, which on a cluster must not be a local one:
+    every executor would write to its own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(folder, spark.sparkContext.master)
     return folder.rstrip("/")
 
 
+def check_shared(folder: str, master: str) -> None:
+    """Refuse a local folder that nobody has named as shared when the executors run elsewhere."""
+    local = "://" not in folder or folder.startswith("file:")
+    if local and not master.startswith("local"):
+        raise ValueError(f"executors do not share {folder}; name shared storage in spark.checkpoint.dir")
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
     """Path of a stored table under the shared folder."""
     return "/".join([shared_dir(spark), "carelake", *parts])

@@ -112,6 +112,19 @@ EVENT_TABLES: dict[str, tuple[T.StructType, Callable[[DataFrame], Column], Calla
 }
 
 
+def in_years(table: str, years: Sequence[int]) -> Column:
+    """A range on the extract's own columns that every row of ``years`` meets, for the scan to skip other rows.
+
+    An order may have started years before it was placed, so medications only have a lower bound.
+    """
+    first = F.lit(dt.datetime(min(years), 1, 1)).cast("timestamp_ntz")
+    after = F.lit(dt.datetime(max(years) + 1, 1, 1)).cast("timestamp_ntz")
+    if table == "medications":
+        return F.col("order_inst").isNull() | (F.col("order_inst") >= first)
+    time = F.col("recorded_time" if table == "flowsheets" else "contact_date")
+    return (time >= first) & (time < after)
+
+
 def event_rows(extract: DataFrame, table: str, as_of: dt.date) -> DataFrame:
     """Extract rows with their landing year recomputed and the load stamp set."""
     schema, year_of, keep, columns = EVENT_TABLES[table]
@@ -134,7 +147,8 @@ def land_events(spark: SparkSession, extract: DataFrame, table: str, as_of: dt.d
     """
     as_of = as_of_date(as_of)
     years = sorted(set(years)) if years is not None else backfill_years(as_of, first_year)
-    rows = event_rows(extract, table, as_of)
+    wanted = conform(extract, EVENT_TABLES[table][0])
+    rows = event_rows(wanted.where(in_years(table, years)) if years else wanted, table, as_of)
     path = path or landed_path(spark, table)
     refresh_partitions(rows, path, years)
     return read_partitioned(spark, path, years).select(*EVENT_TABLES[table][3])

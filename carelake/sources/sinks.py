@@ -1,9 +1,9 @@
 """Sinks: stored tables, year-partitioned tables and views.
 
 Stored tables are Snappy Parquet under the session's shared folder
-(``carelake.session.table_path``).  Writes go through Spark's file committer,
-so a job that fails part-way leaves the previous table in place, and a
-rerun replaces the table or the requested partitions as a whole.
+(``carelake.session.table_path``).  A new version is computed into a folder of
+its own first and replaces the old one only when it is complete, so a job that
+fails part-way leaves the previous table in place.
 """
 
 from __future__ import annotations
@@ -19,13 +19,37 @@ from pyspark.sql import functions as F
 from carelake.session import table_path
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the calling function has just written itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when there is none yet; a damaged table is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def sink_parquet(df: DataFrame, path: str, partition_cols: Iterable[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` (Snappy Parquet)."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
-    cols = list(partition_cols)
+    """Replace the table at ``path`` with ``df`` (Snappy Parquet).
+
+    ``df`` is computed into a new folder beside the table; only then are the
+    table's files replaced by a plain copy.
+    """
+    spark, cols = df.sparkSession, list(partition_cols)
+    staging = f"{path.rstrip('/')}__new_{uuid.uuid4().hex}"
+    df.write.option("compression", "snappy").parquet(staging)
+    writer = (spark.read.schema(df.schema).parquet(staging)
+              .write.mode("overwrite").option("compression", "snappy"))
     if cols:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*cols)
     writer.parquet(path)
+    discard(spark, staging)
 
 
 def store_table(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:
@@ -163,9 +187,8 @@ def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: st
     read back, because Spark cannot overwrite files that the same plan reads;
     then those buckets are swapped in with a dynamic partition overwrite.
     """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    stored = read_if_stored(spark, path)
+    if stored is None:
         # First write: there is no stored table yet, so the batch alone is merged.
         stored = spark.createDataFrame([], batch.schema).withColumn(KEY_BUCKET, F.lit(0))
     columns = [c for c in stored.columns if c != KEY_BUCKET]
@@ -181,4 +204,5 @@ def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: st
     (spark.read.parquet(staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(KEY_BUCKET).parquet(path))
+    discard(spark, staging)
     return spark.read.parquet(path).select(*columns)

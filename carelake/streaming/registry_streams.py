@@ -24,7 +24,6 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,7 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from carelake.plans import marts, staging
 from carelake.session import apply_job_settings, table_path
 from carelake.sources.schemas import SOURCE_SCHEMAS
-from carelake.sources.sinks import spread_by, upsert_keyed_table
+from carelake.sources.sinks import discard, read_if_stored, spread_by, upsert_keyed_table
 from carelake.sources.tables import read_source
 
 #: Default number of patient buckets of the streaming mart's history and mart tables.
@@ -77,11 +76,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return read_if_stored(spark, path) is not None
 
 
 def upsert_batches(path: str, key: list[str], n_buckets: int = 64) -> Callable[[DataFrame, int], None]:
@@ -240,6 +235,7 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_d
      .write.partitionBy("pat_bucket").parquet(staged))
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pat_bucket").parquet(mart_path))
+    discard(spark, staged)
 
 
 def streaming_treatment_alerts(spark: SparkSession, landing_dir: str, buckets: int = MART_BUCKETS) -> DataFrame:

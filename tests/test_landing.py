@@ -124,3 +124,13 @@ def test_delimited_extract_rejects_missing_required_value(spark, tmp_path):
         fh.write("Z2\t\n")
     with pytest.raises(Exception, match="declared not null"):
         read_delimited(spark, path, schemas.CLINIC_VISITS).collect()
+
+
+def test_scan_gets_the_range_of_years(spark, sf_dir):
+    from carelake.sources.tables import read_source
+
+    for table, column in (("encounters", "contact_date"), ("flowsheets", "recorded_time"), ("medications", "order_inst")):
+        rows = read_source(spark, sf_dir, table)
+        plan = rows.where(landing.in_years(table, [2024]))._jdf.queryExecution().toString()
+        pushed = plan[plan.rindex("PushedFilters"):]
+        assert f"GreaterThanOrEqual({column}" in pushed

@@ -57,3 +57,19 @@ def test_merge_matches_model_on_random_rows(spark):
         assert got == _model_merge(stored, batch), trial
         again = sorted(map(tuple, merge_by_key(merged, b_df, "k").collect()), key=repr)
         assert again == got, trial
+
+
+def test_failed_rewrite_keeps_the_old_table(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from carelake.sources.sinks import read_if_stored, sink_parquet
+
+    path = str(tmp_path / "table")
+    assert read_if_stored(spark, path) is None
+    sink_parquet(spark.range(5), path)
+    with pytest.raises(Exception, match="broken"):
+        sink_parquet(spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    sink_parquet(spark.read.parquet(path).where("id > 2"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]

@@ -117,7 +117,7 @@ def test_running_max_exclusive(spark):
             best = r[2] if best is None else max(best, r[2])
 
 
-def test_hot_day_is_split_and_results_do_not_change(spark):
+def test_busy_day_is_split_and_results_do_not_change(spark):
     from carelake.operators.timeline import bucket_column
 
     rnd = random.Random(21)
@@ -130,20 +130,25 @@ def test_hot_day_is_split_and_results_do_not_change(spark):
     ldf = spark.createDataFrame(left, "k string, ts timestamp_ntz, i long")
     rdf = spark.createDataFrame(right, "k string, rts timestamp_ntz, j long, p string")
 
-    marked = bucket_column(ldf, ["k"], "ts", "day", hot_bucket_rows=50)
-    hot_buckets = marked.where("k = 'hot'").select("_bucket").distinct().count()
-    cold_buckets = marked.where("k = 'cold'").select("_bucket").distinct().count()
-    assert hot_buckets > 50 and cold_buckets <= 5
+    assert bucket_column(ldf, "ts").where("k = 'hot'").select("_bucket").distinct().count() == 10
 
-    split = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found", hot_bucket_rows=50)
-    whole = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found", hot_bucket_rows=None)
+    split = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found")
+    whole = asof_join(ldf, rdf, ["k"], "ts", "rts", F.struct("rts", "j", "p"), "found", bucket="year")
     as_map = lambda df: {r.i: (None if r.found is None else tuple(r.found)) for r in df.collect()}
     got = as_map(split)
     assert got == as_map(whole)
     want = _brute_backward(left, right, True)
     assert got == want
-    numbered = sequence_number(ldf, ["k"], "ts", [F.col("ts"), F.col("i")], "seq", hot_bucket_rows=50)
+    numbered = sequence_number(ldf, ["k"], "ts", [F.col("ts"), F.col("i")], "seq")
     for key in ("hot", "cold"):
         ordered = sorted((r for r in left if r[0] == key), key=lambda r: (r[1], r[2]))
         seqs = {r.i: r.seq for r in numbered.where(F.col("k") == key).collect()}
         assert [seqs[r[2]] for r in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_building_a_lookup_starts_no_job(spark):
+    df = spark.range(10).select(F.lit("a").alias("k"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"), "id")
+    spark.sparkContext.setJobGroup("timeline-plan", "planning only")
+    asof_join(df, df.withColumnRenamed("ts", "rts"), ["k"], "ts", "rts", F.struct("rts", "id"), "found")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("timeline-plan")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
