@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded stretches of text a worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 
 #: Ranks behind every pair of the vocabulary.
 _NO_PAIR = 1 << 40

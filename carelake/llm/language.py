@@ -17,7 +17,6 @@ from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,12 @@ ORDER = 4
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
 #: Contexts whose costs a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Bytes of a text that are coded at once.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
+#: Size of the table in which contexts are looked up first, as a power of two.
+SLOT_BITS = 20
+_SPREAD, _FREE = np.uint64(0x9E3779B97F4A7C15), np.uint64(2**64 - 1)
 
 
 def _padded(text: str) -> bytes:
@@ -45,13 +47,6 @@ def _grams(data: bytes) -> list[bytes]:
     return [data[i:i + ORDER + 1] for i in range(len(data) - ORDER)]
 
 
-def _numbering() -> dict[bytes, int]:
-    """A dictionary that numbers its keys from 0 as they are first asked for."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    return numbers
-
-
 @dataclass
 class ContextTrees:
     """Frozen byte counts of each language, and the code lengths (in nats) that follow from them."""
@@ -61,9 +56,12 @@ class ContextTrees:
     seen: list[dict[bytes, int]]
     #: Per language: context bytes to (all bytes seen after it, different ones).
     contexts: list[dict[bytes, tuple[int, int]]]
-    index: dict[bytes, int] = field(default_factory=_numbering, repr=False)
+    #: Contexts with the coded byte, as integers, to their row in ``costs``.
+    index: dict[int, int] = field(default_factory=dict, repr=False)
     #: Code lengths of the remembered byte strings, one row of all languages each.
-    costs: array = field(default_factory=lambda: array("d"))
+    costs: array = field(default_factory=lambda: array("d"), repr=False)
+    slot_keys: np.ndarray = field(default_factory=lambda: np.full(1 << SLOT_BITS, _FREE), repr=False)
+    slot_rows: np.ndarray = field(default_factory=lambda: np.zeros(1 << SLOT_BITS, np.int32), repr=False)
 
     def __reduce__(self):
         return ContextTrees, (self.languages, self.seen, self.contexts)  # each worker remembers its own costs
@@ -99,20 +97,35 @@ class ContextTrees:
                 nats -= math.log(different / (total + different))
         return nats + math.log(256)
 
+    def row_of(self, key: int) -> int:
+        """The row of a context and byte in ``costs``, worked out when it is first asked for."""
+        row = self.index.get(key)
+        if row is None:
+            row = self.index[key] = len(self.index)
+            gram = key.to_bytes(ORDER + 1, "big")
+            self.costs.extend([self.cost(gram, k) for k in range(len(self.languages))])
+        return row
+
     def code_lengths(self, text: str) -> np.ndarray:
         """Code length of the whole text under each language."""
-        n_languages, lengths = len(self.languages), np.zeros(len(self.languages))
-        data = _padded(text)
+        lengths, data = np.zeros(len(self.languages)), np.frombuffer(_padded(text), np.uint8)
         for at in range(0, len(data) - ORDER, STRETCH):
             if len(self.index) > REMEMBERED:
-                self.index, self.costs = _numbering(), array("d")
-            grams, index = _grams(data[at:at + STRETCH + ORDER]), self.index
-            known = len(index)
-            rows = np.fromiter(map(index.__getitem__, grams), np.int64, len(grams))
-            fresh = list(islice(reversed(index), len(index) - known))
-            for gram in reversed(fresh):
-                self.costs.extend([self.cost(gram, k) for k in range(n_languages)])
-            lengths += np.frombuffer(self.costs).reshape(-1, n_languages)[rows].sum(axis=0)
+                self.index, self.costs = {}, array("d")
+                self.slot_keys.fill(_FREE)
+            part = data[at:at + STRETCH + ORDER].astype(np.uint64)
+            keys = np.zeros(len(part) - ORDER, np.uint64)
+            for k in range(ORDER + 1):
+                keys = keys << np.uint64(8) | part[k:len(keys) + k]
+            # Most contexts are found in their slot; a slot holds the one asked for last.
+            slots = keys * _SPREAD >> np.uint64(64 - SLOT_BITS)
+            rows = self.slot_rows[slots]
+            missed = np.flatnonzero(self.slot_keys[slots] != keys)
+            if len(missed):
+                different, place = np.unique(keys[missed], return_inverse=True)
+                rows[missed] = np.array([self.row_of(key) for key in different.tolist()])[place]
+                self.slot_keys[slots[missed]], self.slot_rows[slots[missed]] = keys[missed], rows[missed]
+            lengths += np.frombuffer(self.costs).reshape(-1, len(self.languages))[rows].sum(axis=0)
         return lengths
 
     def predict(self, text: str | None) -> tuple[str, float]:
