@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import os
+import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -97,13 +98,13 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> D
     """Blocks of documents: their different words with training counts, and each document's words by position.
 
     ``ids`` and ``learned`` have one entry per document.  ``uses`` packs, as
-    32-bit integers, the positions of all their words in ``words``, the end of
+    compressed 32-bit integers, the positions of all their words in ``words``, the end of
     text included; ``sizes`` says how many of them belong to each document.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
             columns = [pa.array([next(numbers)]), *(pa.array([x]) for x in (ids, learned, sizes)),
-                       pa.array([uses.tobytes()], pa.binary()), pa.array([list(index)], pa.list_(pa.binary())),
+                       pa.array([zlib.compress(uses.tobytes(), 1)], pa.binary()), pa.array([list(index)], pa.list_(pa.binary())),
                        pa.array([counts.tolist()], pa.list_(pa.int64()))]
             return pa.RecordBatch.from_arrays(
                 [c.cast(t) for c, t in zip(columns, kinds)],
@@ -207,7 +208,7 @@ def score_documents(docs: DataFrame, vocabulary: bytes, learn: Column, *, id_col
                 by_word = np.empty((len(position), 3))
                 by_word[position] = np.stack([n > 0, np.log10((n + 1) / (n_all + n_words + 1)), score], axis=1)
                 size = sizes.values.to_numpy()
-                used = np.frombuffer(uses.as_py(), np.int32)
+                used = np.frombuffer(zlib.decompress(uses.as_py()), np.int32)
                 starts = np.cumsum(size) - size
                 sums = np.stack([np.add.reduceat(by_word[used, k], starts) for k in range(3)])
                 yield pa.RecordBatch.from_arrays(
