@@ -44,7 +44,7 @@ def visit_day(text: str = "contact_date", fmt: str = VISIT_DATE_FORMAT, shape: s
     return F.when(c.rlike(shape), parse_date(c, fmt))
 
 
-def _with_year(prepared: DataFrame) -> DataFrame:
+def with_contact_year(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("contact_year", F.year(visit_day()).cast("long"))
 
 
@@ -55,7 +55,7 @@ def clinic_count_cube(prepared: DataFrame) -> DataFrame:
     for empty input (count 0); the other seven grouping sets come from one
     grouping-sets aggregate.
     """
-    rows = _with_year(prepared)
+    rows = with_contact_year(prepared)
     d, r, y = CUBE_KEYS
     sets = [(d, r, y), (d, r), (d, y), (r, y), (d,), (r,), (y,)]
     partial = (rows.groupingSets([[F.col(c) for c in s] for s in sets], d, r, y)
@@ -67,11 +67,11 @@ def clinic_count_cube(prepared: DataFrame) -> DataFrame:
             .orderBy(F.col(d).asc_nulls_last(), F.col(r).asc_nulls_last(), F.col(y).asc_nulls_last()))
 
 
-_YEAR_SQL = ("CAST(year(CASE WHEN regexp_full_match(contact_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+CONTACT_YEAR_SQL = ("CAST(year(CASE WHEN regexp_full_match(contact_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
              "THEN try_strptime(contact_date, '%Y-%m-%d') END) AS BIGINT)")
 
 CLINIC_COUNT_CUBE_SQL = f"""
-SELECT department_name, raceth, {_YEAR_SQL} AS contact_year,
+SELECT department_name, raceth, {CONTACT_YEAR_SQL} AS contact_year,
        count(*) AS unique_patient_count
 FROM ({PREPARE_CLINIC_VISITS_SQL})
 GROUP BY CUBE (department_name, raceth, contact_year)
@@ -85,7 +85,7 @@ def clinic_unique_patient_cube(prepared: DataFrame) -> DataFrame:
     ``grouping_level`` adds 4, 2 and 1 for a rolled-up department, race and
     year, so a rolled-up NULL is told apart from a NULL data value.
     """
-    rows = _with_year(prepared)
+    rows = with_contact_year(prepared)
     return (rows.cube(*CUBE_KEYS)
             .agg(F.grouping_id(*CUBE_KEYS).cast("int").alias("grouping_level"),
                  F.countDistinct("pat_id").alias("n_patients"),
@@ -97,7 +97,7 @@ CLINIC_UNIQUE_PATIENT_CUBE_SQL = f"""
 SELECT department_name, raceth, contact_year,
        CAST(grouping(department_name, raceth, contact_year) AS INTEGER) AS grouping_level,
        count(DISTINCT pat_id) AS n_patients, count(*) AS n_visits
-FROM (SELECT *, {_YEAR_SQL} AS contact_year FROM ({PREPARE_CLINIC_VISITS_SQL}))
+FROM (SELECT *, {CONTACT_YEAR_SQL} AS contact_year FROM ({PREPARE_CLINIC_VISITS_SQL}))
 GROUP BY CUBE (department_name, raceth, contact_year)
 """
 

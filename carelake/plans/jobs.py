@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.components import bipartite_components
-from carelake.plans import clinic, data_quality, linkage, marts, staging, substance, utilisation
+from carelake.plans import clinic, cohorts, data_quality, linkage, marts, staging, substance, utilisation
 from carelake.session import apply_job_settings
 from carelake.sources import landing
 from carelake.sources.schemas import CLINIC_VISITS, DEATH_MANIFEST, SUBSTANCE_USE_TABLES
-from carelake.sources.sinks import materialize_view, store_table
+from carelake.sources.sinks import materialize_view, store_table, store_work_table
 from carelake.sources.tables import read_delimited, read_source
 
 
@@ -582,3 +582,44 @@ def run_appointment_status_mix_by_month(spark: SparkSession, source_dir: str) ->
     """Treatment-clinic appointments per month and status, with shares."""
     apply_job_settings(spark)
     return utilisation.appointment_status_mix_by_month(_src(spark, source_dir, "encounters"))
+
+
+# --- cohorts --------------------------------------------------------------------------
+
+def _stored_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Treatment episodes written once, for jobs that read them more than once."""
+    return store_work_table(substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)), "episodes")
+
+
+def run_registry_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The registry's patients with the date they first met each criterion."""
+    apply_job_settings(spark)
+    return cohorts.registry_cohort(_staged_diagnoses(spark, source_dir), _staged_orders(spark, source_dir),
+                                   _src(spark, source_dir, "encounters"))
+
+
+def run_opioid_care_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From first opioid diagnosis to appointment, treatment and retention, by year of diagnosis."""
+    apply_job_settings(spark)
+    return cohorts.opioid_care_cascade(
+        _staged_diagnoses(spark, source_dir), _src(spark, source_dir, "encounters"),
+        substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir)))
+
+
+def run_clinic_substance_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each primary-care clinic's patients with each substance label."""
+    apply_job_settings(spark)
+    return cohorts.clinic_substance_prevalence(prepared_visits(spark, source_dir), _staged_diagnoses(spark, source_dir))
+
+
+def run_ed_visits_after_treatment_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emergency visits in the 90 days before and after the first treatment-clinic appointment."""
+    apply_job_settings(spark)
+    return cohorts.ed_visits_after_treatment_start(_src(spark, source_dir, "encounters"))
+
+
+def run_withdrawal_score_trend_by_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last withdrawal score of every treatment episode."""
+    apply_job_settings(spark)
+    return cohorts.withdrawal_score_trend_by_episode(_stored_episodes(spark, source_dir),
+                                                     _src(spark, source_dir, "flowsheets"))

@@ -184,73 +184,84 @@ FROM (SELECT DISTINCT pat_id, pat_enc_csn_id, emer_adm_date FROM encounters
 """
 
 
-def _appointment_tiebreak() -> list[Column]:
-    """Total order among one encounter id's qualifying appointment rows."""
-    return [
-        F.col("emer_adm_date").desc_nulls_last(), F.col("_ed.pat_enc_csn_id").desc_nulls_last(),
-        F.col("emer_disch_time").desc_nulls_last(), F.col("emer_hospitalized_yn").desc_nulls_last(),
-        F.col("emer_rsn_visit").desc_nulls_last(), F.col("emer_rsn_other").desc_nulls_last(),
-        F.col("appt_time").desc_nulls_last(), F.col("bup_previous_time").desc_nulls_last(),
-        F.col("pat_id").asc_nulls_last(), F.col("insurance_class").asc_nulls_last(),
-        F.col("appt_status_nm").asc_nulls_last(), F.col("rsn_for_visit_list").asc_nulls_last(),
-        F.col("other_rsn_list").asc_nulls_last(), F.col("year").asc_nulls_last(),
-        F.col("day_of_week").asc_nulls_last(),
-    ]
+def one_per_encounter(qualifying: DataFrame, *keys: str) -> DataFrame:
+    """The best row of each encounter id (or of each combination of ``keys``) among qualifying appointments.
 
-
-def treatment_appointments(staged_encounters: DataFrame, staged_orders: DataFrame,
-                           enrollment: DataFrame, staged_patients: DataFrame, *,
-                           clinic: str = TREATMENT_CLINIC, departments: Sequence[str] = ED_DEPARTMENTS,
-                           codes: Sequence[str] = BUPRENORPHINE_CODES, keep_unmatched: bool = False,
-                           bucket: str = "hour") -> DataFrame:
-    """The flagship mart: one row per treatment-clinic appointment encounter id.
-
-    An appointment is kept when its patient has an emergency visit and a
-    buprenorphine order strictly before the appointment time
-    (``keep_unmatched`` keeps the others too, with NULLs).  The visit columns
-    come from the latest such visit (ties: highest visit encounter id), the
-    order time is the latest earlier order, enrollment is the patient's
-    current enrollment row and demographics come from the staged patients.
+    The order is total, so the best of several patients' best rows is the best of all their rows.
+    """
+    latest = ("emer_adm_date", "emer_enc_csn_id", "emer_disch_time", "emer_hospitalized_yn", "emer_rsn_visit",
+              "emer_rsn_other", "appt_time", "bup_previous_time")
+    then = ("pat_id", "insurance_class", "appt_status_nm", "rsn_for_visit_list", "other_rsn_list", "year",
+            "day_of_week")
+    order = [F.col(c).desc_nulls_last() for c in latest] + [F.col(c).asc_nulls_last() for c in then]
+    ranked = Window.partitionBy(*(keys or ("pat_enc_csn_id",))).orderBy(*order)
+    return qualifying.withColumn("_rn", F.row_number().over(ranked)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def qualifying_appointments(staged_encounters: DataFrame, staged_orders: DataFrame, *,
+                            clinic: str = TREATMENT_CLINIC, departments: Sequence[str] = ED_DEPARTMENTS,
+                            codes: Sequence[str] = BUPRENORPHINE_CODES, keep_unmatched: bool = False,
+                            bucket: str = "hour") -> DataFrame:
+    """Treatment-clinic appointment rows with the patient's latest earlier emergency visit and order.
+
+    Visits and orders of patients without an appointment are dropped before
+    they are shuffled and sorted with their reason lists.
     """
     appts = clinic_appointments(staged_encounters, clinic, APPOINTMENT_COLUMNS)
-    bup = buprenorphine_orders(staged_orders, codes)
-    ed = emergency_visits(staged_encounters, departments)
+    patients = appts.select("pat_id").distinct()
+    bup = buprenorphine_orders(staged_orders, codes).join(patients, "pat_id", "left_semi")
+    ed = emergency_visits(staged_encounters, departments).where(F.col("emer_adm_date").isNotNull())
     ed_value = F.struct(
         F.col("emer_adm_date"), F.col("pat_enc_csn_id"), F.col("hosp_disch_time"),
         F.when(F.col("inp_adm_date").isNotNull(), F.lit("y")).otherwise(F.lit("n")).alias("hosp_yn"),
         F.col("rsn_for_visit_list"), F.col("other_rsn_list"))
-    with_ed = asof_lookups(appts, ["pat_id"], "appt_time",
-                           [(bup, "order_inst", F.col("order_inst"), "bup_previous_time"),
-                            (ed, "emer_adm_date", ed_value, "_ed")], bucket=bucket)
+    found = asof_lookups(appts, ["pat_id"], "appt_time",
+                         [(bup, "order_inst", F.col("order_inst"), "bup_previous_time"),
+                          (ed.join(patients, "pat_id", "left_semi"), "emer_adm_date", ed_value, "_ed")],
+                         bucket=bucket)
     if not keep_unmatched:
-        with_ed = with_ed.where(F.col("bup_previous_time").isNotNull() & F.col("_ed").isNotNull())
-
-    flat = with_ed.select(
-        *APPOINTMENT_COLUMNS, "bup_previous_time", "_ed",
+        found = found.where(F.col("bup_previous_time").isNotNull() & F.col("_ed").isNotNull())
+    return found.select(
+        *APPOINTMENT_COLUMNS, "bup_previous_time",
         F.col("_ed.emer_adm_date").alias("emer_adm_date"),
+        F.col("_ed.pat_enc_csn_id").alias("emer_enc_csn_id"),
         F.col("_ed.hosp_yn").alias("emer_hospitalized_yn"),
         F.col("_ed.hosp_disch_time").alias("emer_disch_time"),
         F.col("_ed.rsn_for_visit_list").alias("emer_rsn_visit"),
         F.col("_ed.other_rsn_list").alias("emer_rsn_other"))
-    one_per_id = (flat
-                  .withColumn("_rn", F.row_number().over(
-                      Window.partitionBy("pat_enc_csn_id").orderBy(*_appointment_tiebreak())))
-                  .where(F.col("_rn") == 1)
-                  .drop("_rn", "_ed"))
 
+
+def with_patient_details(appointments: DataFrame, enrollment: DataFrame, staged_patients: DataFrame) -> DataFrame:
+    """The mart's columns: each appointment with its patient's current enrollment and demographics."""
     bridge = enrollment_current_status(enrollment).select(
         "pat_id", F.col("enroll_status_name").alias("bridge_status"),
         F.col("enroll_start_dt").alias("bridge_start_date"),
         F.col("enroll_end_dt").alias("bridge_end_date"))
     demographics = staged_patients.select("pat_id", "age_yrs", "sex", "raceth", "language_primary",
                                           "relationship_status")
-    return (one_per_id
+    return (appointments
             .join(bridge, "pat_id", "left")
             .join(demographics, "pat_id", "left")
             .withColumn("obot_appts_ed_seq", F.lit(1).cast("int"))
             .select(*MART_COLUMNS))
 
 
+def treatment_appointments(staged_encounters: DataFrame, staged_orders: DataFrame,
+                           enrollment: DataFrame, staged_patients: DataFrame, **options) -> DataFrame:
+    """The flagship mart: one row per treatment-clinic appointment encounter id.
+
+    An appointment is kept when its patient has an emergency visit and a
+    buprenorphine order strictly before the appointment time
+    (``keep_unmatched`` keeps the others too, with NULLs).  The visit columns
+    come from the latest such visit (ties: highest visit encounter id), the
+    order time is the latest earlier order, enrollment is the patient's
+    current enrollment row and demographics come from the staged patients.
+    ``options`` are those of ``qualifying_appointments``.
+    """
+    qualifying = qualifying_appointments(staged_encounters, staged_orders, **options)
+    return with_patient_details(one_per_encounter(qualifying), enrollment, staged_patients)
+
+
 def treatment_appointments_sql(staged_encounters: str, staged_orders: str, staged_patients: str) -> str:
     """Brute-force DuckDB statement of the mart over SQL subqueries of the staged inputs."""
     return f"""

@@ -138,14 +138,14 @@ SELECT c.dx_year, c.code, c.n_rows_est FROM c JOIN n USING (dx_year) WHERE c.n_r
 
 # --- emergency visits and outcomes -----------------------------------------------
 
-def _ed_visits(encounters: DataFrame) -> DataFrame:
+def ed_visits(encounters: DataFrame) -> DataFrame:
     return (encounters.where(F.col("pat_id").isNotNull() & F.col("emer_adm_date").isNotNull())
             .select("pat_id", "pat_enc_csn_id", "emer_adm_date").distinct())
 
 
 def ed_revisits_30d(encounters: DataFrame, days: int = 30, bucket: str = "hour") -> DataFrame:
     """Each emergency visit with the patient's next later visit and a 30-day revisit flag."""
-    visits = _ed_visits(encounters)
+    visits = ed_visits(encounters)
     found = asof_join(visits, visits, ["pat_id"], "emer_adm_date", "emer_adm_date",
                       F.col("emer_adm_date"), "next_emer_adm_date", direction="forward", bucket=bucket)
     limit = F.col("emer_adm_date") + F.expr(f"INTERVAL {int(days)} DAYS")
@@ -167,7 +167,7 @@ def opioid_ed_visits(encounters: DataFrame, staged_diagnoses: DataFrame) -> Data
     """Emergency visits with an 'opioid' diagnosis on the same encounter and patient."""
     opioid = (staged_diagnoses.where(F.col("substance_type") == "opioid")
               .select("pat_id", "pat_enc_csn_id").distinct())
-    return _ed_visits(encounters).join(opioid, ["pat_id", "pat_enc_csn_id"], "left_semi")
+    return ed_visits(encounters).join(opioid, ["pat_id", "pat_enc_csn_id"], "left_semi")
 
 
 def buprenorphine_orders(staged_orders: DataFrame, codes: Sequence[str] = BUPRENORPHINE_CODES) -> DataFrame:

@@ -11,7 +11,9 @@ progress in a checkpoint under the shared folder and writes exactly once:
   rows;
 * the treatment mart appends each batch to per-patient-bucket history
   tables (a replay overwrites its own batch folder) and recomputes the mart
-  rows of the batch's patients only, reading just their buckets.
+  rows of the batch's patients only, reading just their buckets.  Enrollment,
+  ages and the choice between patients who share an encounter id are settled
+  when the mart is read, so they are never stale.
 
 ``run_until_caught_up`` runs a query with the available-now trigger and
 waits for it, which is how a scheduled job drains its backlog; a long-lived
@@ -40,7 +42,7 @@ from carelake.sources.tables import read_source
 MART_BUCKETS = 64
 #: Version of the streams' state layout; a change to a stream's query or
 #: state starts it from a fresh checkpoint instead of an incompatible one.
-STATE_VERSION = 3
+STATE_VERSION = 4
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -181,22 +183,23 @@ def _patient_bucket(n: int):
     return F.pmod(F.xxhash64(F.col("pat_id")), F.lit(n)).cast("int")
 
 
-def _mart_batch(home: str, static_dir: str, buckets: int) -> Callable[[DataFrame, int], None]:
+def _mart_batch(home: str, buckets: int) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("pat_bucket", _patient_bucket(buckets)).withColumn("batch_id", F.lit(batch_id))
-        _store_and_rebuild(spark, rows, home, static_dir, buckets)
+        _store_and_rebuild(spark, rows, home, buckets)
     return apply
 
 
-def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_dir: str, buckets: int) -> None:
-    """Append a micro-batch to the history tables and rebuild the mart rows of its patients.
+def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, buckets: int) -> None:
+    """Append a micro-batch to the history tables and rebuild the appointments of its patients.
 
-    Every mart row depends on one patient's history only, so only the
-    batch's patients are recomputed: their history is read from the touched
-    patient buckets (partition pruning) and cut to those patients (semi
-    join).  In each touched mart bucket their old rows are replaced by the
-    new ones, through a staging folder because the bucket is also read.
+    The stored table holds the best row per encounter id and patient.  Each
+    depends on one patient's history only, so only the batch's patients are
+    recomputed: their history is read from the touched patient buckets
+    (partition pruning) and cut to those patients (semi join).  In each
+    touched bucket their old rows are replaced by the new ones, through a
+    staging folder because the bucket is also read.
     """
     for kind in ("encounters", "medications"):
         part = rows.where(F.col("_kind") == kind).drop("_kind")
@@ -217,19 +220,15 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, static_d
                 .join(patients, "pat_id", "left_semi")
                 .select(*SOURCE_SCHEMAS[kind].fieldNames()))
 
-    def static(name: str) -> DataFrame:
-        return (read_source(spark, static_dir, name).where(_patient_bucket(buckets).isin(touched))
-                .join(patients, "pat_id", "left_semi"))
-
-    fresh = marts.treatment_appointments(
-        staging.stage_encounters(history("encounters")),
-        staging.stage_medication_orders(history("medications")),
-        static("bridge_enrollment"), staging.stage_patients(static("patients")))
+    fresh = marts.one_per_encounter(
+        marts.qualifying_appointments(staging.stage_encounters(history("encounters")),
+                                      staging.stage_medication_orders(history("medications"))),
+        "pat_enc_csn_id", "pat_id")
     mart_path = f"{home}/mart"
-    if _table_exists(spark, mart_path):
-        kept = (spark.read.parquet(mart_path).where(F.col("pat_bucket").isin(touched))
-                .join(patients, "pat_id", "left_anti").select(*marts.MART_COLUMNS))
-        fresh = kept.unionByName(fresh.select(*marts.MART_COLUMNS))
+    stored = read_if_stored(spark, mart_path)
+    if stored is not None:
+        kept = stored.where(F.col("pat_bucket").isin(touched)).join(patients, "pat_id", "left_anti")
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
     staged = f"{home}/mart_staging/{uuid.uuid4().hex}"
     (spread_by(fresh.withColumn("pat_bucket", _patient_bucket(buckets)), F.col("pat_bucket"))
      .write.partitionBy("pat_bucket").parquet(staged))
@@ -250,12 +249,13 @@ def streaming_treatment_alerts(spark: SparkSession, landing_dir: str, buckets: i
     med = read_extract_stream(spark, landing_dir, "medications").withColumn("_kind", F.lit("medications"))
     both = enc.unionByName(med, allowMissingColumns=True)
     home = stream_home(spark, f"treatment_appointments-b{buckets}", landing_dir)
-    run_until_caught_up(both.writeStream.foreachBatch(_mart_batch(home, landing_dir, buckets)),
+    run_until_caught_up(both.writeStream.foreachBatch(_mart_batch(home, buckets)),
                         f"{home}/checkpoint")
-    if not _table_exists(spark, f"{home}/mart"):
-        return spark.createDataFrame([], marts.treatment_appointments(
+    stored = read_if_stored(spark, f"{home}/mart")
+    if stored is None:
+        stored = marts.qualifying_appointments(
             staging.stage_encounters(spark.createDataFrame([], SOURCE_SCHEMAS["encounters"])),
-            staging.stage_medication_orders(spark.createDataFrame([], SOURCE_SCHEMAS["medications"])),
-            spark.createDataFrame([], SOURCE_SCHEMAS["bridge_enrollment"]),
-            staging.stage_patients(spark.createDataFrame([], SOURCE_SCHEMAS["patients"]))).schema)
-    return spark.read.parquet(f"{home}/mart").select(*marts.MART_COLUMNS)
+            staging.stage_medication_orders(spark.createDataFrame([], SOURCE_SCHEMAS["medications"])))
+    return marts.with_patient_details(
+        marts.one_per_encounter(stored), read_source(spark, landing_dir, "bridge_enrollment"),
+        staging.stage_patients(read_source(spark, landing_dir, "patients")))

@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from carelake.plans import clinic, data_quality, jobs, linkage, marts, staging, substance, utilisation
+from carelake.plans import clinic, cohorts, data_quality, jobs, linkage, marts, staging, substance, utilisation
 from carelake.sources import landing
 from carelake.streaming import registry_streams
 
@@ -92,6 +92,14 @@ PAIRS = {
                                                    substance.LATEST_WITHDRAWAL_SCORE_BEFORE_APPOINTMENT_SQL),
     "ed_visit_followup_gap": (jobs.run_ed_visit_followup_gap, substance.ED_VISIT_FOLLOWUP_GAP_SQL),
     "buprenorphine_days_covered": (jobs.run_buprenorphine_days_covered, substance.BUPRENORPHINE_DAYS_COVERED_SQL),
+    "registry_cohort": (jobs.run_registry_cohort, cohorts.REGISTRY_COHORT_SQL),
+    "opioid_care_cascade": (jobs.run_opioid_care_cascade, cohorts.OPIOID_CARE_CASCADE_SQL),
+    "clinic_substance_prevalence": (jobs.run_clinic_substance_prevalence,
+                                    cohorts.CLINIC_SUBSTANCE_PREVALENCE_SQL),
+    "ed_visits_after_treatment_start": (jobs.run_ed_visits_after_treatment_start,
+                                        cohorts.ED_VISITS_AFTER_TREATMENT_START_SQL),
+    "withdrawal_score_trend_by_episode": (jobs.run_withdrawal_score_trend_by_episode,
+                                          cohorts.WITHDRAWAL_SCORE_TREND_BY_EPISODE_SQL),
     "land_enrollment": (jobs.run_land_enrollment, landing.LAND_ENROLLMENT_SQL),
     "land_patients": (jobs.run_land_patients, landing.LAND_PATIENTS_SQL),
     "land_providers": (jobs.run_land_providers, landing.LAND_PROVIDERS_SQL),

@@ -120,3 +120,29 @@ def test_mart_stream_keeps_untouched_patients(spark, tmp_path):
     rows = registry_streams.streaming_treatment_alerts(spark, landing).collect()
     assert sorted((r.pat_id, r.emer_adm_date) for r in rows) == [
         ("A", base + dt.timedelta(days=7)), ("B", base + dt.timedelta(days=3))]
+
+
+def test_mart_stream_keeps_one_row_for_an_id_of_two_patients(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    base = dt.datetime(2023, 5, 1)
+
+    def enc(pat, csn, dept, appt=None, ed=None):
+        row = {f: None for f in schemas.ENCOUNTERS.fieldNames()}
+        row.update(pat_id=pat, pat_enc_csn_id=csn, department_name=dept, appt_time=appt, emer_adm_date=ed,
+                   contact_date=appt or ed, loaded_at=dt.date(2023, 6, 1))
+        return tuple(row[f] for f in schemas.ENCOUNTERS.fieldNames())
+
+    # Made-up histories: encounter 10 belongs to two patients, who arrive in different files.
+    orders = [(pat, None, base, None, None, None, None, "Sent", None, "N07BC51", None, dt.date(2023, 6, 1))
+              for pat in "AB"]
+    _write_extract(spark, landing, "medications-1.parquet", orders, schemas.MEDICATIONS)
+    _write_extract(spark, landing, "patients.parquet", [], schemas.PATIENTS)
+    _write_extract(spark, landing, "bridge_enrollment.parquet", [], schemas.BRIDGE_ENROLLMENT)
+    expected = {1: "A", 2: "B", 3: "B"}
+    for number, (pat, day) in enumerate([("A", 2), ("B", 4), ("A", 3)], 1):
+        _write_extract(spark, landing, f"encounters-{number}.parquet",
+                       [enc(pat, 10, "HARBOR START", appt=base + dt.timedelta(days=10)),
+                        enc(pat, number, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=day))], schemas.ENCOUNTERS)
+        rows = registry_streams.streaming_treatment_alerts(spark, landing).collect()
+        assert [(r.pat_enc_csn_id, r.pat_id) for r in rows] == [(10, expected[number])]
