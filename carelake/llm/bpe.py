@@ -81,14 +81,16 @@ class RankQueue:
 
 
 class Encoder(dict):
-    """Maps a stretch of text to its ids; remembers what it has encoded."""
+    """Maps a stretch of text to its ids; remembers what it has encoded.
+
+    A pre-token is a stretch too, so both are remembered in one place.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
         self.queue = RankQueue(len(ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.merged: dict[str, bytes] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -141,13 +143,15 @@ class Encoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         found = []
         for piece in self.split(stretch):
-            packed = self.merged.get(piece)
+            packed = self.get(piece)
             if packed is None:
                 ids = self.merge(piece.encode("utf-8", "replace"))
                 packed = struct.pack(f"<{len(ids)}I", *ids)
                 if len(piece) < 64:
-                    self.merged[piece] = packed
+                    self[piece] = packed
             found.append(packed)
+        if len(found) == 1:
+            return found[0]
         out = b"".join(found)
         if len(stretch) < 64:
             self[stretch] = out
@@ -157,9 +161,8 @@ class Encoder(dict):
         """The packed ids of a whole text (NULL: none)."""
         if not text:
             return b""
-        if len(self) + len(self.merged) > REMEMBERED:
+        if len(self) > REMEMBERED:
             self.clear()
-            self.merged.clear()
         first, *rest = _CUT.split(text)
         return self[first] + b"".join([self[" " + part] for part in rest])
 
