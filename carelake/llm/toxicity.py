@@ -1,7 +1,8 @@
 """Toxicity categories predicted one after another by a chain of linear models.
 
-Each category's logistic model sees which telling words and beginnings of words a text contains and the
-probabilities of the categories before it.  While learning, those earlier
+Each category's logistic model sees how large a share of a text's words the telling words and
+beginnings of words make up, and the probabilities of the categories before it.  Shares matter because
+some toxic texts use the same words as clean ones, only far more often.  While learning, those earlier
 probabilities are out of fold: they come from models that have not seen the
 document, so a later model learns how far the earlier ones can be trusted.
 
@@ -11,7 +12,8 @@ document is scored, over its whole text.
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +28,8 @@ from carelake.sources.sinks import store_work_table
 LABELLED_SAMPLE = 10_000
 #: Words and beginnings of words that tell the labelled documents apart best.
 VOCABULARY = 150
+#: A trait's level is the root of its share of the words, in steps of one thousandth; full from this share on.
+FULL_SHARE, LEVELS = 0.02, 1000
 FOLDS = 4
 RIDGE = 0.1
 #: A document is toxic when the last category's probability reaches this.
@@ -40,14 +44,24 @@ CATEGORIES = ("insult", "contempt", "toxic")
 _LETTERS = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def traits(text: str | None) -> set[bytes]:
-    """The different words of a text and their beginnings, without punctuation and case (NULL: none).
+def traits(text: str | None) -> tuple[dict[bytes, int], int]:
+    """How often a text uses each word and beginning of a word, without punctuation and case, and its number of words.
 
     Beginnings are marked by a star; they catch inflected and compound forms of a word.
     """
-    words = set((text or "").encode("utf-8", "replace").translate(_LETTERS).split())
-    starts = {word[:5] for word in words}
-    return words | {start + b"*" for start in starts} | {start + b"*" for start in {s[:4] for s in starts}}
+    words = Counter((text or "").encode("utf-8", "replace").translate(_LETTERS).split())
+    five, four = defaultdict(int), defaultdict(int)
+    for word, n in words.items():
+        five[word[:5]] += n
+    for start, n in five.items():
+        four[start[:4]] += n
+    return ({**words, **{start + b"*": n for start, n in five.items()}, **{start + b"*": n for start, n in four.items()}},
+            words.total())
+
+
+def level(n: int, n_words: int) -> int:
+    """Level of a trait that ``n`` of ``n_words`` words have: 0 to ``LEVELS``."""
+    return round(LEVELS * math.sqrt(min(1.0, n / (n_words * FULL_SHARE))))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -79,7 +93,7 @@ class ToxicityChain:
 
     @classmethod
     def fit(cls, categories: Sequence[str], words: dict[bytes, int], x: np.ndarray, y: np.ndarray) -> ToxicityChain:
-        """Fit the chain on word indicators ``x`` and one column of 0/1 labels per category."""
+        """Fit the chain on word levels ``x``, from 0 to 1, and one column of 0/1 labels per category."""
         fold = np.arange(len(x)) % FOLDS
         constant, earlier, weights = np.ones((len(x), 1)), np.empty((len(x), 0)), []
         for k in range(len(categories)):
@@ -96,8 +110,9 @@ class ToxicityChain:
         """One row per text, one probability per category."""
         found = np.zeros((len(texts), len(self.words)))
         for row, text in enumerate(texts):
-            for word in traits(text) & self.words.keys():
-                found[row, self.words[word]] = 1
+            counts, n_words = traits(text)
+            for word in counts.keys() & self.words.keys():
+                found[row, self.words[word]] = level(counts[word], n_words) / LEVELS
         constant, earlier = np.ones((len(texts), 1)), np.empty((len(texts), 0))
         for weights in self.weights:
             earlier = np.hstack([earlier, probability(np.hstack([found, earlier, constant]), weights)[:, None]])
@@ -108,9 +123,9 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
                    id_col: str = "doc_id") -> ToxicityChain:
     """Fit the chain on ``labelled``: documents with one 0/1 column per category.
 
-    Rows with a NULL label are left out.  Word counts are taken on the
+    Rows with a NULL label are left out.  Word levels are summed up on the
     executors; the driver gets the chosen words and, per sampled document,
-    which of them it contains.  Without labelled rows every probability is one half.
+    the levels of those it contains.  Without labelled rows every probability is one half.
     """
     complete = F.lit(True)
     for name in categories:
@@ -120,37 +135,46 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
         F.array(*[F.col(name).cast("int") for name in categories]).alias("labels"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_docs, marked = Counter(), Counter()
+        n, levels, squares, marked = Counter(), Counter(), Counter(), Counter()
         for batch in batches:
             for text, labels in zip(batch.column(0), batch.column(1)):
-                words = traits(text.as_py())
-                all_docs.update(words)
+                counts, n_words = traits(text.as_py())
+                found = {word: level(k, n_words) for word, k in counts.items()}
+                n.update(found.keys())
+                levels.update(found)
+                squares.update({word: k * k for word, k in found.items()})
                 if any(labels.as_py()):
-                    marked.update(words)
-        yield pa.RecordBatch.from_arrays([pa.array(list(all_docs), pa.binary()), pa.array(list(all_docs.values())),
-                                          pa.array([marked[w] for w in all_docs], pa.int64())], ["word", "n", "marked"])
+                    marked.update(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(n), pa.binary()), *[pa.array([c[w] for w in n], pa.int64()) for c in (n, levels, squares, marked)]],
+            ["word", "n", "levels", "squares", "marked"])
 
     totals = rows.agg(F.count("*").alias("n"), F.sum(F.array_contains("labels", 1).cast("long")).alias("m")).first()
-    counts = (rows.select("text", "labels").mapInArrow(count, "word binary, n long, marked long")
-              .groupBy("word").agg(F.sum("n").cast("double").alias("n"), F.sum("marked").cast("double").alias("marked")))
-    # Chi-square of "contains the word" against "carries a label".
-    expected = F.col("n") * (totals.m or 0) / max(totals.n, 1)
-    strength = (F.col("marked") - expected) ** 2 / F.greatest(expected, F.lit(0.5))
+    counts = (rows.select("text", "labels").mapInArrow(count, "word binary, n long, levels long, squares long, marked long")
+              .groupBy("word").agg(*[F.sum(c).cast("double").alias(c) for c in ("n", "levels", "squares", "marked")]))
+    # How far the levels in labelled texts lie from the mean level, measured by their spread.
+    mean = F.col("levels") / max(totals.n, 1)
+    spread = F.greatest(F.col("squares") / max(totals.n, 1) - mean * mean, F.lit(1e-6))
+    strength = (F.col("marked") - mean * (totals.m or 0)) ** 2 / spread
     best = counts.where("n > 2").orderBy(strength.desc(), "word").limit(VOCABULARY).select("word").collect()
     words = {bytes(r.word): k for k, r in enumerate(best)}
 
-    def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[words[w] for w in traits(t.as_py()) & words.keys()] for t in batch.column(1)]
+            found = []
+            for text in batch.column(1):
+                counts, n_words = traits(text.as_py())
+                found.append([(words[w], level(counts[w], n_words)) for w in sorted(counts.keys() & words.keys())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int32()))], ["id", "labels", "found"])
+                [batch.column(0), batch.column(2), pa.array([[w for w, _ in f] for f in found], pa.list_(pa.int32())),
+                 pa.array([[k for _, k in f] for f in found], pa.list_(pa.int32()))], ["id", "labels", "found", "levels"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    sample = rows.mapInArrow(indicators, f"id {kind}, labels array<int>, found array<int>").orderBy(
-        F.xxhash64("id"), "id", "found").collect()
+    sample = rows.mapInArrow(chosen_levels, f"id {kind}, labels array<int>, found array<int>, levels array<int>").orderBy(
+        F.xxhash64("id"), "id", "found", "levels").collect()
     x, y = np.zeros((len(sample), len(words))), np.zeros((len(sample), len(categories)))
     for row, doc in enumerate(sample):
-        x[row, doc.found] = 1
+        x[row, doc.found] = np.array(doc.levels) / LEVELS
         y[row] = doc.labels
     return ToxicityChain.fit(categories, words, x, y)
 

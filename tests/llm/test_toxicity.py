@@ -5,9 +5,15 @@ from carelake.llm import toxicity
 
 
 def test_words_ignore_case_and_punctuation():
-    assert toxicity.traits("Ended, THE-End.\né 7") == {
-        b"the", b"end", b"ended", "é".encode(), b"7", b"the*", b"end*", b"ended*", b"ende*", "é*".encode(), b"7*"}
-    assert toxicity.traits(None) == set()
+    assert toxicity.traits("Ended, THE-End.\né 7") == (dict.fromkeys([
+        b"the", b"end", b"ended", "é".encode(), b"7", b"the*", b"end*", b"ended*", b"ende*", "é*".encode(), b"7*"], 1), 5)
+    assert toxicity.traits("ended ends ende ended") == (
+        {b"ended": 2, b"ends": 1, b"ende": 1, b"ended*": 2, b"ends*": 1, b"ende*": 3}, 4)
+    assert toxicity.traits(None) == ({}, 0)
+
+
+def test_level_follows_share():
+    assert [toxicity.level(n, 1000) for n in (0, 5, 20, 500)] == [0, 500, 1000, 1000]
 
 
 def test_chain_feeds_earlier_categories_on():
@@ -22,16 +28,18 @@ def test_chain_feeds_earlier_categories_on():
 
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    # In this table only English prose labelled toxic uses other words than clean texts do.
-    docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     chain = toxicity.learn_toxicity(toxicity.labelled_documents(docs, labels.where("doc_id % 3 != 0")))
     p = toxicity.toxicity_probabilities(spark, chain, "text").alias("p")
-    got = (docs.join(labels.where("doc_id % 3 = 0 and quality = 1"), "doc_id").select("toxic", p)
-           .groupBy("toxic", (F.col("p.toxic") >= toxicity.THRESHOLD).alias("said")).count().collect())
-    n = {(r.toxic, r.said): r["count"] for r in got}
-    assert n[1, True] / (n[1, True] + n.get((1, False), 0)) > 0.95, n
-    assert n.get((0, True), 0) / n[0, False] < 0.01
+    got = (docs.join(labels.where("doc_id % 3 = 0 and toxic is not null"), "doc_id").select("lang", "quality", "toxic", p)
+           .groupBy("lang", "quality", "toxic").agg(F.avg((F.col("p.toxic") >= toxicity.THRESHOLD).cast("int")).alias("said"),
+                                                    F.count("*").alias("n")).collect())
+    said = {(r.lang, r.quality, r.toxic): r.said for r in got}
+    for lang in ("de", "en", "es", "fr"):
+        assert said[lang, 1, 1] > 0.95 and said[lang, 1, 0] < 0.01 and said[lang, 0, 0] < 0.01, said
+        # Half of the toxic texts of low quality are repeated or tabulated filler without any telling word.
+        assert said[lang, 0, 1] >= 0.5, said
 
 
 def test_empty_tables_and_nulls(spark):
