@@ -91,6 +91,11 @@ class ToxicityChain:
     words: dict[bytes, int]
     weights: list[np.ndarray]
 
+    @property
+    def learned(self) -> bool:
+        """Whether there was anything to tell documents apart by."""
+        return bool(self.weights)
+
     @classmethod
     def fit(cls, categories: Sequence[str], words: dict[bytes, int], x: np.ndarray, y: np.ndarray) -> ToxicityChain:
         """Fit the chain on word levels ``x``, from 0 to 1, and one column of 0/1 labels per category."""
@@ -125,7 +130,8 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
 
     Rows with a NULL label are left out.  Word levels are summed up on the
     executors; the driver gets the chosen words and, per sampled document,
-    the levels of those it contains.  Without labelled rows every probability is one half.
+    the levels of those it contains.  Without telling words, or unless the last category has both labels, nothing
+    is learned.
     """
     complete = F.lit(True)
     for name in categories:
@@ -176,6 +182,8 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str] = CATEGORIES,
     for row, doc in enumerate(sample):
         x[row, doc.found] = np.array(doc.levels) / LEVELS
         y[row] = doc.labels
+    if not words or len(np.unique(y[:, -1])) < 2:
+        return ToxicityChain(categories, {}, [])
     return ToxicityChain.fit(categories, words, x, y)
 
 
@@ -203,9 +211,14 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = LABELLE
 
 
 def toxicity_probabilities(spark: SparkSession, chain: ToxicityChain, text: str | Column) -> Column:
-    """A struct column with one probability per category, from the whole text (NULL counts as empty)."""
-    fitted = spark.sparkContext.broadcast(chain)
+    """A struct column with one probability per category, from the whole text (NULL counts as empty).
+
+    The probabilities are NULL when the chain has learned nothing.
+    """
     names = list(chain.categories)
+    if not chain.learned:
+        return F.struct(*[F.lit(None).cast("double").alias(name) for name in names])
+    fitted = spark.sparkContext.broadcast(chain)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -216,9 +229,14 @@ def toxicity_probabilities(spark: SparkSession, chain: ToxicityChain, text: str
     return predict(text)
 
 
+def is_toxic(probability: Column) -> Column:
+    """The verdict on the last category's probability; an unknown one accuses no document."""
+    return F.coalesce(probability >= THRESHOLD, F.lit(False))
+
+
 def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category probabilities and the verdict ``is_toxic`` for every document."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     chain = learn_toxicity(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
     return (docs.select("doc_id", toxicity_probabilities(spark, chain, "text").alias("p"))
-            .select("doc_id", (F.col("p.toxic") >= THRESHOLD).alias("is_toxic"), "p.insult", "p.contempt", "p.toxic"))
+            .select("doc_id", is_toxic(F.col("p.toxic")).alias("is_toxic"), "p.insult", "p.contempt", "p.toxic"))

@@ -17,16 +17,20 @@ SURE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the toxicity chain, learned from the labels, does not call toxic."""
+    """Documents that the toxicity chain, learned from the labels, does not call toxic; all if it learned nothing."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     chain = toxicity.learn_toxicity(toxicity.labelled_documents(docs, labels))
-    verdict = toxicity.toxicity_probabilities(spark, chain, "text")["toxic"]
-    return docs.where(verdict < toxicity.THRESHOLD)
+    return docs.where(~toxicity.is_toxic(toxicity.toxicity_probabilities(spark, chain, "text")["toxic"]))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts without letters go."""
+    """Documents in a language that can be told; texts without letters go.
+
+    If no document names its language, every text with letters stays.
+    """
     trees = language.learn_languages(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predicted_language(spark, trees, "text")["score"] >= SURE)
 
 

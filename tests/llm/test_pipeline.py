@@ -24,3 +24,14 @@ def test_odd_documents(spark, sf_dir):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, table, sf_dir).collect()
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, sf_dir).orderBy("doc_id").collect()] == [1, 3]
+
+
+def test_nothing_to_learn_from_rejects_nothing(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"some clean words {k}", None, "a", 18) for k in range(5)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    tables = {"empty": [], "nulls": [(1, None), (2, None)], "strangers": [(77, 1), (78, 0)], "one_kind": [(1, 1), (2, 1), (3, 1)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == 5, name
+    letterless = docs.limit(1).withColumn("text", F.lit("12 34"))
+    assert corpus_pipeline.keep_known_languages(spark, docs.union(letterless), "").count() == 5
