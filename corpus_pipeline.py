@@ -35,19 +35,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows that repeat it or have no id go."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(first))
-            .where("_row = 1").select(*docs.columns))
+    """The document with the smallest id of every near-duplicate group; one without an id only if none has one.
+
+    Rows are told apart by a stored key, so missing and repeated ids cost no document.
+    """
+    keyed = store_work_table(docs.withColumn("_key", F.monotonically_increasing_id()), "corpus-keyed")
+    groups = simhash.near_duplicates(keyed, id_col="_key").select("_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_print", "_key")
+    kept = (keyed.select("_key", "doc_id", F.xxhash64("text").alias("_print")).join(groups, "_key")
+            .groupBy("component_id").agg(F.min_by("_key", order).alias("_key")))
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents as often as the mix to the sources' target weights uses them: never, or up to three times."""
-    mixed = mixing.mix_documents(docs.select("doc_id", "text", F.array("source").alias("sources")))
-    uses = mixed.where("uses > 0").groupBy("doc_id").agg(F.max("uses").alias("_uses"))
-    return (docs.join(uses, "doc_id").withColumn("_use", F.explode(F.array_repeat(F.lit(0), F.col("_uses"))))
-            .select(*docs.columns))
+    # The key follows from the row itself, so the same documents give the same mix; equal rows are numbered.
+    alike = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(*docs.columns)
+    key = F.concat_ws("/", "doc_id", F.hex(F.xxhash64("text")), F.row_number().over(alike))
+    keyed = store_work_table(docs.withColumn("_key", key), "corpus-keyed")
+    mixed = mixing.mix_documents(keyed.select("_key", "text", F.array("source").alias("sources")), id_col="_key")
+    return (keyed.join(mixed.where("uses > 0").select("_key", "uses"), "_key")
+            .withColumn("_use", F.explode(F.array_repeat(F.lit(0), F.col("uses")))).select(*docs.columns))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

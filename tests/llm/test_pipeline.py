@@ -35,3 +35,15 @@ def test_nothing_to_learn_from_rejects_nothing(spark, tmp_path):
         assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == 5, name
     letterless = docs.limit(1).withColumn("text", F.lit("12 34"))
     assert corpus_pipeline.keep_known_languages(spark, docs.union(letterless), "").count() == 5
+
+
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    texts = ["the river rose over night", "seven lamps burn in the hall", "bread and salt for every guest",
+             "a ladder leans on the barn", "nobody counted those old coins"]
+    rows = [(i, text, "en", "a", len(text)) for i, text in zip((None, None, 7, 7, 8), texts)]
+    docs = spark.createDataFrame(rows + [(None, texts[4], "en", "a", len(texts[4]))],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {r[:2] for r in rows} and kept.count() == 5
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts)
