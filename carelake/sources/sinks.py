@@ -1,9 +1,11 @@
 """Sinks: stored tables, year-partitioned tables and views.
 
 Stored tables are Snappy Parquet under the session's shared folder
-(``carelake.session.table_path``).  A new version is computed into a folder of
-its own first and replaces the old one only when it is complete, so a job that
-fails part-way leaves the previous table in place.
+(``carelake.session.table_path``).  A new version is written once, to a spare
+folder beside the table, and takes the table's place by renaming when it is
+complete.  The version before stays in the spare folder until the next write,
+so no job ever leaves a half-written table, and a bad version can be compared
+with the one it replaced.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.session import table_path
@@ -25,8 +28,55 @@ def discard(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    if not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def previous_version(path: str) -> str:
+    """Where the version before the last write of the table at ``path`` is kept."""
+    return f"{path.rstrip('/')}__previous"
+
+
+def _aside(path: str) -> str:
+    return f"{path.rstrip('/')}__swap"
+
+
+def swap_in(spark: SparkSession, path: str) -> None:
+    """Exchange the table at ``path`` with the finished new version in its spare folder.
+
+    When a rename fails, the old table is put back and the error raised.
+    """
+    spare, aside = previous_version(path), _aside(path)
+    if not exists(spark, path):
+        rename(spark, spare, path)
+        return
+    rename(spark, path, aside)
+    try:
+        rename(spark, spare, path)
+    except (OSError, Py4JJavaError):
+        rename(spark, aside, path)
+        raise
+    rename(spark, aside, spare)
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """Put a table right whose swap was cut off between two renames, as when the driver was lost."""
+    aside = _aside(path)
+    if exists(spark, aside):
+        rename(spark, aside, previous_version(path) if exists(spark, path) else path)
+
+
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when there is none yet; a damaged table is an error."""
+    settle(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -36,20 +86,17 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def sink_parquet(df: DataFrame, path: str, partition_cols: Iterable[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` (Snappy Parquet).
+    """Replace the table at ``path`` with ``df`` (Snappy Parquet), which may read that table itself.
 
-    ``df`` is computed into a new folder beside the table; only then are the
-    table's files replaced by a plain copy.
+    A failure at any point leaves a whole table: the old one or the new one.
     """
     spark, cols = df.sparkSession, list(partition_cols)
-    staging = f"{path.rstrip('/')}__new_{uuid.uuid4().hex}"
-    df.write.option("compression", "snappy").parquet(staging)
-    writer = (spark.read.schema(df.schema).parquet(staging)
-              .write.mode("overwrite").option("compression", "snappy"))
+    settle(spark, path)
+    writer = df.write.mode("overwrite").option("compression", "snappy")
     if cols:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*cols)
-    writer.parquet(path)
-    discard(spark, staging)
+    writer.parquet(previous_version(path))
+    swap_in(spark, path)
 
 
 def store_table(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:
@@ -80,17 +127,13 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def spread_by(df: DataFrame, partition: Column) -> DataFrame:
-    """Arrange rows for a partitioned write: each partition value in few files, none in one task.
+def spread_by(df: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a partitioned write: each value of ``column`` in few files, none in one task.
 
-    Rows are range-partitioned on the partition value and then a
-    deterministic hash of the whole row.  Spark samples the data to cut the
-    ranges, so a large year is split over as many writer tasks as its size
-    needs, while small values share a task; adaptive execution merges ranges
-    that come out small.  The hash keeps a retried task's rows the same.
+    Adaptive execution measures the shuffled rows, splits a large value over
+    as many writer tasks as its size needs and lets small ones share a task.
     """
-    salt = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(partition, salt)
+    return df.hint("rebalance", column)
 
 
 def sink_year_partitioned(df: DataFrame, path: str, column: str = "year") -> None:
@@ -98,38 +141,47 @@ def sink_year_partitioned(df: DataFrame, path: str, column: str = "year") -> Non
 
     Use ``refresh_partitions`` to rewrite some years and keep the others.
     """
-    (spread_by(df, F.col(column))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .option("compression", "snappy").partitionBy(column).parquet(path))
+    sink_parquet(spread_by(df, column), path, [column])
 
 
-def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: str = "year") -> None:
-    """Rewrite only the requested ``years`` of a year-partitioned table.
+def refresh_partitions(df: DataFrame, path: str, years: Iterable[int], column: str = "year") -> dict[int, int]:
+    """Rewrite only the requested ``years`` of a year-partitioned table; return the rows found for each.
 
     Rows of ``df`` outside ``years`` are ignored and other stored years are
     left as they are (dynamic partition overwrite).  A requested year that
     has no rows in ``df`` is replaced by an empty partition, so a year that
     emptied at the source also empties in the store.  Repeating the call
-    with the same input gives the same stored table.
+    with the same input gives the same stored table.  ``df`` is computed once:
+    the write itself counts the rows of each year.
     """
     spark = df.sparkSession
     years = sorted({int(y) for y in years})
     if not years:
-        return
-    rows = df.where(F.col(column).isin(years))
-    (spread_by(rows, F.col(column))
+        return {}
+    seen = Observation()
+    rows = df.where(F.col(column).isin(years)).observe(
+        seen, *[F.count_if(F.col(column) == y).alias(f"rows_{y}") for y in years])
+    (spread_by(rows, column)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy(column)
      .parquet(path))
-    present = {r[0] for r in rows.select(column).distinct().collect()}
+    try:
+        counts = seen.get
+    except Py4JJavaError:
+        # A plan that is known to be empty before it runs counts nothing.
+        if not rows.isEmpty():
+            raise
+        counts = {}
+    found = {year: counts.get(f"rows_{year}", 0) for year in years}
     empty_schema = rows.drop(column).schema
     for year in years:
-        if year not in present:
+        if not found[year]:
             (spark.createDataFrame([], empty_schema)
              .write.mode("overwrite").option("compression", "snappy")
              .parquet(f"{path}/{column}={year}"))
+    return found
 
 
 def read_partitioned(spark: SparkSession, path: str, years: Iterable[int] | None = None,
@@ -173,9 +225,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key: str | Sequence[str])
 
 def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buckets: int = 64) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by key bucket for later upserts."""
-    (spread_by(df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets)), F.col(KEY_BUCKET))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(KEY_BUCKET).parquet(path))
+    sink_parquet(spread_by(df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets)), KEY_BUCKET), path, [KEY_BUCKET])
 
 
 def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str | Sequence[str],
@@ -200,7 +250,7 @@ def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: st
     merged = merge_by_key(current, with_bucket.select(*columns), key).withColumn(
         KEY_BUCKET, key_bucket(key, n_buckets))
     staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-    spread_by(merged, F.col(KEY_BUCKET)).write.partitionBy(KEY_BUCKET).parquet(staging)
+    spread_by(merged, KEY_BUCKET).write.partitionBy(KEY_BUCKET).parquet(staging)
     (spark.read.parquet(staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(KEY_BUCKET).parquet(path))

@@ -204,7 +204,7 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, buckets:
     for kind in ("encounters", "medications"):
         part = rows.where(F.col("_kind") == kind).drop("_kind")
         columns = SOURCE_SCHEMAS[kind].fieldNames()
-        (spread_by(part.select(*columns, "pat_bucket", "batch_id"), F.col("pat_bucket"))
+        (spread_by(part.select(*columns, "pat_bucket", "batch_id"), "pat_bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("pat_bucket", "batch_id").parquet(f"{home}/history/{kind}"))
     touched = sorted(r[0] for r in rows.select("pat_bucket").distinct().collect())
@@ -230,7 +230,7 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, buckets:
         kept = stored.where(F.col("pat_bucket").isin(touched)).join(patients, "pat_id", "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
     staged = f"{home}/mart_staging/{uuid.uuid4().hex}"
-    (spread_by(fresh.withColumn("pat_bucket", _patient_bucket(buckets)), F.col("pat_bucket"))
+    (spread_by(fresh.withColumn("pat_bucket", _patient_bucket(buckets)), "pat_bucket")
      .write.partitionBy("pat_bucket").parquet(staged))
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pat_bucket").parquet(mart_path))

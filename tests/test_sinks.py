@@ -73,3 +73,56 @@ def test_failed_rewrite_keeps_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
     sink_parquet(spark.read.parquet(path).where("id > 2"), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
+
+
+def test_failure_at_the_swap_keeps_a_whole_table(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from carelake.sources import sinks
+
+    path, rename = str(tmp_path / "table"), sinks.rename
+
+    def rows(at=path):
+        return sorted(r.id for r in spark.read.parquet(at).collect())
+
+    sinks.sink_parquet(spark.range(3), path)
+    sinks.sink_parquet(spark.range(4), path)
+    assert rows() == [0, 1, 2, 3] and rows(sinks.previous_version(path)) == [0, 1, 2]
+
+    def refuse(session, source, target):
+        if source == sinks.previous_version(path):
+            raise OSError("storage is away")
+        rename(session, source, target)
+
+    monkeypatch.setattr(sinks, "rename", refuse)
+    with pytest.raises(OSError, match="away"):
+        sinks.sink_parquet(spark.range(9), path)
+    assert rows() == [0, 1, 2, 3]
+    monkeypatch.undo()
+
+    # A driver lost after the first rename, and one lost after the second.
+    rename(spark, path, path + "__swap")
+    assert sorted(r.id for r in sinks.read_if_stored(spark, path).collect()) == [0, 1, 2, 3]
+    rename(spark, path, path + "__swap")
+    rename(spark, sinks.previous_version(path), path)
+    sinks.settle(spark, path)
+    assert rows() == list(range(9)) and rows(sinks.previous_version(path)) == [0, 1, 2, 3]
+
+
+def test_refresh_computes_its_input_once_and_counts_it(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from carelake.sources.sinks import read_partitioned, refresh_partitions
+
+    path, reads = str(tmp_path / "t"), spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        reads.add(1)
+        return x
+
+    df = spark.range(100).select("id", F.udf(seen, "long")("id").alias("copy"), (2000 + F.col("id") % 3).cast("int").alias("year"))
+    assert refresh_partitions(df, path, [2000, 2001, 2005]) == {2000: 34, 2001: 33, 2005: 0}
+    assert reads.value <= 100
+    assert read_partitioned(spark, path).count() == 67
+    assert refresh_partitions(df.where("false"), path, [2001]) == {2001: 0}
+    assert read_partitioned(spark, path).where("year = 2001").count() == 0
