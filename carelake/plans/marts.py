@@ -189,10 +189,9 @@ def one_per_encounter(qualifying: DataFrame, *keys: str) -> DataFrame:
 
     The order is total, so the best of several patients' best rows is the best of all their rows.
     """
-    latest = ("emer_adm_date", "emer_enc_csn_id", "emer_disch_time", "emer_hospitalized_yn", "emer_rsn_visit",
-              "emer_rsn_other", "appt_time", "bup_previous_time")
-    then = ("pat_id", "insurance_class", "appt_status_nm", "rsn_for_visit_list", "other_rsn_list", "year",
-            "day_of_week")
+    latest = ("emer_adm_date", "emer_enc_csn_id", "appt_time", "bup_previous_time")
+    then = ("pat_id", "day_of_week", "year", "appt_status_nm", "rsn_for_visit_list", "other_rsn_list",
+            "insurance_class", "emer_hospitalized_yn", "emer_disch_time", "emer_rsn_visit", "emer_rsn_other")
     order = [F.col(c).desc_nulls_last() for c in latest] + [F.col(c).asc_nulls_last() for c in then]
     ranked = Window.partitionBy(*(keys or ("pat_enc_csn_id",))).orderBy(*order)
     return qualifying.withColumn("_rn", F.row_number().over(ranked)).where(F.col("_rn") == 1).drop("_rn")
@@ -211,13 +210,16 @@ def qualifying_appointments(staged_encounters: DataFrame, staged_orders: DataFra
     patients = appts.select("pat_id").distinct()
     bup = buprenorphine_orders(staged_orders, codes).join(patients, "pat_id", "left_semi")
     ed = emergency_visits(staged_encounters, departments).where(F.col("emer_adm_date").isNotNull())
-    ed_value = F.struct(
-        F.col("emer_adm_date"), F.col("pat_enc_csn_id"), F.col("hosp_disch_time"),
-        F.when(F.col("inp_adm_date").isNotNull(), F.lit("y")).otherwise(F.lit("n")).alias("hosp_yn"),
-        F.col("rsn_for_visit_list"), F.col("other_rsn_list"))
+    # A visit recorded in several rows counts with the first of them in ascending order, NULLs last.
+    hosp_yn = F.when(F.col("inp_adm_date").isNotNull(), F.lit("y")).otherwise(F.lit("n"))
+    details = [x for c in ("hosp_disch_time", "rsn_for_visit_list", "other_rsn_list")
+               for x in (F.isnull(c).alias(f"no_{c}"), F.col(c))]
+    ed = (ed.join(patients, "pat_id", "left_semi").groupBy("pat_id", "emer_adm_date", "pat_enc_csn_id")
+          .agg(F.min(F.struct(hosp_yn.alias("hosp_yn"), *details)).alias("visit")))
+    ed_value = F.struct("emer_adm_date", "pat_enc_csn_id", "visit")
     found = asof_lookups(appts, ["pat_id"], "appt_time",
                          [(bup, "order_inst", F.col("order_inst"), "bup_previous_time"),
-                          (ed.join(patients, "pat_id", "left_semi"), "emer_adm_date", ed_value, "_ed")],
+                          (ed, "emer_adm_date", ed_value, "_ed")],
                          bucket=bucket)
     if not keep_unmatched:
         found = found.where(F.col("bup_previous_time").isNotNull() & F.col("_ed").isNotNull())
@@ -225,10 +227,10 @@ def qualifying_appointments(staged_encounters: DataFrame, staged_orders: DataFra
         *APPOINTMENT_COLUMNS, "bup_previous_time",
         F.col("_ed.emer_adm_date").alias("emer_adm_date"),
         F.col("_ed.pat_enc_csn_id").alias("emer_enc_csn_id"),
-        F.col("_ed.hosp_yn").alias("emer_hospitalized_yn"),
-        F.col("_ed.hosp_disch_time").alias("emer_disch_time"),
-        F.col("_ed.rsn_for_visit_list").alias("emer_rsn_visit"),
-        F.col("_ed.other_rsn_list").alias("emer_rsn_other"))
+        F.col("_ed.visit.hosp_yn").alias("emer_hospitalized_yn"),
+        F.col("_ed.visit.hosp_disch_time").alias("emer_disch_time"),
+        F.col("_ed.visit.rsn_for_visit_list").alias("emer_rsn_visit"),
+        F.col("_ed.visit.other_rsn_list").alias("emer_rsn_other"))
 
 
 def with_patient_details(appointments: DataFrame, enrollment: DataFrame, staged_patients: DataFrame) -> DataFrame:
@@ -286,13 +288,12 @@ appts AS (
   SELECT a.*, e.emer_adm_date, e.emer_hospitalized_yn, e.emer_disch_time, e.emer_rsn_visit,
          e.emer_rsn_other,
          row_number() OVER (PARTITION BY a.pat_enc_csn_id ORDER BY
-           e.emer_adm_date DESC NULLS LAST, e.ed_csn DESC NULLS LAST, e.emer_disch_time DESC NULLS LAST,
-           e.emer_hospitalized_yn DESC NULLS LAST, e.emer_rsn_visit DESC NULLS LAST,
-           e.emer_rsn_other DESC NULLS LAST, a.appt_time DESC NULLS LAST,
-           a.bup_previous_time DESC NULLS LAST, a.pat_id ASC NULLS LAST,
-           a.insurance_class ASC NULLS LAST, a.appt_status_nm ASC NULLS LAST,
-           a.rsn_for_visit_list ASC NULLS LAST, a.other_rsn_list ASC NULLS LAST,
-           a.year ASC NULLS LAST, a.day_of_week ASC NULLS LAST) AS rn
+           e.emer_adm_date DESC NULLS LAST, e.ed_csn DESC NULLS LAST, a.appt_time DESC NULLS LAST,
+           a.bup_previous_time DESC NULLS LAST, a.pat_id ASC NULLS LAST, a.day_of_week ASC NULLS LAST,
+           a.year ASC NULLS LAST, a.appt_status_nm ASC NULLS LAST, a.rsn_for_visit_list ASC NULLS LAST,
+           a.other_rsn_list ASC NULLS LAST, a.insurance_class ASC NULLS LAST,
+           e.emer_hospitalized_yn ASC NULLS LAST, e.emer_disch_time ASC NULLS LAST,
+           e.emer_rsn_visit ASC NULLS LAST, e.emer_rsn_other ASC NULLS LAST) AS rn
   FROM with_bup a JOIN ed e ON e.pat_id = a.pat_id AND e.emer_adm_date < a.appt_time
   WHERE a.bup_previous_time IS NOT NULL
 ), bridge AS ({ENROLLMENT_CURRENT_STATUS_SQL})

@@ -211,7 +211,7 @@ SELECT *, CAST(date_diff('day', CAST(emer_adm_date AS DATE), CAST(first_order_ti
 def death_date_from_text(text: str = "ndi_death_date") -> Column:
     """A 'year/month/day' text of plain numbers as a date; NULL when not a real date."""
     parts = F.split(F.col(text), "/")
-    ok = F.col(text).rlike(r"^[0-9]{1,4}/[0-9]{1,2}/[0-9]{1,2}$")
+    ok = F.col(text).rlike(r"^[0-9]{1,4}/[0-9]{1,2}/[0-9]{1,2}\z")
     stamp = F.try_make_timestamp_ntz(parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
                                      F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok, stamp.cast("date"))
@@ -374,7 +374,7 @@ WITHDRAWAL_SCORE_ID = 25822
 def flowsheet_score_parse(flowsheets: DataFrame) -> DataFrame:
     """Integer score from the recorded text and whether it lies in the measure's range."""
     text = F.trim(F.col("meas_value"))
-    score = F.when(text.rlike(r"^[0-9]+(\.0|\.00)?$"),
+    score = F.when(text.rlike(r"^[0-9]+(\.0|\.00)?\z"),
                    F.regexp_extract(text, r"^([0-9]+)", 1).try_cast("int"))
     in_range = None
     for meas, (lo, hi) in SCORE_RANGES.items():

@@ -80,6 +80,18 @@ def test_tied_visits_take_highest_encounter_id_and_one_row_per_appointment(spark
     assert out[100].bridge_status == "Enrolled"
 
 
+def test_ties_fall_by_the_listed_columns_ascending(spark):
+    appts = [{**_appt("A", 100, 10), "appt_status_nm": status, "rsn_for_visit_list": reason, "payor_name": payor}
+             for status, reason, payor in (("Completed", "b", "SELF PAY"), ("Canceled", "b", "zzz"), ("Canceled", "a", "zzz"),
+                                           ("Canceled", None, None))]
+    visits = [{**_ed("A", 9, 4, reason=reason, inpatient=inpatient), "hosp_disch_time": disch}
+              for reason, inpatient, disch in (("x", True, DAY), ("y", False, None), ("w", False, DAY + dt.timedelta(days=9)),
+                                               ("z", False, DAY + dt.timedelta(days=5)), (None, False, DAY + dt.timedelta(days=5)))]
+    row = _run(spark, appts + visits, [("A", 1)])[100]
+    assert (row.appt_status_nm, row.rsn_for_visit_list) == ("Canceled", "a")
+    assert (row.emer_hospitalized_yn, row.emer_disch_time, row.emer_rsn_visit) == ("n", DAY + dt.timedelta(days=5), "z")
+
+
 def test_mart_does_not_depend_on_bucket_width(spark, sf_dir):
     from carelake.plans import jobs
 

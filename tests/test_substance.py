@@ -35,3 +35,11 @@ def test_episodes_split_at_gaps_over_thirty_days(spark):
     got = sorted(tuple(r) for r in substance.buprenorphine_treatment_episodes(_orders(spark, rows)).collect())
     assert got == [("A", 1, dt.date(2021, 1, 1), dt.date(2021, 3, 10), 2),
                    ("A", 2, dt.date(2021, 4, 10), dt.date(2021, 4, 10), 1)]
+
+
+def test_text_with_a_trailing_line_end_is_no_value(spark):
+    rows = spark.createDataFrame([("2021/3/4",), ("2021/3/4\n",)], "ndi_death_date string")
+    assert [r[0] for r in rows.select(substance.death_date_from_text()).collect()] == [dt.date(2021, 3, 4), None]
+    scores = spark.createDataFrame([("A", 1, None, 25822, v) for v in (" 12 ", "12.0", "12\n", "12.0\n", "12.5")],
+                                   "pat_id string, pat_enc_csn_id long, recorded_time timestamp_ntz, flo_meas_id long, meas_value string")
+    assert [r.score for r in substance.flowsheet_score_parse(scores).collect()] == [12, 12, None, None, None]
