@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.components import bipartite_components
-from carelake.plans import clinic, cohorts, data_quality, linkage, marts, staging, substance, utilisation
+from carelake.plans import clinic, cohorts, data_quality, linkage, marts, revisit_risk, staging, substance, utilisation
 from carelake.session import apply_job_settings
 from carelake.sources import landing
 from carelake.sources.schemas import CLINIC_VISITS, DEATH_MANIFEST, SUBSTANCE_USE_TABLES
@@ -414,6 +414,14 @@ def run_ed_revisits_30d(spark: SparkSession, source_dir: str, bucket: str = "hou
     return substance.ed_revisits_30d(_src(spark, source_dir, "encounters"), bucket=bucket)
 
 
+def run_ed_revisit_risk(spark: SparkSession, source_dir: str, split_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Estimated risk of a return within 30 days for every emergency visit from ``split_date`` on."""
+    apply_job_settings(spark)
+    return revisit_risk.revisit_risk(_src(spark, source_dir, "encounters"),
+                                     staging.stage_diagnoses(_src(spark, source_dir, "diagnoses")),
+                                     staging.stage_medication_orders(_src(spark, source_dir, "medications")), split_date)
+
+
 def run_ed_to_buprenorphine_days(spark: SparkSession, source_dir: str, bucket: str = "hour") -> DataFrame:
     """Days from each opioid-related emergency visit to the next buprenorphine order."""
     apply_job_settings(spark)
