@@ -45,33 +45,34 @@ def previous_version(path: str) -> str:
     return f"{path.rstrip('/')}__previous"
 
 
-def _aside(path: str) -> str:
-    return f"{path.rstrip('/')}__swap"
-
-
-def swap_in(spark: SparkSession, path: str) -> None:
+def swap_in(spark: SparkSession, path: str, part: str = "") -> None:
     """Exchange the table at ``path`` with the finished new version in its spare folder.
 
-    When a rename fails, the old table is put back and the error raised.
+    With ``part`` only that partition's folder is exchanged (``/year=2024``).
+    When a rename fails, the old files are put back and the error raised.
     """
-    spare, aside = previous_version(path), _aside(path)
-    if not exists(spark, path):
-        rename(spark, spare, path)
+    path, aside = path.rstrip("/"), f"{path.rstrip('/')}__swap{part.replace('/', '~')}"
+    current, spare = path + part, previous_version(path) + part
+    if not exists(spark, current):
+        rename(spark, spare, current)
         return
-    rename(spark, path, aside)
+    rename(spark, current, aside)
     try:
-        rename(spark, spare, path)
+        rename(spark, spare, current)
     except (OSError, Py4JJavaError):
-        rename(spark, aside, path)
+        rename(spark, aside, current)
         raise
     rename(spark, aside, spare)
 
 
 def settle(spark: SparkSession, path: str) -> None:
     """Put a table right whose swap was cut off between two renames, as when the driver was lost."""
-    aside = _aside(path)
-    if exists(spark, aside):
-        rename(spark, aside, previous_version(path) if exists(spark, path) else path)
+    path = path.rstrip("/")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}__swap*")
+    for cut in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        aside = cut.getPath().toString()
+        part = aside.rsplit("__swap", 1)[1].replace("~", "/")
+        rename(spark, aside, previous_version(path) + part if exists(spark, path + part) else path + part)
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -193,8 +194,8 @@ def read_partitioned(spark: SparkSession, path: str, years: Iterable[int] | None
     return df
 
 
-#: Name of the key-bucket partition column of upsertable tables.
-KEY_BUCKET = "key_bucket"
+#: Partition column of tables that are updated by key: a hash of the key, or ranges of whole-number ids.
+KEY_BUCKET, KEY_RANGE = "key_bucket", "key_range_"
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -206,6 +207,14 @@ def key_bucket(key: str | Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
 
 
+def with_key_part(df: DataFrame, key: str | Sequence[str], part: str, n_buckets: int = 64) -> DataFrame:
+    """Add the partition column ``part``; that of ranges ends with their width (``key_range_100000``)."""
+    if part == KEY_BUCKET:
+        return df.withColumn(part, key_bucket(key, n_buckets))
+    ids = F.floor(F.col(_keys(key)[0]) / int(part.removeprefix(KEY_RANGE)))
+    return df.withColumn(part, F.coalesce(ids, F.lit(-1)).cast("long"))
+
+
 def merge_by_key(stored: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """``stored`` after replacing every key present in ``batch`` by the batch's distinct rows.
 
@@ -223,36 +232,39 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key: str | Sequence[str])
     return kept.select(*stored.columns).unionByName(keyed).unionByName(unkeyed)
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buckets: int = 64) -> None:
-    """Replace the table at ``path`` with ``df``, partitioned by key bucket for later upserts."""
-    sink_parquet(spread_by(df.withColumn(KEY_BUCKET, key_bucket(key, n_buckets)), KEY_BUCKET), path, [KEY_BUCKET])
+def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buckets: int = 64,
+                      id_range: int | None = None) -> None:
+    """Replace the table at ``path`` with ``df``, laid out for later updates by key.
+
+    Rows are grouped by ``n_buckets`` hashes of the key.  With ``id_range``
+    they are grouped by ranges of so many ids instead, for a whole-number key
+    that rises over time: a batch of recent ids then leaves older files alone.
+    """
+    part = KEY_BUCKET if id_range is None else f"{KEY_RANGE}{id_range}"
+    sink_parquet(spread_by(with_key_part(df, key, part, n_buckets), part), path, [part])
 
 
 def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str | Sequence[str],
                        n_buckets: int = 64) -> DataFrame:
-    """Merge ``batch`` into the key-bucketed table at ``path``; return the stored table.
+    """Merge ``batch`` into the table at ``path`` by key; return the stored table.
 
-    Only the buckets holding a batch key are read and rewritten.  The merged
-    buckets are first written to a new staging folder beside the table and
-    read back, because Spark cannot overwrite files that the same plan reads;
-    then those buckets are swapped in with a dynamic partition overwrite.
+    The table's own layout decides which groups of keys the batch touches; a
+    first batch makes a table of ``n_buckets`` hashed groups.  Only those groups
+    are read and written, once each, and take the place of the old ones by renaming.
     """
     stored = read_if_stored(spark, path)
     if stored is None:
         # First write: there is no stored table yet, so the batch alone is merged.
         stored = spark.createDataFrame([], batch.schema).withColumn(KEY_BUCKET, F.lit(0))
-    columns = [c for c in stored.columns if c != KEY_BUCKET]
-    with_bucket = batch.select(*columns).withColumn(KEY_BUCKET, key_bucket(key, n_buckets))
-    touched = sorted(r[0] for r in with_bucket.select(KEY_BUCKET).distinct().collect())
+    part = next(c for c in stored.columns if c == KEY_BUCKET or c.startswith(KEY_RANGE))
+    columns = [c for c in stored.columns if c != part]
+    parted = with_key_part(batch.select(*columns), key, part, n_buckets)
+    touched = sorted(r[0] for r in parted.select(part).distinct().collect())
     if not touched:
         return stored.select(*columns)
-    current = stored.where(F.col(KEY_BUCKET).isin(touched)).select(*columns)
-    merged = merge_by_key(current, with_bucket.select(*columns), key).withColumn(
-        KEY_BUCKET, key_bucket(key, n_buckets))
-    staging = f"{path.rstrip('/')}__staging_{uuid.uuid4().hex}"
-    spread_by(merged, KEY_BUCKET).write.partitionBy(KEY_BUCKET).parquet(staging)
-    (spark.read.parquet(staging)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(KEY_BUCKET).parquet(path))
-    discard(spark, staging)
+    current = stored.where(F.col(part).isin(touched)).select(*columns)
+    merged = with_key_part(merge_by_key(current, parted.select(*columns), key), key, part, n_buckets)
+    spread_by(merged, part).write.mode("overwrite").partitionBy(part).parquet(previous_version(path))
+    for value in touched:
+        swap_in(spark, path, f"/{part}={value}")
     return spark.read.parquet(path).select(*columns)

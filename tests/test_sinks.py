@@ -126,3 +126,28 @@ def test_refresh_computes_its_input_once_and_counts_it(spark, tmp_path):
     assert read_partitioned(spark, path).count() == 67
     assert refresh_partitions(df.where("false"), path, [2001]) == {2001: 0}
     assert read_partitioned(spark, path).where("year = 2001").count() == 0
+
+
+def test_recent_ids_leave_older_files_alone(spark, tmp_path):
+    from carelake.sources.sinks import previous_version
+
+    path = tmp_path / "t"
+    write_keyed_table(spark.range(1000).selectExpr("id k", "'old' v"), str(path), "k", id_range=100)
+    assert len(list(path.glob("key_range_100=*"))) == 10
+
+    def files():
+        return {f.relative_to(path): f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+
+    before = files()
+    batch = spark.createDataFrame([(950, "new"), (1005, "new"), (None, "new")], "k long, v string")
+    for _ in range(2):
+        rows = sorted(map(tuple, upsert_keyed_table(spark, str(path), batch, "k").collect()), key=repr)
+        assert rows == sorted([(i, "new" if i == 950 else "old") for i in range(1000)] + [(1005, "new"), (None, "new")], key=repr)
+    after = files()
+    assert len([f for f in before if after.get(f) == before[f]]) == len([f for f in before if "=9" not in str(f)])
+    assert len(after) == len(before) + 2
+
+    # A driver lost while one group was swapped: the next reader finds the table whole.
+    (path / "key_range_100=3").rename(f"{path}__swap~key_range_100=3")
+    assert upsert_keyed_table(spark, str(path), batch.limit(0), "k").count() == 1002
+    assert previous_version(str(path)).endswith("t__previous")
