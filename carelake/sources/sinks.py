@@ -22,12 +22,6 @@ from pyspark.sql import functions as F
 from carelake.session import table_path
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete a work folder that the calling function has just written itself."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
@@ -48,7 +42,8 @@ def previous_version(path: str) -> str:
 def swap_in(spark: SparkSession, path: str, part: str = "") -> None:
     """Exchange the table at ``path`` with the finished new version in its spare folder.
 
-    With ``part`` only that partition's folder is exchanged (``/year=2024``).
+    With ``part`` only that partition's folder is exchanged (``/year=2024``); one
+    without a new version goes.
     When a rename fails, the old files are put back and the error raised.
     """
     path, aside = path.rstrip("/"), f"{path.rstrip('/')}__swap{part.replace('/', '~')}"
@@ -56,6 +51,9 @@ def swap_in(spark: SparkSession, path: str, part: str = "") -> None:
     if not exists(spark, current):
         rename(spark, spare, current)
         return
+    if part and not exists(spark, spare):
+        rename(spark, current, spare)
+        return
     rename(spark, current, aside)
     try:
         rename(spark, spare, current)
@@ -76,12 +74,15 @@ def settle(spark: SparkSession, path: str) -> None:
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when there is none yet; a damaged table is an error."""
+    """The table at ``path``, or None when there is none yet; a damaged table is an error.
+
+    A partitioned table without rows has no files, so it counts as none.
+    """
     settle(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -207,6 +208,10 @@ def key_bucket(key: str | Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
 
 
+def _part_column(id_range: int | None) -> str:
+    return KEY_BUCKET if id_range is None else f"{KEY_RANGE}{id_range}"
+
+
 def with_key_part(df: DataFrame, key: str | Sequence[str], part: str, n_buckets: int = 64) -> DataFrame:
     """Add the partition column ``part``; that of ranges ends with their width (``key_range_100000``)."""
     if part == KEY_BUCKET:
@@ -240,22 +245,22 @@ def write_keyed_table(df: DataFrame, path: str, key: str | Sequence[str], n_buck
     they are grouped by ranges of so many ids instead, for a whole-number key
     that rises over time: a batch of recent ids then leaves older files alone.
     """
-    part = KEY_BUCKET if id_range is None else f"{KEY_RANGE}{id_range}"
+    part = _part_column(id_range)
     sink_parquet(spread_by(with_key_part(df, key, part, n_buckets), part), path, [part])
 
 
 def upsert_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key: str | Sequence[str],
-                       n_buckets: int = 64) -> DataFrame:
+                       n_buckets: int = 64, id_range: int | None = None) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` by key; return the stored table.
 
-    The table's own layout decides which groups of keys the batch touches; a
-    first batch makes a table of ``n_buckets`` hashed groups.  Only those groups
-    are read and written, once each, and take the place of the old ones by renaming.
+    The table's own layout decides which groups of keys the batch touches; for
+    a first batch ``n_buckets`` and ``id_range`` lay it out as in
+    ``write_keyed_table``.  Only those groups are read and written, once each, and take the place of the old ones by renaming.
     """
     stored = read_if_stored(spark, path)
     if stored is None:
         # First write: there is no stored table yet, so the batch alone is merged.
-        stored = spark.createDataFrame([], batch.schema).withColumn(KEY_BUCKET, F.lit(0))
+        stored = spark.createDataFrame([], batch.schema).withColumn(_part_column(id_range), F.lit(0))
     part = next(c for c in stored.columns if c == KEY_BUCKET or c.startswith(KEY_RANGE))
     columns = [c for c in stored.columns if c != part]
     parted = with_key_part(batch.select(*columns), key, part, n_buckets)

@@ -23,7 +23,6 @@ deployment would use a processing-time trigger instead.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from carelake.plans import marts, staging
 from carelake.session import apply_job_settings, table_path
 from carelake.sources.schemas import SOURCE_SCHEMAS
-from carelake.sources.sinks import discard, read_if_stored, spread_by, upsert_keyed_table
+from carelake.sources.sinks import previous_version, read_if_stored, spread_by, swap_in, upsert_keyed_table
 from carelake.sources.tables import read_source
 
 #: Default number of patient buckets of the streaming mart's history and mart tables.
@@ -42,7 +41,9 @@ from carelake.sources.tables import read_source
 MART_BUCKETS = 64
 #: Version of the streams' state layout; a change to a stream's query or
 #: state starts it from a fresh checkpoint instead of an incompatible one.
-STATE_VERSION = 4
+STATE_VERSION = 5
+#: Hours of emergency arrivals that are stored together: about a month.
+ARRIVAL_HOURS = 720
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -81,10 +82,10 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return read_if_stored(spark, path) is not None
 
 
-def upsert_batches(path: str, key: list[str], n_buckets: int = 64) -> Callable[[DataFrame, int], None]:
+def upsert_batches(path: str, key: list[str], id_range: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch into the table at ``path``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed_table(batch.sparkSession, path, batch, key, n_buckets)
+        upsert_keyed_table(batch.sparkSession, path, batch, key, id_range=id_range)
     return apply
 
 
@@ -113,35 +114,29 @@ def streaming_diagnosis_substances(spark: SparkSession, landing_dir: str) -> Dat
 
 # --- aggregating streams ------------------------------------------------------------------
 
-def streaming_ed_arrivals_hourly(spark: SparkSession, landing_dir: str,
-                                 departments=marts.ED_DEPARTMENTS, watermark: str | None = None) -> DataFrame:
-    """Distinct emergency arrivals per department and hour, kept up to date by upsert.
+def streaming_ed_arrivals_hourly(spark: SparkSession, landing_dir: str, departments=marts.ED_DEPARTMENTS) -> DataFrame:
+    """Distinct emergency arrivals per department and hour, over all extract files that have arrived.
 
-    Arrivals are de-duplicated on (department, hour, encounter) in the state
-    store; each batch emits the changed hourly counts, which replace the
-    stored ones.  With no ``watermark`` (the default) late rows are never
-    dropped and the de-duplication state keeps every hour; a watermark such
-    as ``"30 days"`` bounds that state but drops rows arriving later than it.
+    The stream itself keeps no state.  Distinct arrivals are stored by month
+    and counted when they are read, so a late arrival is never dropped and a
+    repeated one never counted twice; a batch rewrites only the months it
+    brings arrivals of.
     """
     stream_settings(spark)
+    hour = F.date_trunc("hour", "adt_arrival_time")
     arrivals = (read_extract_stream(spark, landing_dir, "encounters")
                 .where(F.col("adt_arrival_time").isNotNull() & F.col("department_name").isin(*departments))
-                .select("department_name",
-                        F.date_trunc("hour", "adt_arrival_time").cast("timestamp_ntz").alias("window_start"),
-                        "pat_enc_csn_id"))
-    if watermark:
-        arrivals = arrivals.withWatermark("window_start", watermark)
-    arrivals = arrivals.dropDuplicates(["department_name", "window_start", "pat_enc_csn_id"])
-    counts = (arrivals.groupBy("department_name", "window_start")
-              .agg(F.count("pat_enc_csn_id").alias("n_arrivals"))
-              .select("department_name", "window_start",
-                      (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_arrivals"))
+                .select(F.floor(F.unix_seconds(hour.cast("timestamp")) / 3600).alias("hour"), "department_name",
+                        hour.cast("timestamp_ntz").alias("window_start"), "pat_enc_csn_id"))
     home = stream_home(spark, "ed_arrivals_hourly", landing_dir)
-    run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(upsert_batches(f"{home}/table", ["department_name", "window_start"])),
-                        f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select("department_name", "window_start", "window_end",
-                                                      "n_arrivals")
+    run_until_caught_up(arrivals.writeStream.foreachBatch(
+        upsert_batches(f"{home}/arrivals", ["hour", "department_name", "pat_enc_csn_id"], ARRIVAL_HOURS)), f"{home}/checkpoint")
+    stored = read_if_stored(spark, f"{home}/arrivals")
+    if stored is None:
+        stored = spark.createDataFrame([], "department_name string, window_start timestamp_ntz, pat_enc_csn_id long")
+    return (stored.groupBy("department_name", "window_start").agg(F.count("pat_enc_csn_id").alias("n_arrivals"))
+            .select("department_name", "window_start",
+                    (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_arrivals"))
 
 
 ED_ARRIVALS_HOURLY_SQL = """
@@ -198,8 +193,7 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, buckets:
     depends on one patient's history only, so only the batch's patients are
     recomputed: their history is read from the touched patient buckets
     (partition pruning) and cut to those patients (semi join).  In each
-    touched bucket their old rows are replaced by the new ones, through a
-    staging folder because the bucket is also read.
+    touched bucket their old rows are replaced by the new ones.
     """
     for kind in ("encounters", "medications"):
         part = rows.where(F.col("_kind") == kind).drop("_kind")
@@ -229,12 +223,13 @@ def _store_and_rebuild(spark: SparkSession, rows: DataFrame, home: str, buckets:
     if stored is not None:
         kept = stored.where(F.col("pat_bucket").isin(touched)).join(patients, "pat_id", "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
-    staged = f"{home}/mart_staging/{uuid.uuid4().hex}"
     (spread_by(fresh.withColumn("pat_bucket", _patient_bucket(buckets)), "pat_bucket")
-     .write.partitionBy("pat_bucket").parquet(staged))
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pat_bucket").parquet(mart_path))
-    discard(spark, staged)
+     .write.mode("overwrite").partitionBy("pat_bucket").parquet(previous_version(mart_path)))
+    if stored is None:
+        swap_in(spark, mart_path)
+        return
+    for bucket in touched:
+        swap_in(spark, mart_path, f"/pat_bucket={bucket}")
 
 
 def streaming_treatment_alerts(spark: SparkSession, landing_dir: str, buckets: int = MART_BUCKETS) -> DataFrame:

@@ -146,3 +146,46 @@ def test_mart_stream_keeps_one_row_for_an_id_of_two_patients(spark, tmp_path):
                         enc(pat, number, "HARBOR EMERGENCY", ed=base + dt.timedelta(days=day))], schemas.ENCOUNTERS)
         rows = registry_streams.streaming_treatment_alerts(spark, landing).collect()
         assert [(r.pat_enc_csn_id, r.pat_id) for r in rows] == [(10, expected[number])]
+
+
+def test_arrivals_count_late_and_repeated_rows_once_without_stream_state(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+
+    # Made-up arrivals: (encounter, day, hour, minute).
+    def write(name, arrivals):
+        empty = dict.fromkeys(schemas.ENCOUNTERS.fieldNames())
+        rows = [{**empty, "pat_id": "A", "pat_enc_csn_id": csn, "department_name": "HARBOR EMERGENCY",
+                 "adt_arrival_time": dt.datetime(2024, 1, 1) + dt.timedelta(days=day, hours=hour, minutes=minute)}
+                for csn, day, hour, minute in arrivals]
+        _write_extract(spark, landing, name, [tuple(r.values()) for r in rows], schemas.ENCOUNTERS)
+
+    def counts():
+        return {((r.window_start - dt.datetime(2024, 1, 1)).days, r.window_start.hour): r.n_arrivals
+                for r in registry_streams.streaming_ed_arrivals_hourly(spark, landing).collect()}
+
+    write("encounters-1.parquet", [(1, 0, 8, 5), (2, 0, 8, 50), (2, 0, 8, 50), (3, 200, 1, 0)])
+    assert counts() == counts() == {(0, 8): 2, (200, 1): 1}
+    home = registry_streams.stream_home(spark, "ed_arrivals_hourly", landing)
+    months = {f: os.stat(f).st_mtime_ns for f in _files(home)}
+    write("encounters-2.parquet", [(2, 0, 8, 50), (4, 0, 8, 59), (4, 0, 9, 0)])
+    assert counts() == {(0, 8): 3, (0, 9): 1, (200, 1): 1}
+    assert sum(months.get(f) == os.stat(f).st_mtime_ns for f in _files(home)) == len(months) - 1
+    assert not os.path.exists(os.path.join(home.removeprefix("file:"), "checkpoint", "state"))
+
+
+def _files(home):
+    return [os.path.join(folder, f) for folder, _, files in os.walk(os.path.join(home.removeprefix("file:"), "arrivals"))
+            for f in files if f.endswith(".parquet")]
+
+
+def test_mart_stream_starts_without_a_qualifying_appointment(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    row = dict.fromkeys(schemas.ENCOUNTERS.fieldNames()) | {"pat_id": "A", "pat_enc_csn_id": 1}
+    for name in ("encounters-1.parquet", "encounters-2.parquet"):
+        _write_extract(spark, landing, name, [tuple(row.values())], schemas.ENCOUNTERS)
+        for table in ("medications", "bridge_enrollment", "patients"):
+            if not os.path.exists(os.path.join(landing, f"{table}.parquet")):
+                _write_extract(spark, landing, f"{table}.parquet", [], schemas.SOURCE_SCHEMAS[table])
+        assert registry_streams.streaming_treatment_alerts(spark, landing).collect() == []
