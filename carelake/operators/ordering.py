@@ -54,3 +54,11 @@ def running_totals(placed: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return local.join(F.broadcast(handed_on), same, "left").select(
         *[F.col(f"`{c}`") for c in placed.columns],
         *[(F.col(f"_sum_{n}") + F.coalesce(f"_from_{n}", F.lit(0))).alias(n) for n in names])
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Number each key's rows 1, 2, 3, ... in ``order`` without gaps, as the column ``out``.
+
+    ``order`` should be total, or rows that tie are numbered arbitrarily.
+    """
+    return running_totals(place_rows(df, keys, order), keys, {out: F.lit(1)}).drop(RANGE, PLACE)

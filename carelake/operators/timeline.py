@@ -166,15 +166,3 @@ def asof_lookups(left: DataFrame, key: Sequence[str], left_ts: str,
     return (result.where(F.col("_left").isNotNull())
             .select(*[F.col("_left").getField(c).alias(c) for c in left_cols],
                     *[F.col(f"_found{j}").alias(out) for j, (_, _, _, out) in enumerate(lookups)]))
-
-
-def sequence_number(df: DataFrame, key: Sequence[str], ts: str, order: Sequence[Column], out: str,
-                    *, descending: bool = False, bucket: str = "hour") -> DataFrame:
-    """Number each key's rows 1, 2, 3, ... in ``order`` without gaps.
-
-    ``order`` must start with ``ts`` (descending when ``descending``) and be
-    total for the numbering to be deterministic.
-    """
-    numbered = running_aggregate(df, key, ts, order, F.lit(1).cast("long"), "sum", out,
-                                 descending=descending, bucket=bucket)
-    return numbered.withColumn(out, F.col(out).cast("long"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.rules import collapse_race_flags
 from carelake.functions.scalar import first_token, month_start, parse_date
+from carelake.operators.ordering import PLACE, place_rows
 
 CUBE_KEYS = ("department_name", "raceth", "contact_year")
 
@@ -84,13 +85,22 @@ def clinic_unique_patient_cube(prepared: DataFrame) -> DataFrame:
 
     ``grouping_level`` adds 4, 2 and 1 for a rolled-up department, race and
     year, so a rolled-up NULL is told apart from a NULL data value.
+
+    Patients are numbered, and each department, race and year keeps its
+    patients as bits.  A subtotal is the union of the bits below it, so only
+    the finest groups are copied for the eight grouping sets, never the visits.
     """
-    rows = with_contact_year(prepared)
-    return (rows.cube(*CUBE_KEYS)
-            .agg(F.grouping_id(*CUBE_KEYS).cast("int").alias("grouping_level"),
-                 F.countDistinct("pat_id").alias("n_patients"),
-                 F.count(F.lit(1)).alias("n_visits"))
-            .select(*CUBE_KEYS, "grouping_level", "n_patients", "n_visits"))
+    visits = with_contact_year(prepared).groupBy(*CUBE_KEYS, "pat_id").agg(F.count(F.lit(1)).alias("n"))
+    numbers = place_rows(prepared.select("pat_id").where(F.col("pat_id").isNotNull()).distinct(), ["pat_id"], [])
+    finest = (visits.join(numbers, "pat_id", "left").groupBy(*CUBE_KEYS, F.bitmap_bucket_number(PLACE).alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(PLACE)).alias("bits"), F.sum("n").alias("n")))
+    level = {c: weight for c, weight in zip(CUBE_KEYS, (4, 2, 1))}
+    sets = [[c for i, c in enumerate(CUBE_KEYS) if kept >> i & 1] for kept in range(8)]
+    merged = finest.groupingSets([[F.col(c) for c in (*s, "block")] for s in sets], *CUBE_KEYS, "block").agg(
+        sum(F.grouping(c).cast("int") * w for c, w in level.items()).alias("grouping_level"),
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("patients"), F.sum("n").alias("n"))
+    return (merged.groupBy(*CUBE_KEYS, "grouping_level")
+            .agg(F.sum("patients").alias("n_patients"), F.sum("n").alias("n_visits")))
 
 
 CLINIC_UNIQUE_PATIENT_CUBE_SQL = f"""

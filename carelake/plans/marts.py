@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.timeline import asof_join, asof_lookups, sequence_number
+from carelake.operators.ordering import number_rows
+from carelake.operators.timeline import asof_join, asof_lookups
 from carelake.plans.staging import STAGE_ENCOUNTERS_SQL, STAGE_MEDICATION_ORDERS_SQL, STAGE_PATIENTS_SQL
+from carelake.sources.sinks import store_work_table
 
 #: Department of the outpatient treatment clinic.
 TREATMENT_CLINIC = "HARBOR START"
@@ -163,15 +165,13 @@ GROUP BY ALL
 """
 
 
-def ed_visit_sequence(encounters: DataFrame, bucket: str = "hour") -> DataFrame:
+def ed_visit_sequence(encounters: DataFrame) -> DataFrame:
     """Number each patient's emergency visits from the latest (1) backwards."""
     visits = (encounters
               .where(F.col("pat_id").isNotNull() & F.col("emer_adm_date").isNotNull())
               .select("pat_id", "pat_enc_csn_id", "emer_adm_date").distinct())
-    numbered = sequence_number(
-        visits, ["pat_id"], "emer_adm_date",
-        [F.col("emer_adm_date").desc(), F.col("pat_enc_csn_id").desc_nulls_last()],
-        "ed_seq", descending=True, bucket=bucket)
+    numbered = number_rows(
+        visits, ["pat_id"], [F.col("emer_adm_date").desc(), F.col("pat_enc_csn_id").desc_nulls_last()], "ed_seq")
     return numbered.select("pat_id", "pat_enc_csn_id", "emer_adm_date", F.col("ed_seq").cast("int"))
 
 
@@ -203,9 +203,15 @@ def qualifying_appointments(staged_encounters: DataFrame, staged_orders: DataFra
                             bucket: str = "hour") -> DataFrame:
     """Treatment-clinic appointment rows with the patient's latest earlier emergency visit and order.
 
+    The encounters are scanned once: the few rows that are an appointment or an
+    emergency visit are stored with their columns, and all steps read those.
     Visits and orders of patients without an appointment are dropped before
     they are shuffled and sorted with their reason lists.
     """
+    either = (F.col("department_name") == F.lit(clinic)) | F.col("emer_adm_date").isNotNull()
+    staged_encounters = store_work_table(
+        staged_encounters.where(F.col("pat_id").isNotNull() & either)
+        .select(*APPOINTMENT_COLUMNS, "department_name", "emer_adm_date", "hosp_disch_time", "inp_adm_date"), "mart-encounters")
     appts = clinic_appointments(staged_encounters, clinic, APPOINTMENT_COLUMNS)
     patients = appts.select("pat_id").distinct()
     bup = buprenorphine_orders(staged_orders, codes).join(patients, "pat_id", "left_semi")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.scalar import month_start, to_day
-from carelake.operators.timeline import asof_join, running_aggregate, sequence_number
+from carelake.operators.ordering import number_rows
+from carelake.operators.timeline import asof_join, running_aggregate
 from carelake.plans.linkage import LINK_DEATH_RECORDS_PER_PATIENT_SQL
 from carelake.plans.marts import BUPRENORPHINE_CODES, TREATMENT_CLINIC, clinic_appointments
 from carelake.plans.staging import STAGE_DIAGNOSES_SQL, STAGE_MEDICATION_ORDERS_SQL
@@ -317,7 +318,7 @@ FROM ({BUPRENORPHINE_TREATMENT_EPISODES_SQL}) WHERE episode_no = 1
 # --- timeline ------------------------------------------------------------------------
 
 def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, medications: DataFrame,
-                           flowsheets: DataFrame, bucket: str = "hour") -> DataFrame:
+                           flowsheets: DataFrame) -> DataFrame:
     """One numbered, ordered timeline of encounters, diagnoses, orders and scores per patient."""
     cols = ["pat_id", "event_type", "event_time", "pat_enc_csn_id", "detail"]
     events = (
@@ -338,7 +339,7 @@ def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, m
         .select(*cols).distinct())
     order = [F.col("event_time").asc(), F.col("event_type").asc_nulls_last(),
              F.col("pat_enc_csn_id").asc_nulls_last(), F.col("detail").asc_nulls_last()]
-    numbered = sequence_number(events, ["pat_id"], "event_time", order, "seq", bucket=bucket)
+    numbered = number_rows(events, ["pat_id"], order, "seq")
     return numbered.select("pat_id", "seq", "event_time", "event_type", "pat_enc_csn_id", "detail")
 
 

@@ -13,7 +13,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators.timeline import asof_join, running_aggregate, sequence_number
+from carelake.operators.ordering import number_rows
+from carelake.operators.timeline import asof_join, running_aggregate
 
 BASE = dt.datetime(2020, 1, 1)
 
@@ -86,7 +87,7 @@ def test_asof_forward_matches_brute_force(spark, seed, strict):
 def test_sequence_number_matches_row_number(spark):
     rows = [r for r in _rows(7, 300, False) if r[0] is not None and r[1] is not None]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i long")
-    got = {r.i: r.seq for r in sequence_number(df, ["k"], "ts", [F.col("ts"), F.col("i")], "seq").collect()}
+    got = {r.i: r.seq for r in number_rows(df, ["k"], [F.col("ts"), F.col("i")], "seq").collect()}
     for key in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
         for n, r in enumerate(ordered, 1):
@@ -96,8 +97,8 @@ def test_sequence_number_matches_row_number(spark):
 def test_descending_sequence(spark):
     rows = [r for r in _rows(8, 200, False) if r[0] is not None and r[1] is not None]
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i long")
-    got = {r.i: r.seq for r in sequence_number(df, ["k"], "ts", [F.col("ts").desc(), F.col("i").desc()],
-                                               "seq", descending=True).collect()}
+    got = {r.i: r.seq for r in number_rows(df, ["k"], [F.col("ts").desc(), F.col("i").desc()],
+                                               "seq").collect()}
     for key in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]), reverse=True)
         for n, r in enumerate(ordered, 1):
@@ -139,7 +140,7 @@ def test_busy_day_is_split_and_results_do_not_change(spark):
     assert got == as_map(whole)
     want = _brute_backward(left, right, True)
     assert got == want
-    numbered = sequence_number(ldf, ["k"], "ts", [F.col("ts"), F.col("i")], "seq")
+    numbered = number_rows(ldf, ["k"], [F.col("ts"), F.col("i")], "seq")
     for key in ("hot", "cold"):
         ordered = sorted((r for r in left if r[0] == key), key=lambda r: (r[1], r[2]))
         seqs = {r.i: r.seq for r in numbered.where(F.col("k") == key).collect()}
