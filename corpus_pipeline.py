@@ -6,7 +6,7 @@ take effect: rejected documents are gone for all later stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm import bpe, language, mixing, simhash, toxicity
@@ -16,6 +16,11 @@ from carelake.sources.sinks import store_work_table
 SURE = 0.5
 
 
+def whole(docs: DataFrame) -> Column:
+    """All columns of a document as the one column ``row``, so that none clashes with a stage's own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity chain, learned from the labels, does not call toxic; all if it learned nothing."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
@@ -39,23 +44,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
     Rows are told apart by a stored key, so missing and repeated ids cost no document.
     """
-    keyed = store_work_table(docs.withColumn("_key", F.monotonically_increasing_id()), "corpus-keyed")
-    groups = simhash.near_duplicates(keyed, id_col="_key").select("_key", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_print", "_key")
-    kept = (keyed.select("_key", "doc_id", F.xxhash64("text").alias("_print")).join(groups, "_key")
-            .groupBy("component_id").agg(F.min_by("_key", order).alias("_key")))
-    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+    keyed = store_work_table(docs.select(F.monotonically_increasing_id().alias("key"), whole(docs)), "corpus-keyed")
+    texts = keyed.select("key", "row.doc_id", "row.text")
+    groups = simhash.near_duplicates(texts, id_col="key").select("key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "print", "key")
+    kept = (texts.select("key", "doc_id", F.xxhash64("text").alias("print")).join(groups, "key")
+            .groupBy("component_id").agg(F.min_by("key", order).alias("key")))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents as often as the mix to the sources' target weights uses them: never, or up to three times."""
     # The key follows from the row itself, so the same documents give the same mix; equal rows are numbered.
-    alike = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(*docs.columns)
+    alike = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(*[F.col(f"`{c}`") for c in docs.columns])
     key = F.concat_ws("/", "doc_id", F.hex(F.xxhash64("text")), F.row_number().over(alike))
-    keyed = store_work_table(docs.withColumn("_key", key), "corpus-keyed")
-    mixed = mixing.mix_documents(keyed.select("_key", "text", F.array("source").alias("sources")), id_col="_key")
-    return (keyed.join(mixed.where("uses > 0").select("_key", "uses"), "_key")
-            .withColumn("_use", F.explode(F.array_repeat(F.lit(0), F.col("uses")))).select(*docs.columns))
+    keyed = store_work_table(docs.select(key.alias("key"), whole(docs)), "corpus-keyed")
+    mixed = mixing.mix_documents(keyed.select("key", "row.text", F.array("row.source").alias("sources")), id_col="key")
+    return (keyed.join(mixed.where("uses > 0").select("key", "uses"), "key")
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("uses")))).select("row.*"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
