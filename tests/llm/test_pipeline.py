@@ -47,3 +47,14 @@ def test_missing_and_repeated_ids_lose_no_document(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {r[:2] for r in rows} and kept.count() == 5
     mixed = corpus_pipeline.mix_sources(spark, kept, "")
     assert sorted(r.text for r in mixed.collect()) == sorted(texts)
+
+
+def test_extra_columns_come_through_unchanged(spark, sf_dir):
+    extra = ["uses", "_key", "key", "_use", "row", "component_id", "size", "text.raw"]
+    docs = spark.createDataFrame([(i, text, "en", "a", 30, *[f"{c}{i}" for c in extra]) for i, text in enumerate(
+        ("the river rose over night", "seven lamps burn in the hall", "bread and salt for every guest"))],
+        ["doc_id", "text", "lang", "source", "n_chars", *extra])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf_dir)
+        assert sorted(out.collect()) == sorted(docs.collect()), name
+    assert corpus_pipeline.encode_tokens(spark, docs, sf_dir).count() == 3
