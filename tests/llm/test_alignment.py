@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelake.llm import alignment
