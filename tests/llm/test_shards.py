@@ -17,18 +17,20 @@ def test_best_fit_matches_a_plain_scan():
             else:
                 rooms.append(60 - size)
         load = Counter()
-        for size, bin_ in zip(sizes, shards.best_fit_decreasing(sizes, 60)):
-            load[bin_] += size
+        runs = shards.best_fit_decreasing(Counter(sizes), 60)
+        assert sum((Counter({size: n}) for size, _, n in runs), Counter()) == Counter(sizes)
+        for size, bin_, n in runs:
+            load[bin_] += size * n
         assert sorted(load.values()) == sorted(60 - room for room in rooms)
 
 
 def test_one_huge_item_leaves_the_others_even():
     sizes = [100_000] + [100] * 900
     load = Counter()
-    for size, bin_ in zip(sizes, shards.pack_evenly(sizes, 10)):
-        load[bin_] += size
+    for size, bin_, n in shards.pack_evenly(Counter(sizes), 10):
+        load[bin_] += size * n
     assert sorted(load.values()) == [10_000] * 9 + [100_000]
-    assert shards.pack_evenly([], 4) == [] and set(shards.pack_evenly([5, 5], 4)) == {0, 1}
+    assert shards.pack_evenly({}, 4) == [] and {bin_ for _, bin_, _ in shards.pack_evenly({5: 2}, 4)} == {0, 1}
 
 
 def test_documents_are_sharded_whole_and_even(spark, sf_dir):
@@ -46,3 +48,33 @@ def test_documents_are_sharded_whole_and_even(spark, sf_dir):
     assert set(load) == set(range(8)) and max(load.values()) < 1.02 * min(load.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shards.shard_documents(docs.limit(0), 8).collect() == []
+
+
+def test_many_small_groups_fill_fixed_shards_like_a_plain_scan(spark):
+    rnd = random.Random(4)
+    texts = [f"{k:05d}" + "x" * rnd.randrange(0, 60) for k in range(3000)] + ["copy"] * 40 + ["long" * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, body string").repartition(7)
+    got = shards.shard_documents(docs, capacity=1000, id_col="id", text_col="body").collect()
+    total = Counter()
+    for text in texts:
+        total[text] += len(text) + 16
+    rooms = []
+    for size in sorted(total.values(), reverse=True):
+        fits = [k for k, room in enumerate(rooms) if room >= size]
+        if fits:
+            rooms[min(fits, key=lambda k: (rooms[k], k))] -= size
+        else:
+            rooms.append(1000 - size)
+    load, home = Counter(), {}
+    for r in got:
+        load[r.shard] += r["size"]
+        assert home.setdefault(texts[r.id], r.shard) == r.shard
+    assert len(got) == len(texts) and sorted(load.values()) == sorted(1000 - room for room in rooms)
+
+
+def test_clashing_columns_and_very_long_texts(spark):
+    row = "doc_id long, text string, digest string, size string, shard string, total string, _range string, part string"
+    docs = spark.createDataFrame([(k, t, *"abcdef") for k, t in enumerate(["w " * 1_000_000, "a", "b", None])], row)
+    got = shards.shard_documents(docs, 3).collect()
+    assert sorted((r.doc_id, r["size"]) for r in got) == [(0, 2_000_016), (1, 17), (2, 17), (3, 16)]
+    assert len({r.shard for r in got}) == 3
