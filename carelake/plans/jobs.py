@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.components import bipartite_components
-from carelake.plans import clinic, cohorts, data_quality, linkage, marts, revisit_risk, staging, substance, utilisation
+from carelake.plans import (clinic, cohorts, data_quality, emergency, linkage, longitudinal, marts, revisit_risk, staging,
+                            substance, utilisation)
 from carelake.session import apply_job_settings
 from carelake.sources import landing
 from carelake.sources.schemas import CLINIC_VISITS, DEATH_MANIFEST, SUBSTANCE_USE_TABLES
@@ -631,3 +632,54 @@ def run_withdrawal_score_trend_by_episode(spark: SparkSession, source_dir: str)
     apply_job_settings(spark)
     return cohorts.withdrawal_score_trend_by_episode(_stored_episodes(spark, source_dir),
                                                      _src(spark, source_dir, "flowsheets"))
+
+
+# --- emergency departments ------------------------------------------------------------
+
+def run_ed_occupancy_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily peak and mean of the patients present in each emergency department."""
+    apply_job_settings(spark)
+    return emergency.ed_occupancy_by_day(_src(spark, source_dir, "encounters"))
+
+
+def run_clinic_ed_visit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emergency visits of each clinic's patients against the number expected from age and sex."""
+    apply_job_settings(spark)
+    return emergency.clinic_ed_visit_rates(prepared_visits(spark, source_dir), _src(spark, source_dir, "encounters"),
+                                           staging.stage_patients(_src(spark, source_dir, "patients")))
+
+
+# --- patients over time -----------------------------------------------------------------
+
+def _deaths_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linkage.link_death_records_per_patient(_src(spark, source_dir, "death_manifest"),
+                                                  _src(spark, source_dir, "registry_members"))
+
+
+def run_mortality_on_and_off_treatment(spark: SparkSession, source_dir: str,
+                                       study_end: dt.date = longitudinal.STUDY_END) -> DataFrame:
+    """Death rates on and off buprenorphine treatment by calendar year."""
+    apply_job_settings(spark)
+    return longitudinal.mortality_on_and_off_treatment(_stored_episodes(spark, source_dir),
+                                                       _deaths_per_patient(spark, source_dir), study_end)
+
+
+def run_patient_month_panel(spark: SparkSession, source_dir: str, last_day: dt.date = longitudinal.STUDY_END) -> DataFrame:
+    """Store the month-by-month panel of all patients."""
+    apply_job_settings(spark)
+    encounters, flowsheets = _src(spark, source_dir, "encounters"), _src(spark, source_dir, "flowsheets")
+    events = substance.patient_events(encounters, _staged_diagnoses(spark, source_dir), _src(spark, source_dir, "medications"),
+                                      flowsheets)
+    episodes = substance.buprenorphine_treatment_episodes(_staged_orders(spark, source_dir))
+    panel = longitudinal.patient_month_panel(events, encounters, episodes, flowsheets,
+                                             _deaths_per_patient(spark, source_dir), last_day)
+    return store_table(spark, panel, "research", "patient_month_panel")
+
+
+def run_deidentified_research_extract(spark: SparkSession, source_dir: str, secret: str = "study-1",
+                                      as_of: dt.date | str | None = None) -> DataFrame:
+    """Store the event timeline without identifiers; pass a secret of your own for an extract that leaves the registry."""
+    apply_job_settings(spark)
+    extract = longitudinal.deidentified_research_extract(
+        run_patient_event_timeline(spark, source_dir), staging.stage_patients(_src(spark, source_dir, "patients"), as_of), secret)
+    return store_table(spark, extract, "research", "deidentified_events")

@@ -317,11 +317,10 @@ FROM ({BUPRENORPHINE_TREATMENT_EPISODES_SQL}) WHERE episode_no = 1
 
 # --- timeline ------------------------------------------------------------------------
 
-def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, medications: DataFrame,
-                           flowsheets: DataFrame) -> DataFrame:
-    """One numbered, ordered timeline of encounters, diagnoses, orders and scores per patient."""
-    cols = ["pat_id", "event_type", "event_time", "pat_enc_csn_id", "detail"]
-    events = (
+def patient_events(encounters: DataFrame, staged_diagnoses: DataFrame, medications: DataFrame,
+                   flowsheets: DataFrame) -> DataFrame:
+    """Encounters, diagnoses, orders and scores of patients as events of one shape; repeated rows stay."""
+    return (
         encounters.select("pat_id", F.lit("encounter").alias("event_type"),
                           F.coalesce("appt_time", "adt_arrival_time", "contact_date").alias("event_time"),
                           "pat_enc_csn_id", F.col("department_name").alias("detail"))
@@ -335,8 +334,13 @@ def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, m
         .unionByName(flowsheets.select(
             "pat_id", F.lit("score").alias("event_type"), F.col("recorded_time").alias("event_time"),
             "pat_enc_csn_id", F.col("flo_meas_id").cast("string").alias("detail")))
-        .where(F.col("pat_id").isNotNull() & F.col("event_time").isNotNull())
-        .select(*cols).distinct())
+        .where(F.col("pat_id").isNotNull() & F.col("event_time").isNotNull()))
+
+
+def patient_event_timeline(encounters: DataFrame, staged_diagnoses: DataFrame, medications: DataFrame,
+                           flowsheets: DataFrame) -> DataFrame:
+    """One numbered, ordered timeline of encounters, diagnoses, orders and scores per patient."""
+    events = patient_events(encounters, staged_diagnoses, medications, flowsheets).distinct()
     order = [F.col("event_time").asc(), F.col("event_type").asc_nulls_last(),
              F.col("pat_enc_csn_id").asc_nulls_last(), F.col("detail").asc_nulls_last()]
     numbered = number_rows(events, ["pat_id"], order, "seq")

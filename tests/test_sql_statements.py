@@ -12,7 +12,8 @@ import math
 
 import pytest
 
-from carelake.plans import clinic, cohorts, data_quality, jobs, linkage, marts, staging, substance, utilisation
+from carelake.plans import (clinic, cohorts, data_quality, emergency, jobs, linkage, longitudinal, marts, staging, substance,
+                            utilisation)
 from carelake.sources import landing
 from carelake.streaming import registry_streams
 
@@ -100,6 +101,11 @@ PAIRS = {
                                         cohorts.ED_VISITS_AFTER_TREATMENT_START_SQL),
     "withdrawal_score_trend_by_episode": (jobs.run_withdrawal_score_trend_by_episode,
                                           cohorts.WITHDRAWAL_SCORE_TREND_BY_EPISODE_SQL),
+    "ed_occupancy_by_day": (jobs.run_ed_occupancy_by_day, emergency.ED_OCCUPANCY_BY_DAY_SQL),
+    "clinic_ed_visit_rates": (jobs.run_clinic_ed_visit_rates, emergency.CLINIC_ED_VISIT_RATES_SQL),
+    "mortality_on_and_off_treatment": (jobs.run_mortality_on_and_off_treatment, longitudinal.MORTALITY_ON_AND_OFF_TREATMENT_SQL),
+    "patient_month_panel": (jobs.run_patient_month_panel, longitudinal.PATIENT_MONTH_PANEL_SQL),
+    "deidentified_research_extract": (jobs.run_deidentified_research_extract, longitudinal.DEIDENTIFIED_RESEARCH_EXTRACT_SQL),
     "land_enrollment": (jobs.run_land_enrollment, landing.LAND_ENROLLMENT_SQL),
     "land_patients": (jobs.run_land_patients, landing.LAND_PATIENTS_SQL),
     "land_providers": (jobs.run_land_providers, landing.LAND_PROVIDERS_SQL),
