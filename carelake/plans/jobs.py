@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.components import bipartite_components
-from carelake.plans import (clinic, cohorts, data_quality, emergency, linkage, longitudinal, marts, revisit_risk, staging,
-                            substance, utilisation)
+from carelake.plans import (charts, clinic, cohorts, data_quality, emergency, linkage, longitudinal, marts, revisit_risk,
+                            staging, substance, utilisation)
 from carelake.session import apply_job_settings
 from carelake.sources import landing
 from carelake.sources.schemas import CLINIC_VISITS, DEATH_MANIFEST, SUBSTANCE_USE_TABLES
@@ -172,6 +172,24 @@ def run_patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataF
                         F.col("n_left").alias("n_patients"), F.col("n_right").alias("n_mrns"))
 
 
+def run_merge_patient_charts(spark: SparkSession, source_dir: str, target: str = "merged_charts") -> DataFrame:
+    """Merge each person's charts: store all tables on the surviving charts, and which chart went into which.
+
+    Returns the merged patients with the charts and encounters of each.  The
+    tables are stored as ``<target>/<table>.parquet``, so other jobs can read
+    that folder as their source, this one too: it then changes nothing.
+    """
+    apply_job_settings(spark)
+    merged = store_table(spark, charts.merged_charts(_src(spark, source_dir, "registry_members")), target, "chart_merges")
+    patients = store_work_table(charts.merge_patients(_src(spark, source_dir, "patients"), merged), "merged-patients")
+    stored = {name: store_table(spark, patients.drop("n_charts") if name == "patients"
+                                else charts.on_surviving_charts(_src(spark, source_dir, name), merged), target, f"{name}.parquet")
+              for name in charts.CHART_TABLES}
+    seen = stored["encounters"].groupBy("pat_id").agg(F.countDistinct("pat_enc_csn_id").alias("n"))
+    return (patients.join(seen, "pat_id", "left")
+            .select(*patients.columns, F.coalesce("n", F.lit(0)).alias("n_encounters")))
+
+
 # --- clinic visits -----------------------------------------------------------------
 
 def prepared_visits(spark: SparkSession, source_dir: str, visit_file: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from carelake.plans import (clinic, cohorts, data_quality, emergency, jobs, linkage, longitudinal, marts, staging, substance,
+from carelake.plans import (charts, clinic, cohorts, data_quality, emergency, jobs, linkage, longitudinal, marts, staging, substance,
                             utilisation)
 from carelake.sources import landing
 from carelake.streaming import registry_streams
@@ -106,6 +106,7 @@ PAIRS = {
     "mortality_on_and_off_treatment": (jobs.run_mortality_on_and_off_treatment, longitudinal.MORTALITY_ON_AND_OFF_TREATMENT_SQL),
     "patient_month_panel": (jobs.run_patient_month_panel, longitudinal.PATIENT_MONTH_PANEL_SQL),
     "deidentified_research_extract": (jobs.run_deidentified_research_extract, longitudinal.DEIDENTIFIED_RESEARCH_EXTRACT_SQL),
+    "merge_patient_charts": (jobs.run_merge_patient_charts, charts.MERGE_PATIENT_CHARTS_SQL),
     "land_enrollment": (jobs.run_land_enrollment, landing.LAND_ENROLLMENT_SQL),
     "land_patients": (jobs.run_land_patients, landing.LAND_PATIENTS_SQL),
     "land_providers": (jobs.run_land_providers, landing.LAND_PROVIDERS_SQL),
