@@ -87,18 +87,24 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def sink_parquet(df: DataFrame, path: str, partition_cols: Iterable[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` (Snappy Parquet), which may read that table itself.
-
-    A failure at any point leaves a whole table: the old one or the new one.
-    """
+def write_version(df: DataFrame, path: str, partition_cols: Iterable[str] = ()) -> DataFrame:
+    """Write ``df`` (Snappy Parquet) beside the table at ``path`` and return it read back; ``swap_in`` makes it the table."""
     spark, cols = df.sparkSession, list(partition_cols)
     settle(spark, path)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if cols:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*cols)
     writer.parquet(previous_version(path))
-    swap_in(spark, path)
+    return spark.read.schema(df.schema).parquet(previous_version(path))
+
+
+def sink_parquet(df: DataFrame, path: str, partition_cols: Iterable[str] = ()) -> None:
+    """Replace the table at ``path`` with ``df`` (Snappy Parquet), which may read that table itself.
+
+    A failure at any point leaves a whole table: the old one or the new one.
+    """
+    write_version(df, path, partition_cols)
+    swap_in(df.sparkSession, path)
 
 
 def store_table(spark: SparkSession, df: DataFrame, *name: str) -> DataFrame:

@@ -12,8 +12,8 @@ import math
 
 import pytest
 
-from carelake.plans import (charts, clinic, cohorts, data_quality, emergency, jobs, linkage, longitudinal, marts, staging, substance,
-                            utilisation)
+from carelake.plans import (charts, clinic, cohorts, data_quality, emergency, jobs, linkage, longitudinal, marts, nightly, staging,
+                            substance, utilisation)
 from carelake.sources import landing
 from carelake.streaming import registry_streams
 
@@ -107,6 +107,7 @@ PAIRS = {
     "patient_month_panel": (jobs.run_patient_month_panel, longitudinal.PATIENT_MONTH_PANEL_SQL),
     "deidentified_research_extract": (jobs.run_deidentified_research_extract, longitudinal.DEIDENTIFIED_RESEARCH_EXTRACT_SQL),
     "merge_patient_charts": (jobs.run_merge_patient_charts, charts.MERGE_PATIENT_CHARTS_SQL),
+    "nightly_registry_run": (nightly.run_nightly_registry, nightly.NIGHTLY_REGISTRY_SQL),
     "land_enrollment": (jobs.run_land_enrollment, landing.LAND_ENROLLMENT_SQL),
     "land_patients": (jobs.run_land_patients, landing.LAND_PATIENTS_SQL),
     "land_providers": (jobs.run_land_providers, landing.LAND_PROVIDERS_SQL),
