@@ -39,9 +39,14 @@ RECORD_DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop folder as Arrow names it: ``s3a`` and ``s3n`` are ``s3``, local folders have three slashes."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", uri))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``uri``, and the path there."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def payload_digest(payload: bytes) -> str:

@@ -42,3 +42,8 @@ def test_least_revisit_and_empty_table(spark, tmp_path):
 def test_ranges_are_joined():
     near, far = (100, 50), (10_000_000, 5)
     assert list(warc.joined_ranges([(0, 100), near, far])) == [[(0, 100), near], [far]]
+
+
+def test_folders_are_named_as_arrow_expects():
+    assert [warc.arrow_uri(u) for u in ("s3a://b/a s3a://x", "s3n://b", "s3://b", "file:/tmp/x", "hdfs://h:1/x", "/tmp/x")] == [
+        "s3://b/a s3a://x", "s3://b", "s3://b", "file:///tmp/x", "hdfs://h:1/x", "/tmp/x"]
