@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from carelake.plans import marts, staging
 from carelake.session import apply_job_settings, table_path
@@ -62,12 +63,14 @@ def stream_home(spark: SparkSession, name: str, source_dir: str) -> str:
 
 def read_extract_stream(spark: SparkSession, landing_dir: str, table: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the ``<table>*.parquet`` extract files of a landing folder with the declared schema."""
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the ``<table>*.parquet`` extracts of a landing folder with the declared schema.
+
+    An extract is a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -78,6 +81,12 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table a stream writes to, without rows as long as none has arrived."""
+    stored = read_if_stored(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     return read_if_stored(spark, path) is not None
 
@@ -95,7 +104,7 @@ def _append_stream(spark: SparkSession, name: str, source_dir: str, staged: Data
     home = stream_home(spark, name, source_dir)
     run_until_caught_up(staged.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{home}/table"), f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table")
+    return _stored_or_empty(spark, f"{home}/table", staged.schema)
 
 
 def streaming_encounter_staging(spark: SparkSession, landing_dir: str) -> DataFrame:

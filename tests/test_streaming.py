@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from carelake.plans import marts
 from carelake.sources import schemas
 from carelake.streaming import registry_streams
@@ -189,3 +191,18 @@ def test_mart_stream_starts_without_a_qualifying_appointment(spark, tmp_path):
             if not os.path.exists(os.path.join(landing, f"{table}.parquet")):
                 _write_extract(spark, landing, f"{table}.parquet", [], schemas.SOURCE_SCHEMAS[table])
         assert registry_streams.streaming_treatment_alerts(spark, landing).collect() == []
+
+
+# Made-up extracts of one row, and the stream that reads each.
+@pytest.mark.parametrize("stream, table, row", [
+    (registry_streams.streaming_encounter_staging, "encounters", {"pat_enc_csn_id": 1}),
+    (registry_streams.streaming_ed_arrivals_hourly, "encounters",
+     {"pat_enc_csn_id": 1, "department_name": "HARBOR EMERGENCY", "adt_arrival_time": dt.datetime(2024, 1, 1, 8)}),
+])
+def test_streams_read_an_extract_kept_as_a_folder_of_part_files(spark, tmp_path, stream, table, row):
+    schema = schemas.SOURCE_SCHEMAS[table]
+    values = dict.fromkeys(schema.fieldNames()) | {"pat_id": "A"} | row
+    for rows in (0, 1):
+        (spark.createDataFrame([tuple(values.values())] * rows, schema).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / f"{table}.parquet")))
+        assert stream(spark, str(tmp_path)).count() == rows
