@@ -177,8 +177,7 @@ def streaming_enrollment_upsert(spark: SparkSession, landing_dir: str) -> DataFr
     run_until_caught_up(current.writeStream.outputMode("update")
                         .foreachBatch(upsert_batches(f"{home}/table", ["pat_id"])),
                         f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select("pat_id", "enroll_status_name", "enroll_start_dt",
-                                                      "enroll_end_dt", "n_rows")
+    return _stored_or_empty(spark, f"{home}/table", current.schema).select(*current.columns)
 
 
 # --- the treatment mart, maintained incrementally ------------------------------------------
