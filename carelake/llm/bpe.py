@@ -1,7 +1,8 @@
 """Byte-level BPE: encoding with a ranked vocabulary, and decoding.
 
-The vocabulary is a file of base64 token and rank per line.  Merging a
-pre-token keeps its parts as a linked list and files the position of every
+The vocabulary is a file of base64 token and rank per line.  In a short
+pre-token the next merge is looked up among all its pairs.  Merging a long
+one keeps its parts as a linked list and files the position of every
 mergeable pair under the pair's rank.  A two-level bitmap marks the ranks in
 use, so finding the next merge is a find-first-set, and positions whose pair
 has changed since are skipped when they come up.  The work grows with the
@@ -21,6 +22,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -35,6 +37,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Encoded stretches of text a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
+#: Bytes up to which a pre-token counts as short.
+SHORT = 64
+
 #: Ranks behind every pair of the vocabulary.
 _NO_PAIR = 1 << 40
 
@@ -93,11 +98,27 @@ class Encoder(dict):
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
 
+    def merge_short(self, piece: bytes) -> list[int]:
+        """The ids of one short pre-token."""
+        ranks, rank_of = self.ranks, self.ranks.get
+        cuts = list(range(len(piece) + 1))
+        pair = [rank_of(piece[i:i + 2], _NO_PAIR) for i in cuts[:-2]]
+        while pair and (rank := min(pair)) < _NO_PAIR:
+            i = pair.index(rank)
+            del pair[i], cuts[i + 1]
+            if i < len(pair):
+                pair[i] = rank_of(piece[cuts[i]:cuts[i + 2]], _NO_PAIR)
+            if i:
+                pair[i - 1] = rank_of(piece[cuts[i - 1]:cuts[i + 1]], _NO_PAIR)
+        return [ranks[piece[start:end]] for start, end in pairwise(cuts)]
+
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
+        if len(piece) <= SHORT:
+            return self.merge_short(piece)
         rank_of, n = ranks.get, len(piece)
         after, before = list(range(1, n + 3)), list(range(-1, n + 2))
         # Rank of the pair that starts at a position; the last two entries stand for "before the first" and "no pair".

@@ -32,6 +32,20 @@ def test_long_pretokens_and_special_strings(library):
         assert _ids(text) == library.encode_ordinary(text)
 
 
+def test_short_pretokens_merge_without_the_queue_to_the_same_ids(library, monkeypatch):
+    encoder = bpe.load_encoder(bpe.read_ranks())
+    rnd = random.Random(3)
+    # Made-up words around the length from which the queue pays.
+    words = ["".join(rnd.choice("etaoinshré") for _ in range(n)).encode()[:n] for n in range(2, bpe.SHORT + 4) for _ in range(20)]
+    found = [encoder.merge(w) for w in words]
+    monkeypatch.setattr(bpe, "SHORT", 0)
+    assert found == [encoder.merge(w) for w in words]
+    monkeypatch.undo()
+    monkeypatch.setattr(encoder, "queue", None)
+    short = [len(w) <= bpe.SHORT for w in words]
+    assert [ids for ids, s in zip(found, short) if s] == [encoder.merge(w) for w, s in zip(words, short) if s]
+
+
 def test_documents_round_trip(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").union(
         spark.createDataFrame([(-1, None), (-2, ""), (-2, "")], "doc_id long, text string"))
