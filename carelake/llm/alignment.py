@@ -34,9 +34,11 @@ from carelake.sources.sinks import store_work_table
 
 BYTE_BPE_FILE, PIECE_BPE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text aligned at once, and bytes of text in a block (a longer document is a chunk or a block of its own).
-CHUNK, BLOCK = 1 << 22, 1 << 25
+CHUNK, BLOCK = 1 << 20, 1 << 25
 #: Stretches of text a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Stretches encoded at once; the tokenizer's own results take far more memory than the ids kept of them.
+ENCODED = 5_000
 
 #: A single space between two other characters, where texts may be cut.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
@@ -141,9 +143,9 @@ class Aligner:
         parts = [(_CUT.split(t) if self.cuts else [t]) if t else [] for t in texts]
         text_of = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
         numbers = np.fromiter(map(self.stretches.__getitem__, chain.from_iterable(parts)), np.int64, len(text_of))
-        if self.stretches.new:
-            self.learn(self.stretches.new)
-            self.stretches.new = []
+        for start in range(0, len(self.stretches.new), ENCODED):
+            self.learn(self.stretches.new[start:start + ENCODED])
+        self.stretches.new = []
         # One stretch without tokens leaves its whole text without.
         lost = np.zeros(len(texts), bool)
         lost[text_of[self.lists_a.of(numbers)[1] == 0]] = True

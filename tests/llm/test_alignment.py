@@ -74,6 +74,17 @@ def test_long_text(spark, files):
     assert (rows[2].n_a, rows[2].groups) == (0, "") and rows[3].n_a > 0
 
 
+def test_new_stretches_are_encoded_a_few_at_a_time(files, monkeypatch):
+    aligner, sizes = alignment.Aligner(*files), []
+    learn = aligner.learn
+    monkeypatch.setattr(aligner, "learn", lambda new: (sizes.append(len(new)), learn(new)))
+    texts = [" ".join(f"word{i}" for i in range(2 * alignment.ENCODED + 1)), "word1 word2"]
+    found = aligner.align(texts)
+    assert sizes == [alignment.ENCODED, alignment.ENCODED, 1]
+    assert found["n_a"][0] == len(aligner.a.encode(" " + texts[0], add_special_tokens=False).ids)
+    assert found["n_b"].tolist() == [len(ids) for ids in aligner.b.encode(texts)]
+
+
 def test_empty_table_and_digest(spark, data_root, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.rate_links(alignment.align_documents(docs, *files), 32000).collect() == []
