@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from carelake.functions.scalar import to_day
 from carelake.operators.timeline import running_aggregates
 from carelake.plans.substance import buprenorphine_orders, ed_revisits_30d, ed_visits
+from carelake.session import small_tasks
 from carelake.sources.sinks import store_work_table
 
 #: Spans before a visit, in days, over which its patient's events are counted; all earlier ones count as well.
@@ -79,7 +80,6 @@ def revisit_risk(encounters: DataFrame, staged_diagnoses: DataFrame, staged_orde
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     split = F.lit(split_date).cast("timestamp_ntz")
     history = visit_history(encounters, staged_diagnoses, staged_orders, bucket)
@@ -88,13 +88,14 @@ def revisit_risk(encounters: DataFrame, staged_diagnoses: DataFrame, staged_orde
     scaled = history.select(*VISIT, *[F.log1p(c).alias(c) for c in names])
     outcome = ed_revisits_30d(encounters, FOLLOW_UP, bucket).select(*VISIT, F.col("revisit_30d").cast("double").alias("label"))
     passed = F.col("emer_adm_date") + F.expr(f"INTERVAL {FOLLOW_UP} DAYS") < split
-    visits = store_work_table(scaled.join(outcome, list(VISIT)).where(passed | (F.col("emer_adm_date") >= split))
-                              .withColumn("passed", passed), "revisit-history")
+    with small_tasks(encounters.sparkSession):
+        visits = store_work_table(scaled.join(outcome, list(VISIT)).where(passed | (F.col("emer_adm_date") >= split))
+                                  .withColumn("passed", passed), "revisit-history")
     recent = visits.where(~F.col("passed"))
     known = visits.where("passed").agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("returns")).first()
     if known.returns in (0, known.n):
         return recent.select(*VISIT, F.lit((known.returns + 1) / (known.n + 2)).alias("risk"))
-    assembled = VectorAssembler(inputCols=names, outputCol="features")
-    model = LogisticRegression(regParam=PENALTY, maxIter=PASSES).fit(assembled.transform(visits.where("passed")))
-    return model.transform(assembled.transform(recent)).select(
-        *VISIT, vector_to_array("probability")[1].alias("risk"))
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(visits.where("passed"))
+    model = LogisticRegression(regParam=PENALTY, maxIter=PASSES).fit(features)
+    odds = sum((F.col(c) * float(w) for c, w in zip(names, model.coefficients)), F.lit(model.intercept))
+    return recent.select(*VISIT, (1 / (1 + F.exp(-odds))).alias("risk"))

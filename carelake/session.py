@@ -7,6 +7,9 @@ UTC session time, ANSI mode, adaptive execution with skew-join splitting.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on.  On a cluster they belong in the cluster's
@@ -20,6 +23,25 @@ JOB_SETTINGS = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+#: Shuffles of large histories: many parts, which adaptive execution joins up to a size that sorts in little memory.
+SMALL_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside shuffle to small tasks, so a larger input makes more tasks and not larger ones."""
+    before = {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+    for key, value in SMALL_TASKS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     """Set the job settings that the session has not set itself."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import revisit_risk, staging
 from carelake.plans.substance import ed_revisits_30d
+from carelake.session import SMALL_TASKS
 from carelake.sources.tables import read_source
 
 SPLIT = dt.date(2025, 1, 1)
@@ -74,3 +75,17 @@ def test_nothing_to_learn_from(spark, small_dir):
     inputs = _inputs(spark, small_dir)
     rows = revisit_risk.revisit_risk(*inputs, dt.date(1990, 1, 1)).collect()
     assert rows and {r.risk for r in rows} == {0.5}
+
+
+def test_history_is_gathered_in_small_tasks(spark, small_dir, monkeypatch):
+    seen, store = [], revisit_risk.store_work_table
+    before = {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+
+    def stored(df, name):
+        seen.append({key: spark.conf.get(key, None) for key in SMALL_TASKS})
+        return store(df, name)
+
+    monkeypatch.setattr(revisit_risk, "store_work_table", stored)
+    revisit_risk.revisit_risk(*_inputs(spark, small_dir), SPLIT)
+    assert seen == [SMALL_TASKS]
+    assert {key: spark.conf.get(key, None) for key in SMALL_TASKS} == before
