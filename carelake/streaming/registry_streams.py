@@ -65,12 +65,21 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, table: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the ``<table>*.parquet`` extracts of a landing folder with the declared schema.
 
-    An extract is a file or a folder of part files.
+    An extract is a file or a folder of part files, which may lie in folders
+    of their own, such as one per year.  A ``year=<y>`` folder gives its rows
+    their year, as in a batch read.  Spark's own partition discovery is off: it
+    expects one layout for all extracts of a stream.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
+    rows = reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
+    if "year" not in rows.columns:
+        return rows
+    path = F.col("_metadata.file_path")
+    folder_year = F.when(path.contains("/year="),
+                         F.regexp_extract(path, rf"/{table}[^/]*\.parquet/(?:[^/]+/)*year=(\d+)/", 1).try_cast("int"))
+    return rows.withColumn("year", F.coalesce(folder_year, "year"))
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.plans import marts
 from carelake.sources import schemas
@@ -209,3 +210,20 @@ def test_streams_read_an_extract_kept_as_a_folder_of_part_files(spark, tmp_path,
         (spark.createDataFrame([tuple(values.values())] * rows, schema).coalesce(1)
          .write.mode("append").parquet(str(tmp_path / f"{table}.parquet")))
         assert stream(spark, str(tmp_path)).count() == rows
+
+
+def test_staging_stream_reads_extracts_kept_in_subfolders(spark, tmp_path):
+    def write(name, years, *by):
+        empty = dict.fromkeys(schemas.ENCOUNTERS.fieldNames()) | {"pat_id": "A"}
+        rows = spark.createDataFrame([tuple((empty | {"year": year}).values()) for year in years], schemas.ENCOUNTERS)
+        rows.withColumn("parcel", F.col("year") % 2).write.partitionBy(*by).parquet(str(tmp_path / name))
+
+    def staged_years():
+        return sorted(r.year for r in registry_streams.streaming_encounter_staging(spark, str(tmp_path)).collect())
+
+    # Made-up extracts, each laid out in another way: by year, in two parcels, without subfolders.
+    write("encounters.parquet", [2022, 2023, 2023], "year")
+    assert staged_years() == [2022, 2023, 2023]
+    write("encounters-2.parquet", [2023, 2024], "parcel")
+    write("encounters-3.parquet", [2025, 2025])
+    assert staged_years() == [2022, 2023, 2023, 2023, 2024, 2025, 2025]
